@@ -70,7 +70,7 @@ def is_array(v: Column) -> Column:
 def _last_key(mp: Column, name: str) -> Column:
     """Value of the last key equal to ``name`` ignoring case, or NULL."""
     hits = F.filter(F.map_entries(mp), lambda e: F.lower(e["key"]) == F.lit(name))
-    return F.element_at(hits, -1)["value"]
+    return F.try_element_at(hits, F.lit(-1))["value"]
 
 
 def parse_envelope(messages: DataFrame, body: str = "body") -> DataFrame:
@@ -217,18 +217,35 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     return decoded.unionByName(malformed)
 
 
-def decode_reports(messages: DataFrame) -> DataFrame:
+def decode_reports(messages: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     """Typed reports of all decodable elements; rejected elements and messages give no row.
 
-    Columns: msg_seq, pos, snapshot_time, ingest_ts, the 17 report fields, and
-    every other message column except the body.
+    Columns: the message columns except the body, pos, snapshot_time, the 17
+    report fields and any ``extra`` columns computed from ``slots``.
     """
     env = parse_envelope(messages)
     meta = [c for c in messages.columns if c != "body"]
     elements = with_slots(flatten_snapshots(env.drop("body")))
     names = _field_names()
     return elements.where(reject_reason(F.col("slots")).isNull()).select(
-        *meta, "pos", "snapshot_time", *[c.alias(n) for c, n in zip(decoded_fields(F.col("slots")), names)]
+        *meta,
+        "pos",
+        "snapshot_time",
+        *[c.alias(n) for c, n in zip(decoded_fields(F.col("slots")), names)],
+        *(extra or []),
+    )
+
+
+def element_counts(envelopes: DataFrame) -> DataFrame:
+    """Add ``n_accepted`` and ``n_rejected``: report counts per message, without exploding it."""
+
+    def reason_of(e: Column) -> Column:
+        return reject_reason(F.when(is_array(e), F.try_variant_get(e, "$", "array<variant>")))
+
+    states = F.coalesce(F.col("states"), F.array().cast("array<variant>"))
+    ok = F.size(F.filter(states, lambda e: reason_of(e).isNull()))
+    return envelopes.withColumn("n_accepted", F.when(~F.col("malformed"), ok).otherwise(0)).withColumn(
+        "n_rejected", F.when(~F.col("malformed"), F.col("n_states") - F.col("n_accepted")).otherwise(0)
     )
 
 

@@ -160,3 +160,32 @@ def archive_reports(state_vectors: DataFrame) -> DataFrame:
 def sessionized_archive(state_vectors: DataFrame, **kwargs) -> DataFrame:
     """Distinct archive reports with event time and session."""
     return assign_sessions(archive_reports(state_vectors), **kwargs)
+
+
+def with_previous(
+    rows: DataFrame,
+    columns: Sequence[str],
+    key: str = "icao24",
+    bucket_seconds: int = SESSION_BUCKET_SECONDS,
+    tiebreak: Sequence[str] = ARRIVAL_ORDER,
+) -> DataFrame:
+    """Add ``_prev``: a struct of ``_t`` and ``columns`` from the previous row of the same key.
+
+    Rows are ordered by (``_t``, *tiebreak). As in :func:`assign_sessions`,
+    the ordered pass runs per (key, time bucket) and the last row of the
+    previous bucket is carried in from a per-bucket summary, so no key has to
+    fit in one task. ``_prev`` is NULL for a key's first row.
+    """
+    fields = ["_t", *[c for c in tiebreak], *[c for c in columns if c not in ("_t", *tiebreak)]]
+    df = rows.withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
+    inside = Window.partitionBy(key, "_b").orderBy("_t", *tiebreak)
+    row = F.struct(*[F.col(c) for c in fields])
+    df = df.withColumn("_local", F.lag(row).over(inside))
+    last = df.groupBy(key, "_b").agg(F.max(row).alias("_last"))
+    across = Window.partitionBy(key).orderBy("_b")
+    last = last.withColumn("_carry", F.lag("_last").over(across)).select(key, "_b", "_carry")
+    return (
+        df.join(last, [key, "_b"])
+        .withColumn("_prev", F.coalesce(F.col("_local"), F.col("_carry")))
+        .drop("_b", "_local", "_carry")
+    )

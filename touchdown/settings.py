@@ -88,3 +88,21 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers that run pandas functions.
+
+    On a cluster the package is normally installed on every node; when it is
+    only on the driver's path, a zip of it is added to the session once.
+    """
+    if session_conf(spark, "touchdown.package.shipped") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(
+        f"{run_dir(spark, 'package')}/touchdown", "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
+    )
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("touchdown.package.shipped", "true")

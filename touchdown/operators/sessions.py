@@ -42,6 +42,7 @@ def assign_sessions(
     gap_seconds: int = SESSION_GAP_SECONDS,
     bucket_seconds: int = SESSION_BUCKET_SECONDS,
     tiebreak: Sequence[str] = ARRIVAL_ORDER,
+    flag: str | None = "on_ground",
 ) -> DataFrame:
     """Add ``session_start`` (first event time of the report's session) and ``_t`` (event time in µs).
 
@@ -49,32 +50,52 @@ def assign_sessions(
     ordered pass per (key, bucket), one aggregation to a per-bucket summary,
     a window over the summary per key (its size is the number of buckets a key
     spans, not its number of reports) and one join back on (key, bucket).
+
+    When ``flag`` names a boolean column (on the ground), the same pass also
+    adds ``_prior_true`` and ``_prior_false``: the latest event time (µs) of an
+    earlier report of the key with the flag true or false. A report follows a
+    ground (airborne) report of its own session exactly when that value is at
+    or after the session start.
     """
     gap = F.lit(gap_seconds * 1_000_000)
     t = F.unix_micros(F.col(time_col))
     df = reports.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
     inside = Window.partitionBy(key, "_b").orderBy("_t", *tiebreak)
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_prev", F.lag("_t").over(inside))
+    aggs = [F.min("_t").alias("_bmin"), F.max("_t").alias("_bmax"), F.max("_lstart").alias("_blocal")]
+    if flag is not None:
+        yes, no = F.when(F.col(flag), F.col("_t")), F.when(~F.col(flag), F.col("_t"))
+        df = df.withColumn("_ltrue", F.max(yes).over(before)).withColumn("_lfalse", F.max(no).over(before))
+        aggs += [F.max(yes).alias("_btrue"), F.max(no).alias("_bfalse")]
     df = df.withColumn("_lstart", F.when(F.col("_t") - F.col("_prev") > gap, F.col("_t")))
     df = df.withColumn("_run", F.max("_lstart").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    buckets = df.groupBy(key, "_b").agg(
-        F.min("_t").alias("_bmin"), F.max("_t").alias("_bmax"), F.max("_lstart").alias("_blocal")
-    )
+    buckets = df.groupBy(key, "_b").agg(*aggs)
     across = Window.partitionBy(key).orderBy("_b")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     buckets = (
         buckets.withColumn("_pmax", F.lag("_bmax").over(across))
         .withColumn("_first", F.col("_pmax").isNull() | (F.col("_bmin") - F.col("_pmax") > gap))
         .withColumn("_blast", F.coalesce(F.col("_blocal"), F.when(F.col("_first"), F.col("_bmin"))))
-        .withColumn("_carry", F.max("_blast").over(across.rowsBetween(Window.unboundedPreceding, -1)))
-        .select(key, "_b", "_bmin", "_first", "_carry")
+        .withColumn("_carry", F.max("_blast").over(earlier))
     )
+    keep = [key, "_b", "_bmin", "_first", "_carry"]
+    if flag is not None:
+        buckets = buckets.withColumn("_ctrue", F.max("_btrue").over(earlier)).withColumn(
+            "_cfalse", F.max("_bfalse").over(earlier)
+        )
+        keep += ["_ctrue", "_cfalse"]
+    buckets = buckets.select(*keep)
     start_us = F.coalesce(F.col("_run"), F.when(F.col("_first"), F.col("_bmin")), F.col("_carry"))
-    return (
-        df.join(buckets, [key, "_b"])
-        .withColumn("session_start", F.timestamp_micros(start_us))
-        .drop("_b", "_prev", "_lstart", "_run", "_bmin", "_first", "_carry")
-    )
+    out = df.join(buckets, [key, "_b"]).withColumn("session_start", F.timestamp_micros(start_us))
+    drop = ["_b", "_prev", "_lstart", "_run", "_bmin", "_first", "_carry"]
+    if flag is not None:
+        out = out.withColumn("_prior_true", F.greatest("_ltrue", "_ctrue")).withColumn(
+            "_prior_false", F.greatest("_lfalse", "_cfalse")
+        )
+        drop += ["_ltrue", "_lfalse", "_ctrue", "_cfalse"]
+    return out.drop(*drop)
 
 
 def session_table(sessioned: DataFrame, key: str = "icao24", gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -101,28 +122,41 @@ def first_after(
     payload: Sequence[str],
     key: str = "icao24",
     order: str = "event_time",
-    prefix: str = "",
+    prior: str | None = None,
 ) -> DataFrame:
     """Per session, the first report matching ``then_flag`` after the first matching ``first_flag``.
 
-    Both steps are aggregations with map-side partial aggregation (a minimum
-    over an ordering struct), joined on the session key, so a long session
-    is never buffered in one place. Returns key, session_start and the
-    payload columns of the chosen report.
+    In event-time order with ``prior`` (a ``_prior_*`` column of
+    :func:`assign_sessions`) this is a single aggregation: a report qualifies
+    when an earlier report of its session matched ``first_flag``. Otherwise
+    the first ``first_flag`` report of each session is found by one
+    aggregation and joined back. Both use map-side partial aggregation (a
+    minimum over an ordering struct), so a long session is never buffered in
+    one place. Returns key, session_start and the payload columns of the
+    chosen report.
     """
     ordcols = order_struct(order)
     ordering = F.struct(*[F.col(c) for c in ordcols])
-    first = sessioned.where(first_flag).groupBy(key, "session_start").agg(F.min(ordering).alias("_first"))
     wanted = [c for c in payload if c not in (key, "session_start")]
-    chosen = (
-        sessioned.where(then_flag)
-        .select(key, "session_start", ordering.alias("_ord"), *[c for c in wanted if c not in ordcols], *ordcols)
-        .join(first, [key, "session_start"])
-        .where(F.col("_ord") > F.col("_first"))
-        .groupBy(key, "session_start")
-        .agg(F.min(F.struct("_ord", *[c for c in wanted if c not in ordcols], *ordcols)).alias("_hit"))
-    )
-    return chosen.select(key, "session_start", *[F.col(f"_hit.{c}").alias(prefix + c) for c in wanted])
+    extra = [c for c in wanted if c not in ordcols]
+    if order == "event_time" and prior is not None and prior in sessioned.columns:
+        start_us = F.unix_micros("session_start")
+        chosen = (
+            sessioned.where(then_flag & (F.col(prior) >= start_us))
+            .groupBy(key, "session_start")
+            .agg(F.min(F.struct(ordering.alias("_ord"), *extra, *ordcols)).alias("_hit"))
+        )
+    else:
+        first = sessioned.where(first_flag).groupBy(key, "session_start").agg(F.min(ordering).alias("_first"))
+        chosen = (
+            sessioned.where(then_flag)
+            .select(key, "session_start", ordering.alias("_ord"), *extra, *ordcols)
+            .join(first, [key, "session_start"])
+            .where(F.col("_ord") > F.col("_first"))
+            .groupBy(key, "session_start")
+            .agg(F.min(F.struct("_ord", *extra, *ordcols)).alias("_hit"))
+        )
+    return chosen.select(key, "session_start", *[F.col(f"_hit.{c}").alias(c) for c in wanted])
 
 
 def detect_landings(
@@ -138,7 +172,7 @@ def detect_landings(
     ``order="arrival"`` scans each session by (msg_seq, pos) instead of event time.
     """
     ground = F.col("on_ground")
-    return first_after(sessioned, ~ground, ground, payload, key=key, order=order)
+    return first_after(sessioned, ~ground, ground, payload, key=key, order=order, prior="_prior_false")
 
 
 def detect_departures(
@@ -149,7 +183,7 @@ def detect_departures(
 ) -> DataFrame:
     """The departure of each session: the first airborne report after the first ground one."""
     ground = F.col("on_ground")
-    return first_after(sessioned, ground, ~ground, payload, key=key, order=order)
+    return first_after(sessioned, ground, ~ground, payload, key=key, order=order, prior="_prior_true")
 
 
 def archive_reports(state_vectors: DataFrame) -> DataFrame:

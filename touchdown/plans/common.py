@@ -21,6 +21,7 @@ from touchdown.sources import (
     read_state_vectors,
     table_path,
 )
+from touchdown.sources.tables import spread
 
 # Landing report columns the arrival rows need.
 ARRIVAL_PAYLOAD = ["event_time", "msg_seq", "pos", "callsign", "origin_country", "latitude", "longitude", "last_contact"]
@@ -45,7 +46,7 @@ ENRICHED_PAYLOAD = [
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_messages(configure(spark), table_path(tables_dir, "messages"))
+    return spread(read_messages(configure(spark), table_path(tables_dir, "messages")))
 
 
 def state_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

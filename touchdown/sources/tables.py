@@ -74,3 +74,17 @@ def stream_state_vectors(spark: SparkSession, folder: str, max_files_per_trigger
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(folder)
     )
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least the session's parallelism before CPU-heavy row work.
+
+    A large feed arrives as many files and is already split; a single file
+    with one row group is read by one task, and decoding its JSON would then
+    run in that task alone. Only in that case the rows are redistributed
+    round-robin.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -421,3 +421,12 @@ def heavy_hitter_aircraft(spark: SparkSession, tables_dir: str, share: float = 0
     per = _reports(spark, tables_dir).groupBy("icao24").agg(F.count(F.lit(1)).alias("est_reports"))
     total = per.agg(F.sum("est_reports")).first()[0] or 0
     return per.where(F.col("est_reports") >= F.lit(share * total))
+
+
+def departures_per_airport_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures and distinct aircraft per airport (-1 for none) and UTC day: the mirror of arrivals."""
+    departures = detect_departures(_sessioned(spark, tables_dir), ["event_time", "latitude", "longitude"])
+    looked = lookup_airport(departures, common.airports(spark, tables_dir))
+    return looked.groupBy(
+        F.coalesce("airport_id", F.lit(-1)).alias("airport_id"), F.to_date("event_time").alias("day")
+    ).agg(F.count(F.lit(1)).alias("n_departures"), F.countDistinct("icao24").alias("n_aircraft"))

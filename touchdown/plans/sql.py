@@ -196,3 +196,301 @@ SELECT * EXCLUDE (rn) FROM (
   FROM flight_data
 ) WHERE rn = 1
 """
+
+# Successive reports per aircraft (all sessions), for gap and pair analyses.
+PAIRS_CTE = """
+paired AS (
+  SELECT *, lag(t_us) OVER w AS prev_t, lag(on_ground) OVER w AS prev_ground,
+         lag(sid) OVER w AS prev_sid
+  FROM sessioned
+  WINDOW w AS (PARTITION BY icao24 ORDER BY t_us, msg_seq, pos)
+)
+"""
+
+SESSION_SUMMARY_SQL = f"""
+WITH {REPORTS_CTE}, {LANDINGS_CTE}
+SELECT s.icao24, make_timestamp(min(s.t_us)) AS session_start, make_timestamp(max(s.t_us) + 180000000) AS session_end,
+       count(*) AS n_reports, count(*) FILTER (WHERE s.on_ground) AS n_ground,
+       count(*) FILTER (WHERE NOT s.on_ground) AS n_airborne, max(s.baro_altitude) AS max_baro_altitude,
+       bool_or(l.icao24 IS NOT NULL) AS landed
+FROM sessioned s LEFT JOIN landing_t l ON s.icao24 = l.icao24 AND s.sid = l.sid AND s.msg_seq = l.msg_seq AND s.pos = l.pos
+GROUP BY s.icao24, s.sid
+"""
+
+AIRCRAFT_ACTIVITY_SQL = f"""
+WITH {REPORTS_CTE}, {LANDINGS_CTE}
+SELECT s.icao24, count(*) AS n_reports, count(DISTINCT s.sid) AS n_sessions,
+       (SELECT count(*) FROM landing_t l WHERE l.icao24 = s.icao24) AS n_landings,
+       make_timestamp(min(s.t_us)) AS first_seen, make_timestamp(max(s.t_us)) AS last_seen
+FROM sessioned s GROUP BY s.icao24
+"""
+
+LOOKED_UP_LANDINGS_CTE = """
+looked AS (
+  SELECT l.*, (SELECT c.airport_id FROM chosen c
+         WHERE c.lat_cell = CAST(trunc(CAST(printf('%.14e', l.latitude) AS DECIMAL(38,18)) * 10) AS INT)
+           AND c.lon_cell = CAST(trunc(CAST(printf('%.14e', l.longitude) AS DECIMAL(38,18)) * 10) AS INT)
+       ) AS aid
+  FROM landing_t l
+)
+"""
+
+ARRIVALS_PER_AIRPORT_DAY_SQL = f"""
+WITH {REPORTS_CTE}, {LANDINGS_CTE}, {CELLS_CTE}, {LOOKED_UP_LANDINGS_CTE}
+SELECT coalesce(aid, -1) AS airport_id, CAST(event_time AS DATE) AS day, count(*) AS n_landings,
+       count(DISTINCT icao24) AS n_aircraft
+FROM looked GROUP BY 1, 2
+"""
+
+BUSIEST_AIRPORTS_TOP10_SQL = f"""
+WITH {REPORTS_CTE}, {LANDINGS_CTE}, {CELLS_CTE}, {LOOKED_UP_LANDINGS_CTE},
+counted AS (SELECT aid, count(*) AS n FROM looked WHERE aid IS NOT NULL GROUP BY aid),
+top_airports AS (SELECT aid, n, row_number() OVER (ORDER BY n DESC, aid) AS rk FROM counted)
+SELECT CAST(rk AS INT) AS rank, CAST(aid AS INT) AS airport_id, a.airport, a.iata, n AS n_landings
+FROM top_airports t LEFT JOIN airports a ON a.id = t.aid WHERE rk <= 10
+"""
+
+LANDINGS_WITHOUT_AIRPORT_SQL = f"""
+WITH {REPORTS_CTE}, {LANDINGS_CTE}, {CELLS_CTE}, {LOOKED_UP_LANDINGS_CTE}
+SELECT CAST(trunc(CAST(printf('%.14e', latitude) AS DECIMAL(38,18)) * 10) AS INT) AS lat_cell,
+       CAST(trunc(CAST(printf('%.14e', longitude) AS DECIMAL(38,18)) * 10) AS INT) AS lon_cell,
+       count(*) AS n_landings, count(DISTINCT icao24) AS n_aircraft
+FROM looked WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND aid IS NULL GROUP BY 1, 2
+"""
+
+AIRPORT_CELL_CONFLICTS_SQL = f"""
+WITH {CELLS_CTE}
+SELECT lat_cell, lon_cell, count(*) AS n_airports, list_sort(list(id)) AS airport_ids, min(id) AS chosen_id
+FROM airport_cells GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+COVERAGE_GAPS_SQL = f"""
+WITH {REPORTS_CTE}, {PAIRS_CTE}
+SELECT icao24, make_timestamp(prev_t) AS gap_start, event_time AS gap_end, (t_us - prev_t) / 1e6 AS gap_s,
+       (NOT prev_ground AND NOT on_ground) AS airborne_both
+FROM paired WHERE t_us - prev_t > 180000000 AND t_us - prev_t <= 3600000000
+"""
+
+TOUCH_AND_GO_COUNT_SQL = f"""
+WITH {REPORTS_CTE}, {PAIRS_CTE}
+SELECT icao24, make_timestamp(start_us) AS session_start, count(*) AS n_touchdowns,
+       min(event_time) AS first_touchdown, max(event_time) AS last_touchdown
+FROM paired WHERE on_ground AND prev_sid = sid AND NOT prev_ground
+GROUP BY icao24, sid, start_us HAVING count(*) >= 2
+"""
+
+TAXI_IN_TIME_SQL = f"""
+WITH {REPORTS_CTE}, {LANDINGS_CTE},
+lift AS (
+  SELECT l.icao24, l.sid, l.rn_t AS land_rn, l.t_us AS land_t,
+         (SELECT min(r.rn_t) FROM ranked r WHERE r.icao24 = l.icao24 AND r.sid = l.sid AND r.rn_t > l.rn_t
+            AND NOT r.on_ground) AS lift_rn, l.start_us
+  FROM landing_t l
+)
+SELECT f.icao24, make_timestamp(f.start_us) AS session_start, make_timestamp(f.land_t) AS landing_time,
+       count(*) AS n_ground_reports, (max(r.t_us) - f.land_t) / 1e6 AS taxi_in_s
+FROM lift f JOIN ranked r ON r.icao24 = f.icao24 AND r.sid = f.sid AND r.rn_t >= f.land_rn
+     AND (f.lift_rn IS NULL OR r.rn_t < f.lift_rn)
+GROUP BY f.icao24, f.sid, f.start_us, f.land_t
+"""
+
+FLIGHT_DISTANCE_SQL = f"""
+WITH {REPORTS_CTE},
+pos AS (
+  SELECT icao24, sid, start_us, latitude AS la, longitude AS lo,
+         lag(latitude) OVER w AS pla, lag(longitude) OVER w AS plo
+  FROM sessioned WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  WINDOW w AS (PARTITION BY icao24, sid ORDER BY t_us, msg_seq, pos)
+),
+legs AS (
+  SELECT icao24, sid, count(*) AS n,
+         coalesce(sum(CASE WHEN pla IS NOT NULL THEN 2 * 6371.0 * asin(sqrt(least(1.0, greatest(0.0,
+            pow(sin(radians(la - pla) / 2), 2) + cos(radians(pla)) * cos(radians(la)) * pow(sin(radians(lo - plo) / 2), 2)))))
+         END), 0) AS d
+  FROM pos GROUP BY icao24, sid
+),
+sess AS (SELECT DISTINCT icao24, sid, start_us FROM sessioned)
+SELECT s.icao24, make_timestamp(s.start_us) AS session_start, coalesce(l.n, 0) AS n_positions,
+       coalesce(l.d, 0.0) AS distance_km
+FROM sess s LEFT JOIN legs l ON s.icao24 = l.icao24 AND s.sid = l.sid
+"""
+
+ALTITUDE_PROFILE_LANDING_SQL = f"""
+WITH {REPORTS_CTE}, {LANDINGS_CTE}
+SELECT CAST(ceil((l.t_us - s.t_us) / 60000000.0) AS INT) AS minute_before, count(*) AS n_reports,
+       avg(s.baro_altitude) AS mean_baro_altitude
+FROM landing_t l JOIN sessioned s ON s.icao24 = l.icao24 AND s.sid = l.sid
+WHERE NOT s.on_ground AND s.t_us < l.t_us AND s.t_us >= l.t_us - 1800000000
+GROUP BY 1
+"""
+
+REPORT_DEDUPE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY icao24, callsign, origin_country, last_position_update, last_contact, longitude, latitude,
+                 baro_altitude, on_ground, velocity, heading, vertical_rate, serials, geo_altitude, squawk, spi,
+                 position_source
+    ORDER BY msg_seq, pos) AS rn
+  FROM state_vectors
+) WHERE rn = 1
+"""
+
+DUPLICATE_REPORT_STATS_SQL = f"""
+WITH dedup AS ({REPORT_DEDUPE_SQL}),
+distinct_rows AS (SELECT DISTINCT msg_seq, pos, CAST(ingest_ts AS DATE) AS d FROM state_vectors),
+all_rows AS (SELECT CAST(ingest_ts AS DATE) AS d, count(*) AS n FROM state_vectors GROUP BY 1),
+distinct_counts AS (SELECT d, count(*) AS n FROM distinct_rows GROUP BY d),
+replays AS (
+  SELECT d, count(*) AS n FROM distinct_rows x
+  WHERE NOT EXISTS (SELECT 1 FROM dedup k WHERE k.msg_seq = x.msg_seq AND k.pos = x.pos) GROUP BY d
+)
+SELECT a.d AS ingest_date, a.n AS n_rows, a.n - c.n AS n_exact_copies, coalesce(r.n, 0) AS n_replays
+FROM all_rows a JOIN distinct_counts c ON c.d = a.d LEFT JOIN replays r ON r.d = a.d
+"""
+
+CALLSIGN_CONSISTENCY_SQL = f"""
+WITH {REPORTS_CTE},
+cs AS (SELECT DISTINCT icao24, sid, start_us, upper(trim(callsign, ' ')) AS c FROM sessioned
+       WHERE callsign IS NOT NULL AND length(trim(callsign, ' ')) > 0)
+SELECT icao24, make_timestamp(start_us) AS session_start, count(*) AS n_callsigns, list_sort(list(c)) AS callsigns
+FROM cs GROUP BY icao24, sid, start_us HAVING count(*) >= 2
+"""
+
+CALLSIGN_TOP20_SQL = f"""
+WITH {REPORTS_CTE},
+cs AS (SELECT DISTINCT icao24, sid, upper(trim(callsign, ' ')) AS c FROM sessioned
+       WHERE callsign IS NOT NULL AND length(trim(callsign, ' ')) > 0),
+counted AS (SELECT c, count(*) AS n FROM cs GROUP BY c),
+ranked AS (SELECT c, n, row_number() OVER (ORDER BY n DESC, c COLLATE "C") AS rk FROM counted)
+SELECT CAST(rk AS INT) AS rank, c AS callsign, n AS n_sessions FROM ranked WHERE rk <= 20
+"""
+
+SQUAWK_EMERGENCY_EVENTS_SQL = f"""
+WITH {REPORTS_CTE}
+SELECT icao24, make_timestamp(start_us) AS session_start, squawk, min(event_time) AS first_time, count(*) AS n_reports
+FROM sessioned WHERE squawk IN ('7500', '7600', '7700') GROUP BY icao24, sid, start_us, squawk
+"""
+
+ACTIVE_AIRCRAFT_PER_HOUR_SQL = f"""
+WITH {REPORTS_CTE}
+SELECT date_trunc('hour', make_timestamp(t_us)) AS hour_start, count(DISTINCT icao24) AS n_aircraft, count(*) AS n_reports
+FROM timed GROUP BY 1
+"""
+
+TRAFFIC_DENSITY_GRID_SQL = f"""
+WITH {REPORTS_CTE}
+SELECT CAST(make_timestamp(t_us) AS DATE) AS day, CAST(floor(latitude) AS INT) AS lat_deg,
+       CAST(floor(longitude) AS INT) AS lon_deg, count(*) AS n_reports, count(DISTINCT icao24) AS n_aircraft
+FROM timed WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+ORIGIN_COUNTRY_TRAFFIC_SQL = f"""
+WITH {REPORTS_CTE}
+SELECT origin_country, CAST(make_timestamp(t_us) AS DATE) AS day, count(DISTINCT icao24) AS n_aircraft,
+       count(*) AS n_reports
+FROM timed GROUP BY 1, 2
+"""
+
+POSITION_SOURCE_MIX_SQL = f"""
+WITH {REPORTS_CTE},
+c AS (SELECT CAST(make_timestamp(t_us) AS DATE) AS day, position_source, count(*) AS n FROM timed GROUP BY 1, 2)
+SELECT day, position_source, n AS n_reports, n / sum(n) OVER (PARTITION BY day) AS share FROM c
+"""
+
+HEAVY_HITTER_AIRCRAFT_SQL = f"""
+WITH {REPORTS_CTE},
+c AS (SELECT icao24, count(*) AS n FROM reports GROUP BY icao24)
+SELECT icao24, n AS est_reports FROM c WHERE n >= 0.01 * (SELECT count(*) FROM reports)
+"""
+
+AIRPORT_DIMENSION_LOAD_SQL = """
+SELECT * FROM airports
+WHERE id IS NOT NULL AND coalesce(length(country_code), 0) <= 2 AND coalesce(length(iata), 0) <= 3
+  AND coalesce(length(icao), 0) <= 4 AND coalesce(length(region_name), 0) <= 255 AND coalesce(length(airport), 0) <= 255
+"""
+
+ARRIVALS_ROLLUP_SQL = f"""
+WITH dedup AS ({FLIGHT_DATA_DEDUPE_SQL}),
+located AS (SELECT d.*, a.country_code FROM dedup d LEFT JOIN airports a ON a.id = d.airport_id)
+SELECT CAST(CASE WHEN grouping(country_code, airport_id) = 0 THEN 0
+                 WHEN grouping(country_code, airport_id) = 1 THEN 1 ELSE 2 END AS INT) AS level,
+       country_code, airport_id, count(*) AS n_arrivals, count(DISTINCT icao24) AS n_aircraft
+FROM located GROUP BY ROLLUP (country_code, airport_id)
+"""
+
+FLIGHT_DATA_AIRPORT_STATS_SQL = f"""
+WITH dedup AS ({FLIGHT_DATA_DEDUPE_SQL})
+SELECT d.airport_id, (SELECT a.airport FROM airports a WHERE a.id = d.airport_id) AS airport, count(*) AS n_arrivals,
+       count(DISTINCT icao24) AS n_aircraft, min(last_contact) AS first_contact, max(last_contact) AS last_contact
+FROM dedup d GROUP BY d.airport_id
+"""
+
+DEPARTURES_CTE = """
+dflag AS (
+  SELECT *, min(CASE WHEN on_ground THEN rn_t END) OVER (PARTITION BY icao24, sid) AS gnd_t FROM ranked
+),
+departure_t AS (
+  SELECT * FROM (
+    SELECT *, min(CASE WHEN NOT on_ground AND rn_t > gnd_t THEN rn_t END) OVER (PARTITION BY icao24, sid) AS dep_rn
+    FROM dflag
+  ) WHERE rn_t = dep_rn
+)
+"""
+
+DEPARTURES_DETECT_SQL = f"""
+WITH {REPORTS_CTE}, {LANDINGS_CTE}, {CELLS_CTE}, {DEPARTURES_CTE}
+SELECT icao24, make_timestamp(start_us) AS session_start, event_time, latitude, longitude,
+       (SELECT c.airport_id FROM chosen c
+         WHERE c.lat_cell = CAST(trunc(CAST(printf('%.14e', d.latitude) AS DECIMAL(38,18)) * 10) AS INT)
+           AND c.lon_cell = CAST(trunc(CAST(printf('%.14e', d.longitude) AS DECIMAL(38,18)) * 10) AS INT)) AS airport_id
+FROM departure_t d
+"""
+
+ROUTE_PAIRS_SQL = f"""
+WITH {REPORTS_CTE}, {LANDINGS_CTE}, {CELLS_CTE}, {DEPARTURES_CTE}, {LOOKED_UP_LANDINGS_CTE},
+dep AS (
+  SELECT d.icao24, d.sid, d.rn_t,
+         (SELECT c.airport_id FROM chosen c
+           WHERE c.lat_cell = CAST(trunc(CAST(printf('%.14e', d.latitude) AS DECIMAL(38,18)) * 10) AS INT)
+             AND c.lon_cell = CAST(trunc(CAST(printf('%.14e', d.longitude) AS DECIMAL(38,18)) * 10) AS INT)) AS aid
+  FROM departure_t d
+)
+SELECT dep.aid AS from_airport, l.aid AS to_airport, count(*) AS n_flights, count(DISTINCT l.icao24) AS n_aircraft
+FROM dep JOIN looked l ON l.icao24 = dep.icao24 AND l.sid = dep.sid
+WHERE l.rn_t > dep.rn_t AND dep.aid IS NOT NULL AND l.aid IS NOT NULL
+GROUP BY 1, 2
+"""
+
+NEAREST_AIRPORT_LOOKUP_SQL = f"""
+WITH {REPORTS_CTE}, {LANDINGS_CTE},
+cand AS (
+  SELECT l.icao24, l.start_us, a.id,
+         2 * 6371.0 * asin(sqrt(least(1.0, greatest(0.0, pow(sin(radians(a.latitude - l.latitude) / 2), 2)
+           + cos(radians(l.latitude)) * cos(radians(a.latitude)) * pow(sin(radians(a.longitude - l.longitude) / 2), 2))))) AS d
+  FROM landing_t l JOIN airports a ON a.latitude IS NOT NULL AND a.longitude IS NOT NULL
+  WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL
+),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY icao24, start_us ORDER BY d, id) AS rn FROM cand WHERE d <= 25)
+  WHERE rn = 1
+)
+SELECT l.icao24, make_timestamp(l.start_us) AS session_start, b.id AS airport_id, b.d AS distance_km
+FROM landing_t l LEFT JOIN best b ON b.icao24 = l.icao24 AND b.start_us = l.start_us
+"""
+
+POSITION_JUMP_OUTLIERS_SQL = f"""
+WITH {REPORTS_CTE},
+p AS (
+  SELECT icao24, t_us, latitude AS la, longitude AS lo,
+         lag(t_us) OVER w AS pt, lag(latitude) OVER w AS pla, lag(longitude) OVER w AS plo
+  FROM timed WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  WINDOW w AS (PARTITION BY icao24 ORDER BY t_us, msg_seq, pos)
+),
+s AS (
+  SELECT icao24, make_timestamp(pt) AS prev_time, make_timestamp(t_us) AS event_time,
+         2 * 6371.0 * asin(sqrt(least(1.0, greatest(0.0, pow(sin(radians(la - pla) / 2), 2)
+           + cos(radians(pla)) * cos(radians(la)) * pow(sin(radians(lo - plo) / 2), 2))))) * 1000 / ((t_us - pt) / 1e6) AS speed_mps
+  FROM p WHERE pt IS NOT NULL AND t_us > pt
+)
+SELECT * FROM s WHERE speed_mps > 600
+"""

@@ -17,6 +17,11 @@ PAIRS = [
     (landings.sensor_serial_set, sql.SENSOR_SERIAL_SET_SQL),
     (landings.serials_to_category, sql.SERIALS_TO_CATEGORY_SQL),
     (feed.routing_key_filter, sql.ROUTING_KEY_FILTER_SQL),
+    (feed.snapshot_envelope_parse, sql.SNAPSHOT_ENVELOPE_PARSE_SQL),
+    (feed.snapshot_flatten, sql.SNAPSHOT_FLATTEN_SQL),
+    (feed.state_vector_validate, sql.STATE_VECTOR_VALIDATE_SQL),
+    (feed.state_vector_decode, sql.STATE_VECTOR_DECODE_SQL),
+    (feed.position_source_decode, sql.POSITION_SOURCE_DECODE_SQL),
     (feed.message_ttl_filter, sql.MESSAGE_TTL_FILTER_SQL),
     (tables.flight_data_dedupe, sql.FLIGHT_DATA_DEDUPE_SQL),
 ]

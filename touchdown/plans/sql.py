@@ -494,3 +494,116 @@ s AS (
 )
 SELECT * FROM s WHERE speed_mps > 600
 """
+
+# Message envelopes and report elements read with DuckDB's JSON functions.
+ENVELOPE_CTE = """
+env AS (
+  SELECT m.*, json_valid(body) AS ok FROM messages m
+),
+rooted AS (
+  SELECT *, CASE WHEN ok THEN json_type(CAST(body AS JSON)) END AS root FROM env
+),
+keyed AS (
+  SELECT *, CASE WHEN root = 'OBJECT' THEN json_keys(body) END AS ks FROM rooted
+),
+picked AS (
+  SELECT *, list_filter(ks, lambda k: lower(k) = 'time')[-1] AS tk,
+         list_filter(ks, lambda k: lower(k) = 'states')[-1] AS sk FROM keyed
+),
+vals AS (
+  SELECT *, CASE WHEN tk IS NOT NULL THEN json_extract(body, '$."' || tk || '"') END AS tv,
+         CASE WHEN sk IS NOT NULL THEN json_extract(body, '$."' || sk || '"') END AS sv FROM picked
+),
+parsed AS (
+  SELECT msg_seq, routing_key, published_at, ingest_ts,
+         (NOT coalesce(ok, false)) OR root IS DISTINCT FROM 'OBJECT'
+           OR (sv IS NOT NULL AND json_type(sv) NOT IN ('NULL', 'ARRAY')) AS malformed,
+         tv, sv
+  FROM vals
+),
+snap AS (
+  SELECT *, CASE WHEN NOT malformed THEN
+              CASE WHEN json_type(tv) IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract_string(tv, '$') AS BIGINT) ELSE 0 END
+            END AS snapshot_time
+  FROM parsed
+),
+elems AS (
+  SELECT msg_seq, ingest_ts, routing_key, published_at, snapshot_time, CAST(i AS INT) AS pos,
+         json_extract(sv, '$[' || i || ']') AS e
+  FROM (SELECT *, unnest(range(CAST(json_array_length(sv) AS BIGINT))) AS i FROM snap
+        WHERE NOT malformed AND json_type(sv) = 'ARRAY')
+),
+checked AS (
+  SELECT *,
+    CASE
+      WHEN json_type(e) <> 'ARRAY' OR json_array_length(e) < 17 THEN 'short_vector'
+      WHEN json_type(e, '$[0]') = 'NULL' OR (json_type(e, '$[0]') = 'VARCHAR' AND json_extract_string(e, '$[0]') = 'null')
+        THEN 'null_icao24'
+      WHEN list_bool_or([json_type(e, '$[' || k || ']') NOT IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE')
+                         FOR k IN [3, 4, 5, 6, 7, 9, 10, 11, 13]]) THEN 'bad_number'
+      WHEN json_type(e, '$[8]') <> 'BOOLEAN' OR json_type(e, '$[15]') <> 'BOOLEAN' THEN 'bad_boolean'
+    END AS reason
+  FROM elems
+)
+"""
+
+SNAPSHOT_ENVELOPE_PARSE_SQL = f"""
+WITH {ENVELOPE_CTE}
+SELECT msg_seq, malformed, snapshot_time,
+       CASE WHEN NOT malformed THEN CAST(coalesce(CASE WHEN json_type(sv) = 'ARRAY' THEN json_array_length(sv) END, 0) AS INT) END
+         AS n_states
+FROM snap
+"""
+
+SNAPSHOT_FLATTEN_SQL = f"""
+WITH {ENVELOPE_CTE}
+SELECT msg_seq, pos, snapshot_time, CASE WHEN json_type(e) = 'ARRAY' THEN CAST(json_array_length(e) AS INT) END AS n_slots
+FROM elems
+"""
+
+STATE_VECTOR_VALIDATE_SQL = f"""
+WITH {ENVELOPE_CTE}
+SELECT msg_seq, CAST(NULL AS INT) AS pos, 'malformed_message' AS reason FROM snap WHERE malformed
+UNION ALL
+SELECT msg_seq, pos, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+
+def _text_slot(k: int) -> str:
+    return f"CASE WHEN json_type(e, '$[{k}]') = 'VARCHAR' THEN json_extract_string(e, '$[{k}]') END"
+
+
+def _double_slot(k: int) -> str:
+    return f"CASE WHEN json_type(e, '$[{k}]') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract_string(e, '$[{k}]') AS DOUBLE) END"
+
+
+POSITION_CODE = "CASE WHEN json_type(e, '$[16]') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract_string(e, '$[16]') AS BIGINT) END"
+
+POSITION_LABEL = f"""CASE coalesce({POSITION_CODE}, 0) WHEN 0 THEN 'ADS_B' WHEN 1 THEN 'ASTERIX' WHEN 2 THEN 'MLAT'
+                    WHEN 3 THEN 'FLARM' ELSE 'UNKNOWN' END"""
+
+SERIAL_SET = """CASE WHEN json_type(e, '$[12]') = 'ARRAY' AND len(list_filter(list_transform(json_extract(e, '$[12][*]'),
+                       lambda x: CASE WHEN json_type(x) IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract_string(x, '$') AS INT) END),
+                       lambda x: x IS NOT NULL)) > 0
+               THEN list_sort(list_distinct(list_filter(list_transform(json_extract(e, '$[12][*]'),
+                       lambda x: CASE WHEN json_type(x) IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract_string(x, '$') AS INT) END),
+                       lambda x: x IS NOT NULL))) END"""
+
+STATE_VECTOR_DECODE_SQL = f"""
+WITH {ENVELOPE_CTE}
+SELECT msg_seq, pos, snapshot_time, ingest_ts,
+       json_extract_string(e, '$[0]') AS icao24, {_text_slot(1)} AS callsign, {_text_slot(2)} AS origin_country,
+       {_double_slot(3)} AS last_position_update, {_double_slot(4)} AS last_contact, {_double_slot(5)} AS longitude,
+       {_double_slot(6)} AS latitude, {_double_slot(7)} AS baro_altitude,
+       json_extract_string(e, '$[8]') = 'true' AS on_ground,
+       {_double_slot(9)} AS velocity, {_double_slot(10)} AS heading, {_double_slot(11)} AS vertical_rate,
+       {SERIAL_SET} AS serials, {_double_slot(13)} AS geo_altitude, {_text_slot(14)} AS squawk,
+       json_extract_string(e, '$[15]') = 'true' AS spi, {POSITION_LABEL} AS position_source
+FROM checked WHERE reason IS NULL
+"""
+
+POSITION_SOURCE_DECODE_SQL = f"""
+WITH {ENVELOPE_CTE}
+SELECT msg_seq, pos, {POSITION_CODE} AS raw_code, {POSITION_LABEL} AS position_source
+FROM checked WHERE reason IS NULL
+"""

@@ -22,6 +22,9 @@ PAIRS = [
     (feed.state_vector_validate, sql.STATE_VECTOR_VALIDATE_SQL),
     (feed.state_vector_decode, sql.STATE_VECTOR_DECODE_SQL),
     (feed.position_source_decode, sql.POSITION_SOURCE_DECODE_SQL),
+    (feed.future_timestamp_quarantine, sql.FUTURE_TIMESTAMP_QUARANTINE_SQL),
+    (feed.late_row_drop, sql.LATE_ROW_DROP_SQL),
+    (feed.message_quality_report, sql.MESSAGE_QUALITY_REPORT_SQL),
     (feed.message_ttl_filter, sql.MESSAGE_TTL_FILTER_SQL),
     (tables.flight_data_dedupe, sql.FLIGHT_DATA_DEDUPE_SQL),
 ]

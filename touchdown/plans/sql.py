@@ -607,3 +607,65 @@ WITH {ENVELOPE_CTE}
 SELECT msg_seq, pos, {POSITION_CODE} AS raw_code, {POSITION_LABEL} AS position_source
 FROM checked WHERE reason IS NULL
 """
+
+CONSUMED_REPORTS_CTE = f"""
+{ENVELOPE_CTE.strip()},
+consumed AS (
+  SELECT c.*, (SELECT published_at FROM messages m WHERE m.msg_seq = c.msg_seq) AS pub
+  FROM checked c
+  WHERE c.reason IS NULL
+    AND (c.routing_key = 'state-vectors' OR starts_with(c.routing_key, 'state-vectors.'))
+),
+alive_reports AS (
+  SELECT *, coalesce(CAST(trunc(CAST(json_extract_string(e, '$[4]') AS DOUBLE) * 1000) AS BIGINT) * 1000
+                     * CASE WHEN json_type(e, '$[4]') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN 1 END,
+                     epoch_us(ingest_ts)) AS t_us
+  FROM consumed WHERE pub IS NULL OR epoch_us(ingest_ts) - epoch_us(pub) <= 3600000000
+)
+"""
+
+FUTURE_TIMESTAMP_QUARANTINE_SQL = f"""
+WITH {CONSUMED_REPORTS_CTE}
+SELECT msg_seq, pos, json_extract_string(e, '$[0]') AS icao24, make_timestamp(t_us) AS event_time, ingest_ts
+FROM alive_reports WHERE t_us > epoch_us(ingest_ts) + 60000000
+"""
+
+LATE_ROW_DROP_SQL = f"""
+WITH {CONSUMED_REPORTS_CTE},
+kept AS (SELECT * FROM alive_reports WHERE t_us <= epoch_us(ingest_ts) + 60000000),
+kept_messages AS (
+  SELECT msg_seq, snapshot_time FROM snap
+  WHERE NOT malformed AND (routing_key = 'state-vectors' OR starts_with(routing_key, 'state-vectors.'))
+    AND (published_at IS NULL OR epoch_us(ingest_ts) - epoch_us(published_at) <= 3600000000)
+),
+clock AS (
+  SELECT k.msg_seq, greatest(k.snapshot_time * 1000000, (SELECT max(t_us) FROM kept r WHERE r.msg_seq = k.msg_seq)) AS c
+  FROM kept_messages k
+),
+marks AS (
+  SELECT msg_seq, max(c) OVER (ORDER BY msg_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 60000000 AS w
+  FROM clock
+)
+SELECT r.msg_seq, r.pos, json_extract_string(r.e, '$[0]') AS icao24, make_timestamp(r.t_us) AS event_time,
+       make_timestamp(m.w) AS watermark
+FROM kept r JOIN marks m ON m.msg_seq = r.msg_seq
+WHERE r.t_us + 180000000 <= m.w
+"""
+
+MESSAGE_QUALITY_REPORT_SQL = f"""
+WITH {ENVELOPE_CTE},
+per_message AS (
+  SELECT s.msg_seq,
+         (SELECT count(*) FROM checked c WHERE c.msg_seq = s.msg_seq AND c.reason IS NULL) AS ok,
+         (SELECT count(*) FROM checked c WHERE c.msg_seq = s.msg_seq AND c.reason IS NOT NULL) AS bad,
+         s.malformed
+  FROM snap s
+)
+SELECT m.routing_key, CAST(m.ingest_ts AS DATE) AS ingest_date, count(*) AS n_messages,
+       count(*) FILTER (WHERE NOT (m.routing_key = 'state-vectors' OR starts_with(m.routing_key, 'state-vectors.'))) AS n_topic_dropped,
+       count(*) FILTER (WHERE m.published_at IS NOT NULL AND epoch_us(m.ingest_ts) - epoch_us(m.published_at) > 3600000000) AS n_expired,
+       count(*) FILTER (WHERE p.malformed) AS n_malformed,
+       CAST(sum(p.ok) AS BIGINT) AS n_reports, CAST(sum(p.bad) AS BIGINT) AS n_rejected
+FROM messages m JOIN per_message p ON p.msg_seq = m.msg_seq
+GROUP BY 1, 2
+"""

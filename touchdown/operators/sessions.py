@@ -43,9 +43,15 @@ def assign_sessions(
     bucket_seconds: int = SESSION_BUCKET_SECONDS,
     tiebreak: Sequence[str] = ARRIVAL_ORDER,
     flag: str | None = "on_ground",
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``session_start`` (first event time of the report's session) and ``_t`` (event time in µs).
 
+    With ``drop_copies`` rows equal in the tiebreak columns (msg_seq, pos) are
+    copies of one report and only one is kept. Copies share key and event
+    time, so they sit next to each other in the ordered pass and are dropped
+    there, without a shuffle of their own.
+
     Reports of one key are ordered by (time, *tiebreak). The plan has one
     ordered pass per (key, bucket), one aggregation to a per-bucket summary,
     a window over the summary per key (its size is the number of buckets a key
@@ -62,6 +68,11 @@ def assign_sessions(
     df = reports.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
     inside = Window.partitionBy(key, "_b").orderBy("_t", *tiebreak)
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    if drop_copies:
+        same = F.lit(True)
+        for c in tiebreak:
+            same = same & (F.lag(c).over(inside) == F.col(c))
+        df = df.withColumn("_copy", F.coalesce(same, F.lit(False))).where(~F.col("_copy")).drop("_copy")
     df = df.withColumn("_prev", F.lag("_t").over(inside))
     aggs = [F.min("_t").alias("_bmin"), F.max("_t").alias("_bmax"), F.max("_lstart").alias("_blocal")]
     if flag is not None:
@@ -192,8 +203,8 @@ def archive_reports(state_vectors: DataFrame) -> DataFrame:
 
 
 def sessionized_archive(state_vectors: DataFrame, **kwargs) -> DataFrame:
-    """Distinct archive reports with event time and session."""
-    return assign_sessions(archive_reports(state_vectors), **kwargs)
+    """Distinct archive reports with event time and session (copies dropped inside the ordered pass)."""
+    return assign_sessions(with_event_time(state_vectors), drop_copies=True, **kwargs)
 
 
 def with_previous(

@@ -56,7 +56,7 @@ def flight_data_merge(spark: SparkSession, tables_dir: str, run_ts=None) -> Data
 
 
 def appended_arrivals(existing: DataFrame, candidates: DataFrame, created_at) -> DataFrame:
-    """The arrivals table after a plain append of the eight inserted columns, as the original sink does.
+    """The arrivals table after a plain append of the eight inserted columns, with no check against existing rows.
 
     New rows get ids above the largest existing id, numbered without a
     global sort; nothing is compared with existing rows, so a second run

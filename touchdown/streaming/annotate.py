@@ -89,7 +89,7 @@ def stamp_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     batch = batch.persist()
     consumed = filter_expired(filter_topic(batch))
     env = parse_envelope(consumed).where(~F.col("malformed"))
-    reports = _future(with_event_time(decode_reports(consumed)))
+    reports = _future(with_event_time(decode_reports(consumed))).persist()
     write_batch_once(reject_rows(batch), f"{out_dir}/rejects", batch_id)
     write_batch_once(
         reports.where("future").select("msg_seq", "pos", "icao24", "event_time", "ingest_ts"), f"{out_dir}/future", batch_id
@@ -109,16 +109,17 @@ def stamp_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         F.lit(True).alias("heartbeat"),
     )
     rows = kept.select(*beats.columns).unionByName(beats)
-    clocks = rows.groupBy("msg_seq").agg(F.max(F.unix_micros("event_time")).alias("clock_us"))
+    clocks = rows.groupBy("msg_seq").agg(F.max(F.unix_micros("event_time")).alias("clock_us")).persist()
     clock_dir = f"{out_dir}/clock"
     carried = _carried_clock(spark, clock_dir, batch_id)
-    stamped = stamp(rows, clocks, carried).select(*STAMPED_COLUMNS)
+    stamped = stamp(rows, clocks, carried).select(*STAMPED_COLUMNS).persist()
     if write_batch_once(stamped, f"{out_dir}/stamped", batch_id):
         write_batch_once(stamped.where("late").drop("heartbeat"), f"{out_dir}/late", batch_id)
     latest = clocks.agg(F.max("clock_us")).first()[0]
     latest = max(x for x in (latest, carried) if x is not None) if (latest is not None or carried is not None) else None
     write_batch_once(spark.createDataFrame([(latest,)], "clock_us bigint"), clock_dir, batch_id)
-    batch.unpersist()
+    for frame in (stamped, clocks, reports, batch):
+        frame.unpersist()
 
 
 def stamp_archive_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
@@ -136,7 +137,7 @@ def stamp_archive_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     kept = reports.where(~F.col("future")).withColumn("heartbeat", F.lit(False)).withColumn(
         "routing_key", F.lit(None).cast("string")
     )
-    clocks = kept.groupBy("msg_seq").agg(F.max(F.unix_micros("event_time")).alias("clock_us"))
+    clocks = kept.groupBy("msg_seq").agg(F.max(F.unix_micros("event_time")).alias("clock_us")).persist()
     clock_dir = f"{out_dir}/clock"
     carried = _carried_clock(spark, clock_dir, batch_id)
     stamped = stamp(kept, clocks, carried).select(*STAMPED_COLUMNS)
@@ -144,6 +145,7 @@ def stamp_archive_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     latest = clocks.agg(F.max("clock_us")).first()[0]
     latest = max(x for x in (latest, carried) if x is not None) if (latest is not None or carried is not None) else None
     write_batch_once(spark.createDataFrame([(latest,)], "clock_us bigint"), clock_dir, batch_id)
+    clocks.unpersist()
     reports.unpersist()
 
 

@@ -61,3 +61,12 @@ def test_airport_dimension_quarantines_over_limit_rows(spark, data_root):
     bad = spark.read.parquet(f"{out}/bad")
     assert dim.count() + bad.count() == spark.read.parquet(src).count()
     assert dim.where(F.length("iata") > 3).count() == 0
+
+
+def test_arrival_ids_are_stable_and_distinct(spark, sf01):
+    from touchdown.plans import landings
+
+    first = landings.landings_from_archive(spark, sf01, run_ts="2026-03-05 00:00:00")
+    second = landings.landings_from_archive(spark, sf01, run_ts="2026-03-05 00:00:00")
+    assert first.select("id").distinct().count() == first.count()
+    assert first.select("id", "icao24", "event_time").exceptAll(second.select("id", "icao24", "event_time")).count() == 0

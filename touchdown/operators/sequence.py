@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 DEFAULT_RANGES = 256
 
 
-def _ranges(df: DataFrame, order_col: str, n_ranges: int) -> tuple[DataFrame, int]:
-    """Add ``_rng``, the index of the equal-width range of ``order_col`` a row falls in."""
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+def _ranges(df: DataFrame, order_col: str, n_ranges: int, bounds: tuple | None = None) -> tuple[DataFrame, int]:
+    """Add ``_rng``, the index of the equal-width range of ``order_col`` a row falls in.
+
+    ``bounds`` (smallest, largest value) may be given when a cheaper source
+    knows them; otherwise they are computed from ``df``.
+    """
+    lo, hi = bounds if bounds is not None else df.agg(F.min(order_col), F.max(order_col)).first()
     lo = lo or 0
     hi = hi if hi is not None else lo
     width = max(1, -(-(int(hi) - int(lo) + 1) // n_ranges))
@@ -31,12 +35,15 @@ def prefix_max(
     value_col: str,
     out_col: str = "prev_max",
     n_ranges: int = DEFAULT_RANGES,
+    bounds: tuple | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` over rows with a smaller ``order_col`` (NULL when none).
 
-    ``order_col`` must be an integer column that is unique per row.
+    ``order_col`` must be an integer column that is unique per row; values
+    outside ``bounds``, when given, still land in the first or last range.
     """
-    ranged, _ = _ranges(df, order_col, n_ranges)
+    ranged, _ = _ranges(df, order_col, n_ranges, bounds)
+    ranged = ranged.withColumn("_rng", F.least(F.greatest(F.col("_rng"), F.lit(0)), F.lit(n_ranges)))
     inside = Window.partitionBy("_rng").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_local", F.max(value_col).over(inside))
     per_range = ranged.groupBy("_rng").agg(F.max(value_col).alias("_rmax"))

@@ -48,3 +48,10 @@ def test_components_match_union_find(spark):
     edf = spark.createDataFrame(pairs, "a int, b int")
     got = {r.vid: r.component for r in connected_components(vdf, edf).collect()}
     assert got == want
+
+
+def test_components_of_a_long_chain_are_whole(spark):
+    vertices = spark.range(1500).selectExpr("(id * 7) % 1500 AS vid")
+    edges = spark.range(1499).selectExpr("(id * 7) % 1500 AS a", "((id + 1) * 7) % 1500 AS b")
+    labels = connected_components(vertices, edges)
+    assert [tuple(r) for r in labels.groupBy("component").count().collect()] == [(0, 1500)]

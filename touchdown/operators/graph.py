@@ -7,7 +7,7 @@ rounds so that plans stay small and a lost executor recomputes little.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchdown.settings import shared_dir
@@ -80,32 +80,44 @@ def weighted_pagerank(
     return total.select("node", (F.col("x") / F.lit(norm)).alias("rank"))
 
 
-def connected_components(
-    vertices: DataFrame,
-    edges: DataFrame,
-    vid: str = "vid",
-    max_iter: int = 1000,
-    checkpoint_every: int = 5,
-) -> DataFrame:
+def _hang(links: DataFrame, moved: Column | None = None) -> DataFrame:
+    """Replace each vertex v's links to its neighbours u by links to the smallest of v and them.
+
+    Only neighbours that satisfy ``moved`` are hung anew; without it, v itself
+    is hung on the smallest too.
+    """
+    lowest = links.groupBy("v").agg(F.min("u").alias("m"))
+    lowest = lowest.select(F.col("v"), F.when(F.col("m") < F.col("v"), F.col("m")).otherwise(F.col("v")).alias("m"))
+    chosen = links if moved is None else links.where(moved)
+    hung = chosen.join(lowest, "v").select(F.col("u").alias("v"), F.col("m").alias("u"))
+    if moved is None:
+        hung = hung.union(lowest.select("v", F.col("m").alias("u")))
+    return hung.where(F.col("v") != F.col("u")).distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "vid") -> DataFrame:
     """Label every vertex with the smallest vertex id in its connected component.
 
-    ``edges`` has columns ``a`` and ``b`` (undirected). Labels spread to
-    neighbours by a join and a minimum per vertex until nothing changes; the
-    number of rounds is the component diameter. Returns ``vid`` and ``component``.
+    ``edges`` has columns ``a`` and ``b`` (undirected). Two steps alternate
+    until they change nothing: every vertex hangs its larger neighbours, then
+    its smaller ones, on the smallest vertex it knows. Paths at least halve, so
+    a chain of n vertices takes about log n rounds, and the edges never grow
+    in number. Each round is checkpointed. Returns ``vid`` and ``component``.
     """
-    spark = vertices.sparkSession
-    shared_dir(spark)
-    vertices = vertices.checkpoint()
-    und = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = vertices.select(F.col(vid).alias("v"), F.col(vid).alias("c")).checkpoint()
-    for i in range(max_iter):
-        offered = und.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "c")
-        new = labels.unionByName(offered).groupBy("v").agg(F.min("c").alias("c"))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        changed = new.join(labels.withColumnRenamed("c", "_old"), "v").where(F.col("c") != F.col("_old")).limit(1).count()
-        if labels.is_cached:
-            labels.unpersist()
-        labels = new
-        if changed == 0:
+    shared_dir(vertices.sparkSession)
+    links = edges.where(F.col("a") != F.col("b")).select(
+        F.when(F.col("a") > F.col("b"), F.col("a")).otherwise(F.col("b")).alias("v"),
+        F.when(F.col("a") > F.col("b"), F.col("b")).otherwise(F.col("a")).alias("u"),
+    )
+    links = links.distinct().checkpoint()
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels.select(F.col("v").alias(vid), F.col("c").alias("component"))
+        before = state
+        both = links.union(links.select("u", "v"))
+        links = _hang(both, F.col("u") > F.col("v"))
+        links = _hang(links).checkpoint()
+    roots = links.select(F.col("v").alias(vid), F.col("u").alias("_root"))
+    return vertices.select(vid).join(roots, vid, "left").select(vid, F.coalesce("_root", vid).alias("component"))

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ PIVOTS = 3
 # Sketch parameters: the scale's base, its rate and its largest register.
 BASE, RATE, LIMIT = 1.001, 20.0, (1 << 16) - 2
 
+PART = 500  # members of a bucket that one task compares with as many others
+
 _REGISTERS = BANDS * ROWS
 _SLICE_BYTES = 1 << 20  # text hashed at once; a longer text is hashed whole
 
@@ -114,7 +117,7 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b
     one with probability p(u - vJ), one of the second with p(v - uJ).
     """
     more, less = (a > b).sum(axis=1)[:, None], (a < b).sum(axis=1)[:, None]
-    u = (size_a / (size_a + size_b))[:, None]
+    u = np.atleast_1d(size_a / (size_a + size_b))[:, None]
     v = 1 - u
     j = np.linspace(0, 1, 101)[None, :] * np.minimum(u / v, v / u)
     p = lambda x: -np.log1p(-np.clip(x, 0, 1) * (BASE - 1) / BASE) / np.log(BASE)
@@ -178,45 +181,82 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return found.join(wanted, ["node", "row_key"], "left_semi").dropDuplicates(["node"]).drop("row_key")
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            ra, rb = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u2").reshape(-1, _REGISTERS) for c in ("ra", "rb"))
-            sa, sb = ([np.frombuffer(s, np.uint64) for s in batch[c].to_pylist()] for c in ("sa", "sb"))
-            na, nb = np.array(list(map(len, sa))), np.array(list(map(len, sb)))
-            # Six standard errors of the estimate below the threshold, no similar pair is lost.
-            floor = similarity / 100 - 6 * np.sqrt(0.16 / _REGISTERS)
-            close = np.flatnonzero((estimate_similarity(ra, rb, na, nb) >= floor) & (100 * np.minimum(na, nb) >= similarity * np.maximum(na, nb)))
-            good = []
-            for i in close:
-                both = np.sort(np.concatenate([sa[i], sb[i]]))
-                shared = int((both[1:] == both[:-1]).sum())
-                if 100 * shared >= similarity * (len(both) - shared):
-                    good.append(i)
-            rows = pa.array(good, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["a"].take(rows), batch["b"].take(rows)], ["a", "b"])
-
-    left = nodes.selectExpr("node AS a", "registers AS ra", "shingles AS sa")
-    right = nodes.selectExpr("node AS b", "registers AS rb", "shingles AS sb")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "ra", "rb", "sa", "sb").mapInArrow(check, "a long, b long")
-
-
-def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Different pairs of nodes of different groups that share a bucket, smaller node first."""
-    joined = left.selectExpr("bucket", "node AS x", "component AS cx").join(right.selectExpr("bucket", "node AS y", "component AS cy"), "bucket")
-    return joined.where("cx <> cy").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
-
-
-def _join_groups(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with the components that the links between their components make."""
-    of = members.select("node", "component").distinct()
-    edges = links.join(of.toDF("a", "ca"), "a").join(of.toDF("b", "cb"), "b").selectExpr("ca AS a", "cb AS b").distinct()
-    merged = connected_components(of.select("component").distinct(), edges, "component").toDF("component", "whole")
-    return members.join(merged, "component").select("bucket", "node", F.col("whole").alias("component"))
+def _links_of(batch: dict[str, list], similarity: int) -> Iterator[tuple[int, int]]:
+    """Links between the left and right members of one part of a bucket, at most one a left member and component."""
+    left = [k for k, side in enumerate(batch["side"]) if side == 0]
+    right = np.array([k for k, side in enumerate(batch["side"]) if side == 1], dtype=np.int64)
+    if not left or not len(right):
+        return
+    sets = [np.frombuffer(s, np.uint64) for s in batch["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    registers = np.frombuffer(b"".join(batch["registers"]), "<u2").reshape(-1, _REGISTERS)
+    components = np.array(batch["component"])
+    # Four standard errors of the estimate below the threshold: as rare a miss as one of all bands.
+    floor = similarity / 100 - 4 * np.sqrt(0.16 / _REGISTERS)
+    for x in left:
+        fits = 100 * np.minimum(sizes[right], sizes[x]) >= similarity * np.maximum(sizes[right], sizes[x])
+        others = right[fits & (components[right] != components[x])]
+        if not len(others):
+            continue
+        estimate = estimate_similarity(registers[x][None, :], registers[others], sizes[x], sizes[others])
+        others = others[estimate >= floor]
+        if not len(others):
+            continue
+        joined = np.concatenate([sets[k] for k in others])
+        at = np.searchsorted(sets[x], joined)
+        hit = sets[x][np.minimum(at, len(sets[x]) - 1)] == joined
+        shared = np.add.reduceat(hit, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        linked = others[100 * shared >= similarity * (sizes[x] + sizes[others] - shared)]
+        first = np.unique(components[linked], return_index=True)[1]
+        yield from ((batch["node"][x], batch["node"][k]) for k in linked[first].tolist())
+
+
+def _links(left: DataFrame, right: DataFrame, profiles: DataFrame, similarity: int) -> DataFrame:
+    """Links (a, b) between members of different components that share a bucket.
+
+    ``left`` and ``right`` have ``bucket``, ``node`` and ``component``. Both
+    sides of a large bucket are cut into parts, and every part of one side
+    meets every part of the other in a task of bounded size. Pairs are tested
+    there and only links come out.
+    """
+    sizes = left.groupBy("bucket").count().withColumnRenamed("count", "n").join(right.groupBy("bucket").count(), "bucket")
+    parts = sizes.selectExpr("bucket", f"int(ceil(n / {PART})) AS lefts", f"int(ceil(count / {PART})) AS rights")
+    meet = "bucket", "node", "component", "side", "l", "r"
+    one = left.join(parts, "bucket").selectExpr("*", "0 AS side", "pmod(hash(node), lefts) AS l", "explode(sequence(0, rights - 1)) AS r")
+    two = right.join(parts, "bucket").selectExpr("*", "1 AS side", "pmod(hash(node), rights) AS r", "explode(sequence(0, lefts - 1)) AS l")
+    rows = one.select(*meet).union(two.select(*meet)).join(profiles, "node")
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[str, list] = {}
+        for batch in chain(batches, [None]):
+            keys: list = []
+            if batch is not None:
+                columns = {n: batch[n].to_pylist() for n in batch.schema.names}
+                keys = list(zip(columns["bucket"], columns["l"], columns["r"], strict=True))
+            found: list[tuple[int, int]] = []
+            start = 0
+            for end in range(1, len(keys) + 1):
+                if end < len(keys) and keys[end] == keys[start]:
+                    continue
+                rows = {n: c[start:end] for n, c in columns.items()}
+                if waiting and keys[start] == waiting["key"]:
+                    rows = {n: waiting["rows"][n] + c for n, c in rows.items()}
+                elif waiting:
+                    found += _links_of(waiting["rows"], similarity)
+                waiting, start = {"key": keys[start], "rows": rows}, end
+            if batch is None and waiting:
+                found += _links_of(waiting["rows"], similarity)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
+
+    ordered = rows.repartition("bucket", "l", "r").sortWithinPartitions("bucket", "l", "r")
+    return ordered.mapInArrow(test, "a long, b long").distinct()
+
+
+def _join_groups(rest: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+    """``rest`` with the components that the links between ``members`` make."""
+    merged = connected_components(members.select("node").distinct(), links, "node")
+    return rest.drop("component").join(merged, "node").select("bucket", "node", "component")
 
 
 def group_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -244,15 +284,17 @@ def group_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: i
     full = _full_sets(docs, wanted.select("node", "row_key"), words)
     profiles = staged(wanted.select("node", "registers").dropDuplicates(["node"]).join(full, "node"), "candidate-sets")
 
-    chosen = F.array(*[F.min(F.struct(F.xxhash64("node", F.lit(k)), "node")) for k in range(PIVOTS)])
+    chosen = F.array(*[F.min(F.struct(F.xxhash64("bucket", "node", F.lit(k)), "node")) for k in range(PIVOTS)])
     pivots = members.groupBy("bucket").agg(F.array_distinct(chosen["node"]).alias("nodes")).select("bucket", F.explode("nodes").alias("node"))
-    first = staged(_verified(_pairs(pivots.withColumn("component", F.col("node")), members), profiles, similarity), "links")
-    members = staged(_join_groups(members, first), "grouped-buckets")
+    pivots = staged(pivots.withColumn("component", F.col("node")), "pivots")
+    first = staged(_links(pivots, members, profiles, similarity), "links")
+    # The pivots have met all members of their buckets; what is left to compare is the rest.
+    members = staged(_join_groups(members.join(pivots, ["bucket", "node"], "left_anti"), members, first), "grouped-buckets")
 
     sizes = members.groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
     outside = members.join(largest.where("groups > 1"), "bucket").where("component <> top.component").select("bucket", "node", "component")
-    second = staged(_verified(_pairs(outside, members), profiles, similarity), "links")
+    second = staged(_links(outside, members, profiles, similarity), "links")
 
     labels = connected_components(nodes.select("node").distinct(), first.union(second), "node")
     groups = nodes.select("set_key", "node").join(labels, "node").select("set_key", "component")

@@ -276,7 +276,9 @@ def group_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: i
     nodes = staged(nodes.withColumnRenamed("doc_id", "node"), "sketched-sets")
     band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * (2 * ROWS) + 1, F.lit(2 * ROWS)))))
     buckets = nodes.select("node", band.alias("band", "bucket")).select("bucket", "node")
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
+    # Near copies mostly meet in several bands; of buckets with the same members, one is enough.
+    same = [F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"x{k}") for k in range(2)]]
+    shared = buckets.groupBy("bucket").agg(*same).where("n > 1").groupBy("n", "x0", "x1").agg(F.min("bucket").alias("bucket")).select("bucket")
     members = staged(buckets.join(shared, "bucket").withColumn("component", F.col("node")), "shared-buckets")
 
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")

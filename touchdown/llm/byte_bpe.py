@@ -26,8 +26,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchdown.llm.corpus import small_batches
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_CHUNKS = 600_000  # a worker's cache starts anew beyond so many
+CACHED_CHUNKS = 450_000  # a worker's cache starts anew beyond so many
 TEXTS_AT_ONCE = 500  # texts encoded or decoded by one query
 LONG_WORD = 200  # bytes from which a word's equal pairs are contracted together
 
@@ -172,7 +174,7 @@ def _codec(rank_file: bytes) -> Codec:
 def _mapped(df: DataFrame, column: str, rank_path: str, make, kind: str, name: str) -> DataFrame:
     """Add a column that ``make(codec, array)`` derives from runs of another column."""
     with open(rank_path, "rb") as f:
-        sent = df.sparkSession.sparkContext.broadcast(f.read())
+        sent = small_batches(df.sparkSession).sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(sent.value)

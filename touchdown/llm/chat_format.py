@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchdown.llm.byte_bpe import PATTERN
+from touchdown.llm.corpus import small_batches
 
 BUDGET = 2048  # tokens a window may hold, unless a single turn or the system turn is longer
 HISTORY = 512  # of them, tokens of repeated turns
@@ -63,7 +64,7 @@ def _placed(turns: DataFrame, rank_path: str) -> DataFrame:
     the longest conversation is spread over many tasks.
     """
     with open(rank_path, "rb") as f:
-        sent = turns.sparkSession.sparkContext.broadcast(f.read())
+        sent = small_batches(turns.sparkSession).sparkContext.broadcast(f.read())
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -43,6 +43,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> SparkSession:
+    """Hand Python workers a thousand rows at a time, so that texts take little of their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return spark
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """A column name that the DataFrame doesn't use yet."""
     taken = {c.lower() for c in df.columns}

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchdown.llm.corpus import in_filter, membership_filter, row_key, staged, without_rows
+from touchdown.llm.corpus import in_filter, membership_filter, row_key, small_batches, staged, without_rows
 
 QUOTIENT_BITS = 16  # slots of the merged filter; at 10^10 texts a slot holds 150,000 remainders
 
@@ -115,7 +115,7 @@ def _verified_groups(docs: DataFrame, often: DataFrame) -> DataFrame:
     Grouping by the text itself compares the bytes, and copies in one
     partition are one row before the shuffle.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(membership_filter(often))
+    sent = small_batches(docs.sparkSession).sparkContext.broadcast(membership_filter(often))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,6 +140,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     all marked as kept. A row without an id is kept only when no row of its
     group has one. No rows give no rows.
     """
+    small_batches(docs.sparkSession)
     digests = staged(_digests(docs), "text-digests")
     often = staged(repeated(merged_filter(partition_filters(digests))), "repeated-fingerprints")
     groups = _verified_groups(docs, often)

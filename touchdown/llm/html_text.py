@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchdown.llm.corpus import small_batches
+
 MAX_LINK_DENSITY = 0.5  # share of a block's letters inside links from which it is a link list
 MIN_STOP_WORDS = 0.2  # share of stop words in running text
 MIN_LENGTH = 60  # characters of running text; shorter blocks are ambiguous
@@ -173,4 +175,5 @@ def with_main_text(pages: DataFrame, column: str = "text") -> DataFrame:
         for pages in batches:
             yield pages.map(main_text)
 
+    small_batches(pages.sparkSession)
     return pages.withColumn(column, extract(F.col("html").cast("string")))

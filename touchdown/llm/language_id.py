@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchdown.llm.corpus import free_name, sampled_texts
+from touchdown.llm.corpus import free_name, sampled_texts, small_batches
 
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 100  # documents a language is learned from, at most
@@ -189,7 +189,7 @@ def with_language(docs: DataFrame, model: Model, column: str = "language") -> Da
     The model (a few MB, bounded by the sample) is sent to the executors once.
     Every other column, and every row, stays as it is.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = small_batches(docs.sparkSession).sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

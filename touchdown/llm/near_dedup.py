@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchdown.llm.corpus import in_filter, membership_filter, row_key, staged, without_rows
+from touchdown.llm.corpus import in_filter, membership_filter, row_key, small_batches, staged, without_rows
 from touchdown.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -167,7 +167,7 @@ def sketches(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """``node`` and its full set for the rows in ``wanted`` (node, row_key); other texts stay where they are."""
-    sent = docs.sparkSession.sparkContext.broadcast(membership_filter(wanted.select("row_key")))
+    sent = small_batches(docs.sparkSession).sparkContext.broadcast(membership_filter(wanted.select("row_key")))
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -270,6 +270,7 @@ def group_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: i
     Documents without words are linked with nothing. Rows without an id get no
     component and are kept. No rows give no rows.
     """
+    small_batches(docs.sparkSession)
     every = staged(sketches(docs, words), "sketches")
     named = every.where("doc_id IS NOT NULL AND n_shingles > 0")
     nodes = named.groupBy("set_key").agg(F.min(F.struct("doc_id", "row_key", "registers")).alias("n")).select("set_key", "n.*")

@@ -29,11 +29,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchdown.llm.corpus import row_key, staged
+from touchdown.llm.corpus import row_key, small_batches, staged
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
-CACHED_CHUNKS = 800_000  # a worker's cache of encoded chunks starts anew beyond so many
+CACHED_CHUNKS = 400_000  # a worker's cache of encoded chunks starts anew beyond so many
 TEXTS_AT_ONCE = 500  # texts encoded together
 SALTS = 64  # parts into which the documents of one length are split for ranking
 
@@ -139,7 +139,7 @@ def encode_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_L
     ``ids_crc32``.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        sent = docs.sparkSession.sparkContext.broadcast(f.read())
+        sent = small_batches(docs.sparkSession).sparkContext.broadcast(f.read())
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

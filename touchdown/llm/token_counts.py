@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchdown.llm.byte_bpe import PATTERN
+from touchdown.llm.corpus import small_batches
 
 
 @functools.lru_cache(maxsize=2)
@@ -30,7 +31,7 @@ def _encoding(rank_file: bytes):
 def length_histogram(docs: DataFrame, rank_path: str) -> DataFrame:
     """``n_tokens`` and the number of ``documents`` of that length; null texts have length 0."""
     with open(rank_path, "rb") as f:
-        sent = docs.sparkSession.sparkContext.broadcast(f.read())
+        sent = small_batches(docs.sparkSession).sparkContext.broadcast(f.read())
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

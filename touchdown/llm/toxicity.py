@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchdown.llm.corpus import free_name, sampled_texts
+from touchdown.llm.corpus import free_name, sampled_texts, small_batches
 
 SAMPLE_TEXTS = 3000  # documents of each label that are learned from, at most
 STEM_LETTERS = (4, 5, 6, 7, 8)  # lengths of stems tried besides whole words
@@ -192,7 +192,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPL
 
 def with_toxicity(docs: DataFrame, grammar: Grammar, column: str = "toxicity") -> DataFrame:
     """Add the score of each whole text, from 0 to 1; null and empty texts get the score of no match."""
-    sent = docs.sparkSession.sparkContext.broadcast(grammar)
+    sent = small_batches(docs.sparkSession).sparkContext.broadcast(grammar)
 
     @F.pandas_udf("double")
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

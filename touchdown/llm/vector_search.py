@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchdown.llm.corpus import staged
+from touchdown.llm.corpus import small_batches, staged
 
 TREES = 16
 LEAF_SIZE = 200  # vectors a leaf should hold
@@ -129,7 +129,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, leaves: int = LEAVES) -> D
     Of equal vectors only the k + 1 smallest ids are indexed: the others rank
     behind them for every query, so leaving them out changes no result.
     """
-    spark = vectors.sparkSession
+    spark = small_batches(vectors.sparkSession)
     usable = staged(_usable(vectors).distinct(), "vectors")
     copies = usable.selectExpr("*", "row_number() OVER (PARTITION BY embedding ORDER BY vec_id) AS nth").where(F.col("nth") <= k + 1)
     indexed = staged(copies.drop("nth"), "indexed-vectors")

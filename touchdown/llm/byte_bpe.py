@@ -166,7 +166,7 @@ class Codec:
         return [decoded.get(k, b"") for k in range(len(sizes))]
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _codec(rank_file: bytes) -> Codec:
     return Codec(rank_file)
 

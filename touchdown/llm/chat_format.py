@@ -49,7 +49,7 @@ def parse(window: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(window)]
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _encoding(rank_file: bytes):
     import tiktoken
 

@@ -42,7 +42,7 @@ BASE, RATE, LIMIT = 1.001, 20.0, (1 << 16) - 2
 PART = 500  # members of a bucket that one task compares with as many others
 
 _REGISTERS = BANDS * ROWS
-_SLICE_BYTES = 1 << 20  # text hashed at once; a longer text is hashed whole
+_SLICE_BYTES = 1 << 18  # text hashed at once; a longer text is hashed whole
 
 
 def _random(n: int, seed: int) -> np.ndarray:

@@ -33,7 +33,7 @@ from touchdown.llm.corpus import row_key, small_batches, staged
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
-CACHED_CHUNKS = 400_000  # a worker's cache of encoded chunks starts anew beyond so many
+CACHED_CHUNKS = 250_000  # a worker's cache of encoded chunks starts anew beyond so many
 TEXTS_AT_ONCE = 500  # texts encoded together
 SALTS = 64  # parts into which the documents of one length are split for ranking
 
@@ -126,7 +126,7 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def chunk_encoder(tokenizer_json: str) -> ChunkEncoder:
     return ChunkEncoder(tokenizer_json)
 

@@ -20,7 +20,7 @@ from touchdown.llm.byte_bpe import PATTERN
 from touchdown.llm.corpus import small_batches
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _encoding(rank_file: bytes):
     import tiktoken
 

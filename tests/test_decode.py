@@ -1,5 +1,6 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, body, messages_df, report
@@ -107,3 +108,24 @@ def test_reference_single_report_case(spark):
     slots = ["icao0000"] + [None] * 7 + [False] + [None] * 6 + [False, None]
     rows = _decode(spark, [json.dumps({"time": 0, "states": [slots]})])
     assert len(rows) == 1 and rows[0].icao24 == "icao0000" and rows[0].snapshot_time == 0
+
+
+@pytest.mark.parametrize(
+    ("body", "malformed", "time"),
+    [
+        ('{"time": 5, "states": []}', False, 5),
+        ('{"time": 5} and more', True, None),
+        ('{"time": 5}, {"time": 6}', True, None),
+        ("{'time': 5}", True, None),
+        ('{"time": NaN}', True, None),
+        ('{"time": 5, "more": {"a": 1, "a": 2}}', False, 5),
+        ('{"time": 5.0}', False, 0),
+        ("[]", True, None),
+        ("null", True, None),
+        ("", True, None),
+        (None, True, None),
+    ],
+)
+def test_only_valid_json_objects_are_snapshots(spark, body, malformed, time):
+    row = parse_envelope(spark.createDataFrame([(body,)], "body string")).first()
+    assert (row.malformed, row.snapshot_time) == (malformed, time)

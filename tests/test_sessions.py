@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, archive_df
-from touchdown.operators.sessions import assign_sessions, detect_landings, session_table, with_event_time
+from touchdown.operators.sessions import assign_sessions, detect_landings, find_landings, session_table, with_event_time
 
 CASES = [
     ("plain", [("A", 0), ("A", 60), ("G", 120), ("G", 180)], [120], [120]),
@@ -81,3 +81,12 @@ def test_at_most_one_landing_per_session_and_on_ground(spark, sf01):
     landed = detect_landings(sessioned, ["event_time", "on_ground"])
     assert landed.groupBy("icao24", "session_start").count().where("count > 1").count() == 0
     assert landed.where(~F.col("on_ground")).count() == 0
+
+
+@pytest.mark.parametrize("bucket", [60, 250, 3600])
+def test_one_pass_finds_the_same_landings(spark, bucket):
+    rows = [(f"key{k}", t, kind == "G") for k, (_, reports, _, _) in enumerate(CASES) for kind, t in reports]
+    found = find_landings(with_event_time(archive_df(spark, rows)), ["event_time"], bucket_seconds=bucket).collect()
+    for k, (name, _, by_time, _) in enumerate(CASES):
+        got = [(r.event_time.timestamp() - T0) for r in found if r.icao24 == f"key{k}"]
+        assert sorted(got) == pytest.approx(_ms(by_time), abs=1e-5), name

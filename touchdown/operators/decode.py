@@ -55,7 +55,7 @@ def is_number(v: Column) -> Column:
 
 def is_integer(v: Column) -> Column:
     t = json_type(v)
-    return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$")
+    return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT")  # 5.0 has the type DECIMAL(2,1) or DECIMAL(1,0)
 
 
 def is_json_null(v: Column) -> Column:
@@ -73,6 +73,10 @@ def _last_key(mp: Column, name: str) -> Column:
     return F.try_element_at(hits, F.lit(-1))["value"]
 
 
+# Text that is no JSON by the standard is refused; repeated keys are allowed, and the last one counts.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_envelope(messages: DataFrame, body: str = "body") -> DataFrame:
     """Add the snapshot envelope: ``malformed``, ``snapshot_time``, ``states`` and ``n_states``.
 
@@ -81,8 +85,11 @@ def parse_envelope(messages: DataFrame, body: str = "body") -> DataFrame:
     ``snapshot_time`` is ``time`` when it is a JSON integer, else 0, and
     ``states`` is the array of reports (NULL when missing or null).
     """
-    mp = F.from_json(F.col(body), "map<string,variant>")
-    parsed = messages.withColumn("_env", mp)
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Inside brackets, text after the object makes a second element or an error; alone it would be ignored.
+    listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), "array<map<string,variant>>", _STRICT)
+    parsed = messages.withColumn("_list", listed)
+    parsed = parsed.withColumn("_env", F.when(F.size("_list") == 1, F.get("_list", F.lit(0)))).drop("_list")
     env = F.col("_env")
     time_v = _last_key(env, "time")
     states_v = _last_key(env, "states")
@@ -102,9 +109,9 @@ def parse_envelope(messages: DataFrame, body: str = "body") -> DataFrame:
 def flatten_snapshots(envelopes: DataFrame) -> DataFrame:
     """One row per element of ``states`` with its zero-based ``pos``; malformed messages give none."""
     keep = [c for c in envelopes.columns if c not in ("states", "malformed", "n_states")]
-    return envelopes.where(~F.col("malformed")).select(
-        *keep, F.posexplode("states").alias("pos", "element")
-    ).withColumn("pos", F.col("pos").cast("int"))
+    # A filter on pos, unlike one on malformed, can't be moved to where it would parse the body again.
+    elements = envelopes.select(*keep, F.posexplode_outer("states").alias("pos", "element"))
+    return elements.where(F.col("pos").isNotNull()).withColumn("pos", F.col("pos").cast("int"))
 
 
 def _slot(slots: Column, i: int) -> Column:

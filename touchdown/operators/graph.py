@@ -7,6 +7,8 @@ rounds so that plans stay small and a lost executor recomputes little.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,6 @@ def weighted_pagerank(
     weight: str = "weight",
     damping: float = 0.85,
     tol: float = 1e-15,
-    max_rounds: int = 12,
 ) -> DataFrame:
     """PageRank of the nodes of a weighted directed graph, summing to 1.
 
@@ -55,6 +56,8 @@ def weighted_pagerank(
     stops when the last added terms are all below ``tol``. Returns ``node``
     and ``rank``.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1, or the ranks don't converge")
     spark = edges.sparkSession
     shared_dir(spark)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
@@ -65,7 +68,7 @@ def weighted_pagerank(
         F.col("v").alias("i"), F.col("u").alias("j"), (F.lit(damping) * F.col("w") / F.col("out_weight")).alias("a")
     ).checkpoint()
     total = nodes.withColumn("x", F.lit(1.0)).checkpoint()
-    for r in range(max_rounds):
+    for r in count():
         added = _matvec(m, total).cache()
         largest = added.agg(F.max(F.abs("x"))).first()[0]
         total = total.join(added.withColumnRenamed("x", "_add"), "node", "left").select(

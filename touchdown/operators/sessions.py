@@ -109,6 +109,65 @@ def assign_sessions(
     return out.drop(*drop)
 
 
+def summarise_sessions(
+    reports: DataFrame,
+    payload: Sequence[str] = (),
+    key: str = "icao24",
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    bucket_seconds: int = SESSION_BUCKET_SECONDS,
+    drop_copies: bool = False,
+) -> DataFrame:
+    """One row per session, from a single pass over the reports.
+
+    Every (key, time bucket) is ordered once and reduced to a row for each
+    stretch of reports without a gap. Only these rows, few even for an address
+    that never falls silent, are then merged across buckets. Returns the key,
+    ``session_start``, ``session_end`` (last event time + gap), ``n_reports``
+    and ``landing``: ``payload`` of the first ground report after an airborne
+    one, or NULL. Reports without key or event time belong to no session.
+    """
+    gap = gap_seconds * 1_000_000
+    df = reports.withColumn("_t", F.unix_micros("event_time")).where(F.col(key).isNotNull() & F.col("_t").isNotNull())
+    df = df.withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * 1_000_000)))
+    inside = Window.partitionBy(key, "_b").orderBy("_t", *ARRIVAL_ORDER)
+    if drop_copies:
+        same = (F.lag("msg_seq").over(inside) == F.col("msg_seq")) & (F.lag("pos").over(inside) == F.col("pos"))
+        df = df.withColumn("_copy", F.coalesce(same, F.lit(False))).where(~F.col("_copy"))
+    opens = F.when(F.coalesce(F.col("_t") - F.lag("_t").over(inside) > gap, F.lit(True)), F.col("_t"))
+    airborne = F.when(~F.col("on_ground"), F.col("_t"))
+    df = df.withColumn("_opens", opens).withColumn("_start", F.max("_opens").over(inside))
+    df = df.withColumn("_airborne", F.max(airborne).over(inside.rowsBetween(Window.unboundedPreceding, -1)))
+    report = F.struct("_t", *ARRIVAL_ORDER, F.struct(*payload).alias("report") if payload else F.lit(None).alias("report"))
+    stretches = df.groupBy(key, "_b", "_start").agg(
+        F.max("_t").alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+        F.max(airborne).isNotNull().alias("_flies"),
+        F.min(F.when(F.col("on_ground"), report)).alias("_ground"),
+        F.min(F.when(F.col("on_ground") & (F.col("_airborne") >= F.col("_start")), report)).alias("_landing"),
+    )
+    across = Window.partitionBy(key).orderBy("_start")
+    opens = F.when(F.coalesce(F.col("_start") - F.lag("_last").over(across) > gap, F.lit(True)), F.col("_start"))
+    merged = stretches.withColumn("_opens", opens).withColumn("_session", F.max("_opens").over(across))
+    flown = F.max(F.when(F.col("_flies"), F.col("_start")))
+    merged = merged.withColumn("_flown", flown.over(across.rowsBetween(Window.unboundedPreceding, -1)))
+    landing = F.when(F.col("_flown") >= F.col("_session"), F.col("_ground")).otherwise(F.col("_landing"))
+    sessions = merged.groupBy(key, "_session").agg(F.max("_last").alias("_last"), F.sum("_n").alias("n_reports"), F.min(landing).alias("_l"))
+    return sessions.select(
+        key,
+        F.timestamp_micros("_session").alias("session_start"),
+        F.timestamp_micros(F.col("_last") + gap).alias("session_end"),
+        "n_reports",
+        F.col("_l.report").alias("landing"),
+    )
+
+
+def find_landings(reports: DataFrame, payload: Sequence[str], key: str = "icao24", **kwargs) -> DataFrame:
+    """The landing of each session that has one, as :func:`detect_landings` gives it, in one pass over the reports."""
+    wanted = [c for c in payload if c not in (key, "session_start")]
+    found = summarise_sessions(reports, wanted, key=key, **kwargs).where(F.col("landing").isNotNull())
+    return found.select(key, "session_start", "landing.*")
+
+
 def session_table(sessioned: DataFrame, key: str = "icao24", gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per session: key, session_start, session_end (last event time + gap), n_reports."""
     return sessioned.groupBy(key, "session_start").agg(

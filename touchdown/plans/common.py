@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchdown.operators.arrivals import check_arrivals, to_arrival_rows, with_identity
 from touchdown.operators.decode import decode_reports
 from touchdown.operators.lookup import lookup_airport
-from touchdown.operators.sessions import assign_sessions, detect_landings, sessionized_archive, with_event_time
+from touchdown.operators.sessions import detect_landings, find_landings, sessionized_archive, with_event_time
 from touchdown.settings import configure, session_conf
 from touchdown.sources import (
     filter_expired,
@@ -92,12 +92,14 @@ def landings_of(sessioned: DataFrame, payload=ARRIVAL_PAYLOAD, order: str = "eve
 
 def archive_landings(state_vecs: DataFrame, payload=ARRIVAL_PAYLOAD, order: str = "event_time") -> DataFrame:
     """Landings found in the archive: one row per session that lands."""
+    if order == "event_time":
+        return find_landings(with_event_time(state_vecs), payload, drop_copies=True)
     return landings_of(sessionized_archive(state_vecs), payload, order)
 
 
-def feed_landings(msgs: DataFrame, payload=ARRIVAL_PAYLOAD, order: str = "event_time") -> DataFrame:
+def feed_landings(msgs: DataFrame, payload=ARRIVAL_PAYLOAD) -> DataFrame:
     """Landings found in the consumed feed messages."""
-    return landings_of(assign_sessions(feed_reports(msgs)), payload, order)
+    return find_landings(feed_reports(msgs), payload)
 
 
 def arrival_rows(landings: DataFrame, airport_list: DataFrame, created_at: Column) -> DataFrame:

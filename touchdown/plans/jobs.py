@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchdown.operators.arrivals import check_arrivals
 from touchdown.operators.decode import classify_messages
-from touchdown.operators.sessions import assign_sessions, with_event_time
+from touchdown.operators.sessions import find_landings, with_event_time
 from touchdown.plans import common, feed, tables
 from touchdown.schemas import ARRIVAL_COLUMNS, REPORT_COLUMNS
 from touchdown.sinks import tables as sink
@@ -33,7 +33,7 @@ def run_landings_batch(spark: SparkSession, messages_path: str, airports_path: s
     elements = classify_messages(filter_expired(filter_topic(msgs))).persist()
     sink.write_quarantine(elements.where(F.col("reason").isNotNull()).select("msg_seq", "pos", "reason", "body"), f"{quarantine_path}/reports")
     reports = with_event_time(elements.where(F.col("reason").isNull()).drop("reason", "body"))
-    landings = common.landings_of(assign_sessions(reports))
+    landings = find_landings(reports, common.ARRIVAL_PAYLOAD)
     checked = common.arrival_rows(landings, read_airports(spark, airports_path), created).persist()
     sink.write_quarantine(checked.where(F.col("reason").isNotNull()), f"{quarantine_path}/arrivals")
     n = sink.append_new(checked.where(F.col("reason").isNull()).select(*ARRIVAL_COLUMNS), flight_data_path, ["id"])
@@ -65,11 +65,9 @@ def run_flight_data_dedupe(spark: SparkSession, flight_data_path: str, table_dir
 def run_flight_data_merge(spark: SparkSession, state_vectors_path: str, airports_path: str, flight_data_path: str,
                           table_dir: str, run_ts=None) -> str:
     """Upsert the archive's arrivals into the arrivals table; the merged table becomes the new version."""
-    from touchdown.operators.sessions import sessionized_archive
-
     svs = read_state_vectors(spark, state_vectors_path)
     created = common.run_timestamp(spark, svs, run_ts)
-    landings = common.landings_of(sessionized_archive(svs))
+    landings = common.archive_landings(svs)
     candidates = common.valid_arrivals(common.arrival_rows(landings, read_airports(spark, airports_path), created))
     merged = tables.merged_arrivals(read_flight_data(spark, flight_data_path), candidates)
     return sink.write_version(merged, table_dir)

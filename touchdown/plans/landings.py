@@ -13,8 +13,9 @@ from touchdown.operators.sessions import (
     archive_reports,
     detect_landings,
     distinct_reports,
-    session_table,
     sessionized_archive,
+    summarise_sessions,
+    with_event_time,
 )
 from touchdown.plans import common
 from touchdown.plans.common import ENRICHED_PAYLOAD
@@ -51,8 +52,8 @@ def event_time_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aircraft_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per aircraft session: start, end (last report + 180 s) and report count."""
-    sessioned = sessionized_archive(common.state_vectors(spark, tables_dir))
-    return session_table(sessioned).select("icao24", "session_start", "session_end", "n_reports")
+    reports = with_event_time(common.state_vectors(spark, tables_dir))
+    return summarise_sessions(reports, drop_copies=True).drop("landing")
 
 
 DETECT_PAYLOAD = ["event_time", "msg_seq", "pos", "callsign", "latitude", "longitude", "last_contact"]
@@ -60,8 +61,7 @@ DETECT_PAYLOAD = ["event_time", "msg_seq", "pos", "callsign", "latitude", "longi
 
 def landing_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing of each session, scanning reports in event-time order."""
-    sessioned = sessionized_archive(common.state_vectors(spark, tables_dir))
-    return detect_landings(sessioned, DETECT_PAYLOAD).select("icao24", "session_start", *DETECT_PAYLOAD)
+    return common.archive_landings(common.state_vectors(spark, tables_dir), DETECT_PAYLOAD).select("icao24", "session_start", *DETECT_PAYLOAD)
 
 
 def landing_detect_arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from touchdown.functions.geo import degree_floor, grid_cell, haversine_km
 from touchdown.functions.reports import normalized_callsign
-from touchdown.operators.lookup import airport_cells, lookup_airport, nearest_airport
+from touchdown.operators.lookup import airport_cells, bounded_broadcast, lookup_airport, nearest_airport
 from touchdown.operators.sessions import (
+    with_event_time,
     archive_reports,
     detect_departures,
     detect_landings,
@@ -50,7 +51,7 @@ def busiest_airports_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = landed.groupBy("airport_id").agg(F.count(F.lit(1)).alias("n_landings"))
     top = counts.orderBy(F.desc("n_landings"), F.asc("airport_id")).limit(10)
     names = common.airports(spark, tables_dir).select(F.col("id").alias("airport_id"), "airport", "iata")
-    ranked = top.join(F.broadcast(names), "airport_id", "left").withColumn(
+    ranked = top.join(bounded_broadcast(names), "airport_id", "left").withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("n_landings"), F.asc("airport_id"))).cast("int")
     )
     return ranked.select("rank", "airport_id", "airport", "iata", "n_landings")
@@ -374,9 +375,11 @@ def active_aircraft_per_hour_approx(spark: SparkSession, tables_dir: str, lg_con
     A sketch of 2^16 registers has a relative standard error near 0.4%, and
     small sets are kept as exact coupon lists, so hours with few aircraft
     come out exact. Sketches merge map-side, so no hour's addresses are
-    gathered in one place.
+    gathered in one place. Copies of a report don't change the count, so they
+    stay in.
     """
-    hours = _reports(spark, tables_dir).groupBy(F.date_trunc("hour", "event_time").alias("hour_start"))
+    reports = with_event_time(common.state_vectors(spark, tables_dir))
+    hours = reports.groupBy(F.date_trunc("hour", "event_time").alias("hour_start"))
     return hours.agg(F.hll_sketch_estimate(F.hll_sketch_agg("icao24", lg_config_k)).alias("n_aircraft_approx"))
 
 

@@ -55,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
         if jdir.isDefined():
             root = jdir.get()
     if root is None:
+        if not spark.sparkContext.master.startswith(("local[", "local-cluster")) and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="touchdown-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
@@ -102,7 +104,7 @@ def ship_package(spark: SparkSession) -> None:
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = shutil.make_archive(
-        f"{run_dir(spark, 'package')}/touchdown", "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
+        os.path.join(tempfile.mkdtemp(prefix="touchdown-package-"), "touchdown"), "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
     )
     spark.sparkContext.addPyFile(archive)
     spark.conf.set("touchdown.package.shipped", "true")

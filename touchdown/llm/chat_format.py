@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchdown.llm.byte_bpe import PATTERN
-from touchdown.llm.corpus import small_batches
+from touchdown.llm.corpus import small_batches, staged
 
 BUDGET = 2048  # tokens a window may hold, unless a single turn or the system turn is longer
 HISTORY = 512  # of them, tokens of repeated turns
@@ -107,6 +107,7 @@ def format_windows(turns: DataFrame, rank_path: str, budget: int = BUDGET, histo
     own = spans.selectExpr("*", "floor(start / room) AS span", "floor((start + tokens - 1) / room) AS last_span").selectExpr(
         "*", "2 * span + int(last_span > span) AS window"
     )
+    own = staged(own, "placed-turns")
     firsts = own.groupBy("conv_id", "window").agg(F.min("start").alias("first")).selectExpr("conv_id AS c", "window AS w", "first")
     # History is shorter than a span, so a turn can recur only in the windows of its span and the next ones.
     later = own.withColumn("w2", F.explode(F.expr("sequence(window + 1, 2 * last_span + 3)")))

@@ -150,7 +150,8 @@ def learn_stems(toxic: list[str], clean: list[str]) -> list[str]:
         for s in _stems_of(text):
             seen[s] += 1 / size[group]
     n_toxic, n_clean = len(size), max(len(clean), 1)
-    candidates = {s for s, n in seen.items() if n >= 3}
+    known = {*TARGETS, *NEGATIONS, *REPORTS, *THREATS}
+    candidates = {s for s, n in seen.items() if n >= 3 and s.rstrip() not in known}
     also = Counter(s for t in clean for s in _stems_of(t) & candidates)
 
     evidence = {}

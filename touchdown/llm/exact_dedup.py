@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from touchdown.llm.corpus import in_filter, membership_filter, row_key, small_batches, staged, without_rows
 
-QUOTIENT_BITS = 16  # slots of the merged filter; at 10^10 texts a slot holds 150,000 remainders
+QUOTIENT_BITS = 12  # slots of the merged filter; at 10^10 texts a slot holds 2.4 million remainders
 
 
 def normalise(text: bytes | None) -> bytes:

@@ -141,7 +141,7 @@ def learn_stems(toxic: list[str], clean: list[str]) -> list[str]:
 
     Near copies would lend their chance words weight, so texts that share the
     smallest hash of their words share one vote. Of nested stems, the one with
-    most evidence stays, or else the shortest.
+    most evidence stays, and the longest of equal ones: it matches least else.
     """
     groups = [min((zlib.crc32(w.encode()) for w in _WORD.findall(t.lower())), default=0) for t in toxic]
     size = Counter(groups)
@@ -162,7 +162,7 @@ def learn_stems(toxic: list[str], clean: list[str]) -> list[str]:
         if ratio >= MIN_EVIDENCE and a / n_toxic >= MIN_LIFT * (b + 0.5) / (n_clean + 1):
             evidence[s] = round(ratio, 6)
     stems: list[str] = []
-    for s in sorted(evidence, key=lambda s: (-evidence[s], len(s), s)):
+    for s in sorted(evidence, key=lambda s: (-evidence[s], s.endswith(" "), -len(s), s)):
         if not s.startswith(tuple(stems)) and not any(t.startswith(s) for t in stems):
             stems.append(s)
     return stems

@@ -2,8 +2,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tests.helpers import T0, archive_df, body, messages_df, report
 from touchdown.plans import jobs
-from touchdown.sinks.tables import read_current
+from touchdown.sinks.tables import read_current, write_version
 
 
 def _scratch():
@@ -14,11 +15,14 @@ def test_landings_batch_job_rerun_adds_nothing(spark, sf001):
     out = _scratch()
     args = (f"{sf001}/messages.parquet", f"{sf001}/airports.parquet", f"{out}/flight_data", f"{out}/quarantine")
     first = jobs.run_landings_batch(spark, *args, run_ts="2026-03-05 00:00:00")
+    rejected = spark.read.parquet(f"{out}/quarantine/reports").count()
     again = jobs.run_landings_batch(spark, *args, run_ts="2026-03-05 00:00:00")
     table = spark.read.parquet(f"{out}/flight_data")
     assert first == table.count() and again == 0
     assert table.select("id").distinct().count() == first
-    assert spark.read.parquet(f"{out}/quarantine/reports").where(F.col("reason").isNull()).count() == 0
+    quarantine = spark.read.parquet(f"{out}/quarantine/reports")
+    assert quarantine.count() == rejected > 0
+    assert quarantine.where(F.col("reason").isNull()).count() == 0
 
 
 def test_archive_ingest_rerun_replaces_rows(spark, sf001):
@@ -70,3 +74,61 @@ def test_arrival_ids_are_stable_and_distinct(spark, sf01):
     second = landings.landings_from_archive(spark, sf01, run_ts="2026-03-05 00:00:00")
     assert first.select("id").distinct().count() == first.count()
     assert first.select("id", "icao24", "event_time").exceptAll(second.select("id", "icao24", "event_time")).count() == 0
+
+
+def test_corrected_message_leaves_no_old_reports_in_the_archive(spark):
+    """Made-up messages: the second delivery has one report less, and the other is of the next day."""
+    out = _scratch()
+    other = body([report(icao="dddddd")])
+    before = messages_df(spark, [body([report(icao="aaaaaa"), report(icao="bbbbbb")]), other])
+    after = messages_df(spark, [body([report(icao="aaaaaa", t=T0 + 86_400)])])
+    for name, messages in (("before", before), ("after", after)):
+        messages.write.parquet(f"{out}/{name}")
+        jobs.run_report_archive_ingest(spark, f"{out}/{name}", f"{out}/archive", f"{out}/rejects")
+    archive = spark.read.parquet(f"{out}/archive")
+    assert sorted((r.msg_seq, r.icao24, r.last_contact) for r in archive.collect()) == [(1, "aaaaaa", T0 + 86_400.0), (2, "dddddd", T0 + 59.0)]
+
+
+def test_backfill_empties_a_day_without_landings(spark):
+    """Made-up reports: an aircraft lands on two days, and the first landing turns out to be none."""
+    out = _scratch()
+    day = 86_400
+    landing = [("aaaaaa", 0, False), ("aaaaaa", 60, True)]
+    later = [("aaaaaa", day, False), ("aaaaaa", day + 60, True)]
+    for name, reports in (("before", landing + later), ("after", landing[:1] + later)):
+        archive_df(spark, reports).write.parquet(f"{out}/{name}/state_vectors.parquet")
+        one_airport(spark).write.parquet(f"{out}/{name}/airports.parquet")
+    jobs.run_landings_backfill(spark, f"{out}/before", f"{out}/arrivals")
+    days = sorted(r.event_date for r in spark.read.parquet(f"{out}/arrivals").collect())
+    assert len(days) == 2
+    jobs.run_landings_backfill(spark, f"{out}/after", f"{out}/arrivals", first_day=days[1], last_day=days[1])
+    assert spark.read.parquet(f"{out}/arrivals").count() == 2
+    jobs.run_landings_backfill(spark, f"{out}/after", f"{out}/arrivals", first_day=days[0], last_day=days[0])
+    assert [r.event_date for r in spark.read.parquet(f"{out}/arrivals").collect()] == days[1:]
+
+
+def one_airport(spark):
+    """One made-up airport where the made-up aircraft land."""
+    from touchdown import schemas
+
+    return spark.createDataFrame([(1, None, None, None, None, "A", 52.36, 13.50)], schemas.AIRPORTS)
+
+
+def test_second_merge_keeps_the_arrivals_of_the_first(spark, sf001):
+    """Made-up reports: each run finds another landing."""
+    out = _scratch()
+    one_airport(spark).write.parquet(f"{out}/airports")
+    n = spark.read.parquet(f"{sf001}/flight_data.parquet").count()
+    for k, icao in enumerate(("aaaaaa", "bbbbbb"), start=1):
+        archive_df(spark, [(icao, 0, False), (icao, 60, True)]).write.parquet(f"{out}/archive-{k}")
+        jobs.run_flight_data_merge(spark, f"{out}/archive-{k}", f"{out}/airports", f"{sf001}/flight_data.parquet", f"{out}/fd")
+        assert read_current(spark, f"{out}/fd").count() == n + k
+
+
+def test_incomplete_version_is_never_current(spark):
+    out = _scratch()
+    write_version(spark.range(3), f"{out}/t")
+    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/t/v-00000002-unfinished")
+    assert read_current(spark, f"{out}/t").count() == 3
+    write_version(spark.range(4), f"{out}/t")
+    assert read_current(spark, f"{out}/t").count() == 4

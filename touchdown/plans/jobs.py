@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from touchdown.operators.arrivals import check_arrivals
 from touchdown.operators.decode import classify_messages
 from touchdown.operators.sessions import find_landings, with_event_time
-from touchdown.plans import common, feed, tables
+from touchdown.plans import common, tables
 from touchdown.schemas import ARRIVAL_COLUMNS, REPORT_COLUMNS
 from touchdown.sinks import tables as sink
 from touchdown.sources import filter_expired, filter_topic, read_airports, read_flight_data, read_messages, read_state_vectors
 
+REJECT_KEY = ["msg_seq", "pos", "reason"]
+
 
 def run_landings_batch(spark: SparkSession, messages_path: str, airports_path: str, flight_data_path: str,
                        quarantine_path: str, run_ts=None) -> int:
@@ -31,11 +32,11 @@ def run_landings_batch(spark: SparkSession, messages_path: str, airports_path: s
     msgs = read_messages(spark, messages_path)
     created = common.run_timestamp(spark, msgs, run_ts)
     elements = classify_messages(filter_expired(filter_topic(msgs))).persist()
-    sink.write_quarantine(elements.where(F.col("reason").isNotNull()).select("msg_seq", "pos", "reason", "body"), f"{quarantine_path}/reports")
+    sink.write_quarantine(elements.where(F.col("reason").isNotNull()).select("msg_seq", "pos", "reason", "body"), f"{quarantine_path}/reports", REJECT_KEY)
     reports = with_event_time(elements.where(F.col("reason").isNull()).drop("reason", "body"))
     landings = find_landings(reports, common.ARRIVAL_PAYLOAD)
     checked = common.arrival_rows(landings, read_airports(spark, airports_path), created).persist()
-    sink.write_quarantine(checked.where(F.col("reason").isNotNull()), f"{quarantine_path}/arrivals")
+    sink.write_quarantine(checked.where(F.col("reason").isNotNull()), f"{quarantine_path}/arrivals", ["id", "reason"])
     n = sink.append_new(checked.where(F.col("reason").isNull()).select(*ARRIVAL_COLUMNS), flight_data_path, ["id"])
     checked.unpersist()
     elements.unpersist()
@@ -45,15 +46,15 @@ def run_landings_batch(spark: SparkSession, messages_path: str, airports_path: s
 def run_report_archive_ingest(spark: SparkSession, messages_path: str, archive_path: str, quarantine_path: str) -> None:
     """Decode the feed into the report archive, partitioned by event_date; rejects kept aside.
 
-    A rerun over the same messages replaces the rows of each msg_seq in the
-    partitions it touches instead of adding them again.
+    All that the archive holds of a message is replaced, also when a corrected
+    message now has fewer reports or reports of another day.
     """
     msgs = read_messages(spark, messages_path)
     elements = classify_messages(common.subscribed_messages(msgs)).persist()
-    sink.write_quarantine(elements.where(F.col("reason").isNotNull()).select("msg_seq", "pos", "reason", "body"), quarantine_path)
+    sink.write_quarantine(elements.where(F.col("reason").isNotNull()).select("msg_seq", "pos", "reason", "body"), quarantine_path, REJECT_KEY)
     accepted = with_event_time(elements.where(F.col("reason").isNull()))
     rows = accepted.select("msg_seq", "pos", "snapshot_time", "ingest_ts", *REPORT_COLUMNS, F.to_date("event_time").alias("event_date"))
-    sink.replace_keys_in_partitions(rows, archive_path, ["event_date"], ["msg_seq", "pos"])
+    sink.replace_batches(rows, msgs.select("msg_seq"), archive_path, "event_date")
     elements.unpersist()
 
 
@@ -64,37 +65,53 @@ def run_flight_data_dedupe(spark: SparkSession, flight_data_path: str, table_dir
 
 def run_flight_data_merge(spark: SparkSession, state_vectors_path: str, airports_path: str, flight_data_path: str,
                           table_dir: str, run_ts=None) -> str:
-    """Upsert the archive's arrivals into the arrivals table; the merged table becomes the new version."""
+    """Upsert the archive's arrivals into the arrivals table; the merged table becomes the new version.
+
+    The first merge starts from the table at ``flight_data_path``, later ones
+    from the current version.
+    """
     svs = read_state_vectors(spark, state_vectors_path)
     created = common.run_timestamp(spark, svs, run_ts)
     landings = common.archive_landings(svs)
     candidates = common.valid_arrivals(common.arrival_rows(landings, read_airports(spark, airports_path), created))
-    merged = tables.merged_arrivals(read_flight_data(spark, flight_data_path), candidates)
-    return sink.write_version(merged, table_dir)
+    current = sink.read_current(spark, table_dir)
+    existing = read_flight_data(spark, flight_data_path) if current is None else current
+    return sink.write_version(tables.merged_arrivals(existing, candidates), table_dir)
+
+
+def run_arrivals_rematch(spark: SparkSession, flight_data_path: str, airports_path: str, table_dir: str) -> str:
+    """Match all arrivals to a new airport list; the result becomes the arrivals table's new version."""
+    current = sink.read_current(spark, table_dir)
+    arrivals = read_flight_data(spark, flight_data_path) if current is None else current
+    return sink.write_version(tables.rematched_arrivals(arrivals, read_airports(spark, airports_path)), table_dir)
+
+
+def run_landing_reconciliation(spark: SparkSession, landing_runs_path: str, table_dir: str) -> str:
+    """Write the landings that hold after all backfill runs as a new version of their table."""
+    return sink.write_version(tables.reconciled_landings(spark.read.parquet(landing_runs_path)), table_dir)
 
 
 def run_airport_dimension_load(spark: SparkSession, airports_path: str, dimension_path: str, quarantine_path: str) -> None:
     """Load airports within the column limits; rows over a limit are quarantined with the column name."""
     checked = tables.checked_airports(read_airports(spark, airports_path)).persist()
-    sink.write_quarantine(checked.where(F.col("reason").isNotNull()), quarantine_path)
+    sink.write_quarantine(checked.where(F.col("reason").isNotNull()), quarantine_path, checked.columns)
     checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(dimension_path)
     checked.unpersist()
 
 
 def run_landings_backfill(spark: SparkSession, tables_dir: str, output_path: str, first_day=None, last_day=None,
-                          run_ts=None) -> None:
-    """Backfill arrivals for [first_day, last_day], overwriting only those days' partitions."""
-    rows = tables.landings_backfill_rows(spark, tables_dir, first_day, last_day, run_ts)
-    sink.overwrite_partitions(rows, output_path, ["event_date"])
+                          run_ts=None, quarantine_path: str | None = None) -> None:
+    """Backfill arrivals for [first_day, last_day], replacing those days' partitions and no others.
 
-
-def run_late_report_count(spark: SparkSession, messages_path: str) -> int:
-    """Number of reports a streaming run drops as late."""
-    return feed.late_reports(read_messages(spark, messages_path)).where("late").count()
-
-
-def quarantined_arrivals(spark: SparkSession, tables_dir: str):
-    """Arrival rows that break a column limit, as the jobs quarantine them."""
-    landings = common.archive_landings(common.state_vectors(spark, tables_dir))
-    checked = check_arrivals(common.arrival_rows(landings, common.airports(spark, tables_dir), F.lit(None)).drop("reason"))
-    return checked.where(F.col("reason").isNotNull())
+    A day without landings any more ends up empty. Arrivals that break a column
+    limit are left out, and kept at ``quarantine_path`` if it is given.
+    """
+    svs = common.state_vectors(spark, tables_dir)
+    created = common.run_timestamp(spark, svs, run_ts)
+    rows = common.arrival_rows(common.archive_landings(svs), common.airports(spark, tables_dir), created)
+    days = tables.within_days(first_day, last_day)
+    checked = rows.withColumn("event_date", F.to_date("event_time")).where(days).persist()
+    if quarantine_path:
+        sink.write_quarantine(checked.where(F.col("reason").isNotNull()), quarantine_path, ["id", "reason"])
+    sink.overwrite_partitions(common.valid_arrivals(checked), output_path, "event_date", days)
+    checked.unpersist()

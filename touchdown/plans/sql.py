@@ -669,3 +669,33 @@ SELECT m.routing_key, CAST(m.ingest_ts AS DATE) AS ingest_date, count(*) AS n_me
 FROM messages m JOIN per_message p ON p.msg_seq = m.msg_seq
 GROUP BY 1, 2
 """
+
+ARRIVALS_AIRPORT_REMATCH_SQL = """
+WITH cells AS (
+  SELECT min(id) AS airport_id,
+         CAST(trunc(CAST(printf('%.14e', latitude) AS DECIMAL(38,18)) * 10) AS INT) AS lat_cell,
+         CAST(trunc(CAST(printf('%.14e', longitude) AS DECIMAL(38,18)) * 10) AS INT) AS lon_cell
+  FROM airports_next WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY ALL
+)
+SELECT f.id, f.icao24, f.callsign, f.category, f.origin_country, f.latitude, f.longitude, f.last_contact,
+       CAST(CASE WHEN f.latitude = 0 OR f.longitude = 0 THEN -1 ELSE coalesce(c.airport_id, -1) END AS INT) AS airport_id,
+       f.created_at
+FROM flight_data f
+LEFT JOIN cells c
+  ON c.lat_cell = CAST(trunc(CAST(printf('%.14e', f.latitude) AS DECIMAL(38,18)) * 10) AS INT)
+ AND c.lon_cell = CAST(trunc(CAST(printf('%.14e', f.longitude) AS DECIMAL(38,18)) * 10) AS INT)
+"""
+
+LANDING_DEDUPE_ACROSS_RUNS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_ts DESC, row_id DESC) AS nth FROM landing_runs
+),
+runs AS (SELECT DISTINCT run_ts, covers_from, covers_to FROM landing_runs)
+SELECT id, icao24, event_time, callsign, origin_country, latitude, longitude, airport_id, run_ts, row_id
+FROM ranked l
+WHERE nth = 1 AND NOT EXISTS (
+  SELECT 1 FROM runs r
+  WHERE r.run_ts > l.run_ts AND r.covers_from <= l.event_time AND l.event_time < r.covers_to
+)
+"""

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchdown.operators.lookup import bounded_broadcast, lookup_airport
 from touchdown.operators.sequence import dense_numbers
 from touchdown.plans import common
 from touchdown.schemas import FLIGHT_DATA_COLUMNS, INSERTED_COLUMNS
-from touchdown.settings import AIRPORT_LIMITS
+from touchdown.settings import AIRPORT_LIMITS, configure
+from touchdown.sources import read_airports, table_path
 
 # Columns that identify one arrival in the arrivals table; id and created_at are not part of it.
 ARRIVAL_CONTENT = [c for c in FLIGHT_DATA_COLUMNS if c not in ("id", "created_at")]
@@ -106,11 +108,17 @@ def landings_backfill_rows(spark: SparkSession, tables_dir: str, first_day=None,
     from touchdown.plans.landings import landings_from_archive
 
     rows = landings_from_archive(spark, tables_dir, run_ts).withColumn("event_date", F.to_date("event_time"))
+    return rows.where(within_days(first_day, last_day))
+
+
+def within_days(first_day=None, last_day=None) -> Column:
+    """Whether ``event_date`` lies in [first_day, last_day]; a missing end is open."""
+    inside = F.lit(True)
     if first_day is not None:
-        rows = rows.where(F.col("event_date") >= F.lit(_as_date(first_day)))
+        inside &= F.col("event_date") >= F.lit(_as_date(first_day))
     if last_day is not None:
-        rows = rows.where(F.col("event_date") <= F.lit(_as_date(last_day)))
-    return rows
+        inside &= F.col("event_date") <= F.lit(_as_date(last_day))
+    return inside
 
 
 def _as_date(value) -> dt.date:
@@ -126,8 +134,6 @@ def arrivals_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated arrivals rolled up by country, airport within country, and in total."""
     arrivals = deduplicated_arrivals(common.flight_data(spark, tables_dir))
     countries = common.airports(spark, tables_dir).select(F.col("id").alias("airport_id"), "country_code")
-    from touchdown.operators.lookup import bounded_broadcast
-
     located = arrivals.join(bounded_broadcast(countries), "airport_id", "left")
     rolled = located.rollup("country_code", "airport_id").agg(
         F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("n_arrivals"), F.countDistinct("icao24").alias("n_aircraft")
@@ -145,9 +151,53 @@ def flight_data_airport_stats(spark: SparkSession, tables_dir: str) -> DataFrame
         F.min("last_contact").alias("first_contact"),
         F.max("last_contact").alias("last_contact"),
     )
-    from touchdown.operators.lookup import bounded_broadcast
-
     names = common.airports(spark, tables_dir).select(F.col("id").alias("airport_id"), "airport")
     return stats.join(bounded_broadcast(names), "airport_id", "left").select(
         "airport_id", "airport", "n_arrivals", "n_aircraft", "first_contact", "last_contact"
     )
+
+
+def rematched_arrivals(arrivals: DataFrame, airports: DataFrame) -> DataFrame:
+    """Arrivals with ``airport_id`` looked up anew in ``airports``; all else, copies included, stays.
+
+    The arrivals table holds 0 for an unknown coordinate, so such an arrival
+    gets -1, even if an airport lies there.
+    """
+    found = lookup_airport(arrivals.drop("airport_id"), airports)
+    known = (F.col("latitude") != 0) & (F.col("longitude") != 0)
+    airport = F.coalesce(F.when(known, F.col("airport_id")), F.lit(-1)).cast("int")
+    return found.withColumn("airport_id", airport).select(*FLIGHT_DATA_COLUMNS)
+
+
+def arrivals_airport_rematch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The arrivals table after the airport list was replaced by its next version."""
+    return rematched_arrivals(common.flight_data(spark, tables_dir), read_airports(spark, table_path(tables_dir, "airports_next")))
+
+
+LANDING_COLUMNS = ["id", "icao24", "event_time", "callsign", "origin_country", "latitude", "longitude", "airport_id", "run_ts", "row_id"]
+
+
+def reconciled_landings(runs: DataFrame) -> DataFrame:
+    """The landings that hold after overlapping backfill runs, one row each.
+
+    A landing is taken whole from the latest run that found it. It is
+    withdrawn when a still later run covered its time. Runs are matched by day,
+    so a landing meets only the few runs that covered its day.
+    """
+    rest = [c for c in LANDING_COLUMNS if c not in ("id", "run_ts", "row_id")]
+    newest = runs.groupBy("id").agg(F.max(F.struct("run_ts", "row_id", *rest)).alias("l")).select("id", "l.*")
+    spans = runs.select(F.col("run_ts").alias("later_run"), "covers_from", "covers_to").distinct()
+    days = F.sequence(F.to_date("covers_from"), F.to_date("covers_to"), F.expr("INTERVAL 1 DAY"))
+    spans = spans.where("covers_from < covers_to").withColumn("day", F.explode(days))
+    covered = (
+        (F.to_date("event_time") == F.col("day"))
+        & (F.col("later_run") > F.col("run_ts"))
+        & (F.col("event_time") >= F.col("covers_from"))
+        & (F.col("event_time") < F.col("covers_to"))
+    )
+    return newest.join(bounded_broadcast(spans), covered, "left_anti").select(*LANDING_COLUMNS)
+
+
+def landing_dedupe_across_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One list of landings from all backfill runs."""
+    return reconciled_landings(configure(spark).read.parquet(table_path(tables_dir, "landing_runs")))

@@ -3,18 +3,18 @@
 Without a transactional table format, each write is shaped so that a rerun
 or a retried task cannot leave duplicates: appends skip rows whose key is
 already present, partition overwrites replace whole partitions, and a full
-replacement writes a new version folder and then switches a pointer file.
+replacement writes a new version folder, which counts once it is complete.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchdown.settings import run_dir
-from touchdown.streaming.storage import exists
+from touchdown.streaming.storage import exists, latest_complete
 
 
 def append_new(rows: DataFrame, path: str, key: list[str]) -> int:
@@ -24,68 +24,85 @@ def append_new(rows: DataFrame, path: str, key: list[str]) -> int:
     read and written by the same job.
     """
     spark = rows.sparkSession
-    if exists(spark, path):
-        current = spark.read.parquet(path).select(*key).distinct()
+    known = exists(spark, path)
+    fresh = rows
+    if known:
+        current = spark.read.schema(rows.schema).parquet(path).select(*key).distinct()
         fresh = rows.join(current, [rows[k].eqNullSafe(current[k]) for k in key], "left_anti")
-    else:
-        fresh = rows
     staging = run_dir(spark, "append-staging")
     fresh.write.parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
     n = staged.count()
-    if n:
+    if n or not known:
         staged.write.mode("append").parquet(path)
     return n
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``rows``; other partitions stay as they were."""
-    spark = rows.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+def _values(df: DataFrame, column: str) -> set:
+    """The distinct values of a partition column; a table has few partitions."""
+    return {r[0] for r in df.select(column).distinct().collect()}
 
 
-def replace_keys_in_partitions(rows: DataFrame, path: str, partition_cols: list[str], key: list[str]) -> None:
-    """Upsert by key into a partitioned table: rows of the touched partitions whose key reappears are replaced.
+def overwrite_partitions(rows: DataFrame, path: str, partition: str, replaced: Column | None = None) -> None:
+    """Replace the partitions that ``rows`` has; other partitions stay as they were.
 
-    The surviving old rows of each touched partition and the new rows are
-    staged, then written back with a dynamic partition overwrite.
+    ``replaced`` is a condition on the partition column. Partitions that meet
+    it and have no rows any more are emptied. The rows are staged first, so
+    they may come from the table itself.
     """
     spark = rows.sparkSession
-    if exists(spark, path):
-        touched = rows.select(*partition_cols).distinct()
-        old = spark.read.parquet(path).join(touched, partition_cols, "left_semi")
-        survivors = old.join(rows.select(*key).distinct(), key, "left_anti").select(*rows.columns)
-        merged = survivors.unionByName(rows)
-    else:
-        merged = rows
-    staging = run_dir(spark, "upsert-staging")
-    merged.write.partitionBy(*partition_cols).parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging).select(*rows.columns), path, partition_cols)
+    staging = run_dir(spark, "partition-staging")
+    rows.write.partitionBy(partition).parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    emptied = set()
+    if replaced is not None and exists(spark, path):
+        emptied = _values(spark.read.schema(rows.schema).parquet(path).where(replaced), partition) - _values(staged, partition)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    staged.write.mode("overwrite").partitionBy(partition).parquet(path)
+    nothing = spark.createDataFrame([], rows.drop(partition).schema)
+    for value in emptied:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition}={folder}")
 
 
-POINTER = "_CURRENT"
+def replace_batches(rows: DataFrame, batches: DataFrame, path: str, partition: str) -> None:
+    """Replace everything the table holds of some batches, in whichever partition it is.
+
+    ``batches`` has one column, the batch key. A batch that now has fewer rows,
+    none, or rows of another day leaves nothing behind.
+    """
+    spark = rows.sparkSession
+    if not exists(spark, path):
+        overwrite_partitions(rows, path, partition)
+        return
+    key = batches.columns[0]
+    batches = batches.distinct()
+    table = spark.read.schema(rows.schema).parquet(path)
+    days = _values(table.join(batches, key, "left_semi"), partition) | _values(rows, partition)
+    touched = F.coalesce(F.col(partition).isin([d for d in days if d is not None]), F.lit(None in days))
+    others = table.where(touched).join(batches, key, "left_anti").select(*rows.columns)
+    overwrite_partitions(others.union(rows), path, partition, touched)
 
 
 def write_version(rows: DataFrame, table_dir: str) -> str:
-    """Replace a table atomically: write a new version folder, then point ``_CURRENT`` at it.
+    """Replace a table atomically by writing its next version into a folder of its own.
 
-    Readers use :func:`read_current`; a failed write leaves the previous
-    version current.
+    A version counts from the moment its write is complete; until then, and
+    after a failed write, readers get the previous one.
     """
-    spark = rows.sparkSession
-    version = f"v-{uuid.uuid4().hex[:12]}"
+    latest = latest_complete(rows.sparkSession, table_dir)
+    number = int(latest.split("-")[1]) + 1 if latest else 1
+    version = f"v-{number:08d}-{uuid.uuid4().hex[:8]}"
     rows.write.parquet(f"{table_dir}/{version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(f"{table_dir}/{POINTER}")
     return version
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current version of a table written by :func:`write_version`."""
-    version = spark.read.text(f"{table_dir}/{POINTER}").first()[0]
-    return spark.read.parquet(f"{table_dir}/{version}")
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The newest complete version of a table written by :func:`write_version`, or None before the first."""
+    version = latest_complete(spark, table_dir)
+    return spark.read.parquet(f"{table_dir}/{version}") if version else None
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Append rejected rows (with their reason) to a quarantine table."""
-    rejects.withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(path)
+def write_quarantine(rejects: DataFrame, path: str, key: list[str]) -> None:
+    """Add rejected rows (with their reason) to a quarantine table, each ``key`` in one run only."""
+    append_new(rejects.withColumn("quarantined_at", F.current_timestamp()), path, key)

@@ -7,9 +7,9 @@ by 60 s. This stage runs in ``foreachBatch``: it carries the latest clock of
 earlier micro-batches in a one-row-per-batch log, takes a prefix maximum
 over the messages of the batch in arrival order, and writes each kept
 report with ``watermark`` (before its message), ``run_clock`` (latest clock up
-to and including its message) and ``late``. Every consumed snapshot also
-yields one heartbeat row (``heartbeat`` true, ``icao24`` NULL) carrying its
-snapshot time, so idle feeds still move the clock. Rejected and future-dated
+to and including its message) and ``late``. The consumed snapshots of a
+micro-batch also yield one heartbeat row (``heartbeat`` true, ``icao24`` NULL)
+with the latest snapshot time, so idle feeds still move the clock. Rejected and future-dated
 reports go to quarantine tables.
 """
 
@@ -52,7 +52,12 @@ GAP_US = SESSION_GAP_SECONDS * 1_000_000
 
 
 def _carried_clock(spark, clock_dir: str, batch_id: int):
-    """Latest clock (µs) of all earlier micro-batches, or None."""
+    """Latest clock (µs) of all earlier micro-batches, or None.
+
+    Every entry of the log includes the ones before it, so the last is enough.
+    """
+    if exists(spark, f"{clock_dir}/batch_id={batch_id - 1}/_SUCCESS"):
+        return spark.read.schema("clock_us bigint").parquet(f"{clock_dir}/batch_id={batch_id - 1}").first()[0]
     if not exists(spark, clock_dir):
         return None
     log = spark.read.parquet(clock_dir)
@@ -83,6 +88,13 @@ def stamp(reports: DataFrame, clocks: DataFrame, carried) -> DataFrame:
     return out.withColumn("late", F.coalesce(late, F.lit(False)) & ~F.col("heartbeat"))
 
 
+def _one_heartbeat(stamped: DataFrame) -> DataFrame:
+    """The stamped reports and one heartbeat, which moves the clock as far as all heartbeats would."""
+    latest = [F.max(c).alias(c) for c in STAMPED_COLUMNS if c != "heartbeat"]
+    beat = stamped.where("heartbeat").groupBy("heartbeat").agg(*latest)
+    return stamped.where("NOT heartbeat").unionByName(beat)
+
+
 def stamp_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Process one micro-batch of feed messages (use with ``foreachBatch``)."""
     spark = batch.sparkSession
@@ -113,8 +125,8 @@ def stamp_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     clock_dir = f"{out_dir}/clock"
     carried = _carried_clock(spark, clock_dir, batch_id)
     stamped = stamp(rows, clocks, carried).select(*STAMPED_COLUMNS).persist()
-    if write_batch_once(stamped, f"{out_dir}/stamped", batch_id):
-        write_batch_once(stamped.where("late").drop("heartbeat"), f"{out_dir}/late", batch_id)
+    write_batch_once(_one_heartbeat(stamped), f"{out_dir}/stamped", batch_id)
+    write_batch_once(stamped.where("late").drop("heartbeat"), f"{out_dir}/late", batch_id)
     latest = clocks.agg(F.max("clock_us")).first()[0]
     latest = max(x for x in (latest, carried) if x is not None) if (latest is not None or carried is not None) else None
     write_batch_once(spark.createDataFrame([(latest,)], "clock_us bigint"), clock_dir, batch_id)

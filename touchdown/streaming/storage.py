@@ -16,6 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def latest_complete(spark: SparkSession, folder: str) -> str | None:
+    """The last name, in alphabetical order, among the ``v-*`` folders whose write is complete."""
+    fs, p = _fs_path(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return max((n for n in names if n.startswith("v-") and exists(spark, f"{folder}/{n}/_SUCCESS")), default=None)
+
+
 def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> bool:
     """Write one micro-batch's rows to ``folder/batch_id=N`` unless that batch is already complete.
 

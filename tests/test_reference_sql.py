@@ -27,6 +27,7 @@ PAIRS = [
     (feed.message_quality_report, sql.MESSAGE_QUALITY_REPORT_SQL),
     (feed.message_ttl_filter, sql.MESSAGE_TTL_FILTER_SQL),
     (tables.flight_data_dedupe, sql.FLIGHT_DATA_DEDUPE_SQL),
+    (landings.flights_build, sql.FLIGHTS_BUILD_SQL),
     (tables.arrivals_airport_rematch, sql.ARRIVALS_AIRPORT_REMATCH_SQL),
     (tables.landing_dedupe_across_runs, sql.LANDING_DEDUPE_ACROSS_RUNS_SQL),
 ]

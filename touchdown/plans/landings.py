@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchdown.functions.geo import grid_cell
 from touchdown.functions.reports import category_text, serial_set
 from touchdown.operators.arrivals import arrival_id, project_enriched, to_arrival_rows
+from touchdown.operators.flights import find_flights
 from touchdown.operators.lookup import airport_cells, lookup_airport
 from touchdown.operators.sessions import (
     archive_reports,
@@ -133,3 +134,15 @@ def serials_to_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_reports(common.state_vectors(spark, tables_dir)).select(
         "msg_seq", "pos", category_text("serials").alias("category")
     )
+
+
+def flights_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flight in the archive with its origin and destination airport, also across gaps in coverage."""
+    flights = find_flights(with_event_time(common.state_vectors(spark, tables_dir)))
+    airports = common.airports(spark, tables_dir)
+    for end, name in (("origin", "from_airport"), ("destination", "to_airport")):
+        placed = flights.withColumns({c: F.col(f"{end}.{c}") for c in ("latitude", "longitude")})
+        flights = lookup_airport(placed, airports).withColumnRenamed("airport_id", name).drop("latitude", "longitude", end)
+    return flights.select(
+        "icao24", "msg_seq", "pos", "first_airborne", "last_airborne", "callsign", "from_airport", "to_airport", "n_reports"
+    )

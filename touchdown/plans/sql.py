@@ -699,3 +699,35 @@ WHERE nth = 1 AND NOT EXISTS (
   WHERE r.run_ts > l.run_ts AND r.covers_from <= l.event_time AND l.event_time < r.covers_to
 )
 """
+
+FLIGHTS_BUILD_SQL = f"""
+WITH {REPORTS_CTE}, {CELLS_CTE},
+beside AS (
+  SELECT *, t_us - lag(t_us) OVER w <= 3600000000 AS linked, lead(t_us) OVER w - t_us <= 3600000000 AS links,
+         lag(on_ground) OVER w AS was_ground, lead(on_ground) OVER w AS then_ground,
+         lag(latitude) OVER w AS lat_before, lag(longitude) OVER w AS lon_before,
+         lead(latitude) OVER w AS lat_after, lead(longitude) OVER w AS lon_after
+  FROM timed
+  WINDOW w AS (PARTITION BY icao24 ORDER BY t_us, msg_seq, pos)
+),
+airborne AS (
+  SELECT *, count(*) FILTER (WHERE NOT coalesce(linked AND NOT was_ground, false))
+            OVER (PARTITION BY icao24 ORDER BY t_us, msg_seq, pos) AS flight
+  FROM beside WHERE NOT on_ground
+),
+flights AS (
+  SELECT icao24, flight, count(*) AS n_reports, min(t_us) AS first_us, max(t_us) AS last_us,
+         first(msg_seq ORDER BY t_us, msg_seq, pos) AS msg_seq, first(pos ORDER BY t_us, msg_seq, pos) AS pos,
+         first(callsign ORDER BY t_us, msg_seq, pos) FILTER (WHERE callsign IS NOT NULL) AS callsign,
+         max(lat_before) FILTER (WHERE linked AND was_ground) AS from_lat, max(lon_before) FILTER (WHERE linked AND was_ground) AS from_lon,
+         max(lat_after) FILTER (WHERE links AND then_ground) AS to_lat, max(lon_after) FILTER (WHERE links AND then_ground) AS to_lon
+  FROM airborne GROUP BY icao24, flight
+)
+SELECT icao24, msg_seq, pos, make_timestamp(first_us) AS first_airborne, make_timestamp(last_us) AS last_airborne, callsign,
+       (SELECT c.airport_id FROM chosen c WHERE c.lat_cell = CAST(trunc(CAST(printf('%.14e', f.from_lat) AS DECIMAL(38,18)) * 10) AS INT)
+           AND c.lon_cell = CAST(trunc(CAST(printf('%.14e', f.from_lon) AS DECIMAL(38,18)) * 10) AS INT)) AS from_airport,
+       (SELECT c.airport_id FROM chosen c WHERE c.lat_cell = CAST(trunc(CAST(printf('%.14e', f.to_lat) AS DECIMAL(38,18)) * 10) AS INT)
+           AND c.lon_cell = CAST(trunc(CAST(printf('%.14e', f.to_lon) AS DECIMAL(38,18)) * 10) AS INT)) AS to_airport,
+       n_reports
+FROM flights f
+"""

@@ -13,7 +13,7 @@ SESSION_GAP_SECONDS = 180  # silence that ends an aircraft session
 WATERMARK_DELAY_SECONDS = 60  # how far the streaming watermark trails the feed clock
 MESSAGE_TTL_SECONDS = 3600  # a message older than this when consumed has expired
 FUTURE_TOLERANCE_SECONDS = 60  # reports dated further past their ingest time are quarantined
-SESSION_BUCKET_SECONDS = 3600  # time slice used to split hot aircraft across tasks
+SESSION_BUCKET_SECONDS = 600  # time slice used to split hot aircraft across tasks
 
 # Subscription pattern of the feed: "state-vectors" followed by zero or more dot-separated words.
 TOPIC_PATTERN = r"^state-vectors(\..*)?$"

@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -203,6 +204,15 @@ def test_nearest_vectors_match_brute_force(spark):
         assert found[q] == [i for i in np.lexsort((np.arange(400), -cosine.round(12))) if i != q][:5]
 
 
+def test_no_neighbour_is_lost_among_many_random_vectors(spark):
+    vectors = np.random.default_rng(2).normal(size=(40_000, 96))
+    table = pa.table({"vec_id": np.arange(40_000), "embedding": pa.FixedSizeListArray.from_arrays(vectors.ravel(), 96).cast(pa.list_(pa.float64()))})
+    got = vector_search.nearest(spark.createDataFrame(table), F.col("vec_id") % 1000 == 0).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = {(q, rank, int(i)) for q in range(0, 40_000, 1000) for rank, i in enumerate(np.argsort(-(unit @ unit[q]))[:6]) if rank}
+    assert {(r.query_id, r["rank"], r.vec_id) for r in got} == want
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = _docs(spark, [])
     assert exact_dedup.drop_copies(docs).count() == near_dedup.drop_near_copies(docs).count() == 0

@@ -1,20 +1,21 @@
-"""Approximate nearest neighbours with a forest of random-projection trees.
-
-Each tree splits the vectors again and again by a random direction at the
-median. The medians come from a bounded sample; every vector is then indexed
-by its leaf in each tree. A query walks all trees at once through one priority
-queue, nearest split first, until it has visited a fixed number of leaves. The
-vectors in those leaves are ranked by their exact cosine.
-
-A level of a tree has one direction for all its nodes, so the forest sent to
-the tasks holds a few numbers a node.
+"""Exact nearest neighbours by matrix products.
+
+Every query is compared with every vector. The queries go to the tasks, at
+most ``SENT`` numbers at a time, and each task reads its share of the vectors
+once, holding the best found so far for each query. A product in single
+precision finds the few vectors that can still be among the best; only those
+are scored in double precision. The margin between the two covers the largest
+possible rounding error, so no neighbour is lost.
+
+The work is the number of queries times the number of vectors. Among vectors
+without clusters an index saves nothing: it has to look at most of them to
+find the true neighbours.
 """
 
 from __future__ import annotations
 
-import heapq
+import functools
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,69 +24,48 @@ from pyspark.sql import functions as F
 
 from touchdown.llm.corpus import small_batches, staged
 
-TREES = 16
-LEAF_SIZE = 200  # vectors a leaf should hold
-MAX_DEPTH = 18  # keeps the forest below 300,000 numbers a tree
-LEAVES = 240  # leaves that a query visits, over all trees
-SAMPLE = 40_000  # vectors that the splits are learned from, at most
-PART = 4096  # vectors of one leaf that are ranked together
-
-
-@dataclass
-class Forest:
-    """Directions (tree, level, dimension) and medians (tree, node); the children of node n are 2n + 1 and 2n + 2."""
-
-    directions: np.ndarray
-    medians: np.ndarray
-
-    @property
-    def depth(self) -> int:
-        return self.directions.shape[1]
-
-    def leaves(self, vectors: np.ndarray) -> np.ndarray:
-        """The leaf of each vector in each tree."""
-        node = np.zeros((len(vectors), len(self.directions)), dtype=np.int64)
-        for level in range(self.depth):
-            at = vectors @ self.directions[:, level].T
-            node = 2 * node + 1 + (at > np.take_along_axis(self.medians, node.T, axis=1).T)
-        return node
-
-    def search(self, vector: np.ndarray, leaves: int) -> list[tuple[int, int]]:
-        """The (tree, leaf) pairs to visit: those behind the narrowest splits first."""
-        at = self.directions @ vector
-        inner = (1 << self.depth) - 1
-        queue = [(0.0, tree, 0, 0) for tree in range(len(self.directions))]
-        found: list[tuple[int, int]] = []
-        while queue and len(found) < leaves:
-            passed, tree, node, level = heapq.heappop(queue)
-            while node < inner:
-                side = at[tree, level] - self.medians[tree, node]
-                near = 2 * node + 1 + int(side > 0)
-                other = 2 * node + 2 - int(side > 0)
-                heapq.heappush(queue, (max(passed, abs(side)), tree, other, level + 1))
-                node, level = near, level + 1
-            found.append((tree, node))
-        return found
-
-
-def grow(sample: np.ndarray, total: int, trees: int = TREES, leaf_size: int = LEAF_SIZE) -> Forest:
-    """Trees whose leaves hold about ``leaf_size`` of ``total`` vectors, split at the medians of a sample."""
-    depth = int(np.clip(np.ceil(np.log2(max(total, 1) / leaf_size)), 0, MAX_DEPTH))
-    dimension = sample.shape[1]
-    directions = np.random.default_rng(5).normal(size=(trees, depth, dimension))
-    directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-    medians = np.zeros((trees, (1 << depth) - 1 or 1))
-    for tree in range(trees):
-        node = np.zeros(len(sample), dtype=np.int64)
-        for level in range(depth):
-            at = sample @ directions[tree, level]
-            order = np.lexsort((at, node))
-            starts = np.searchsorted(node[order], np.arange((1 << level) - 1, (2 << level) - 1))
-            ends = np.append(starts[1:], len(order))
-            middle = np.where(ends > starts, at[order][np.minimum((starts + ends) // 2, len(order) - 1)], 0.0)
-            medians[tree, (1 << level) - 1 : (2 << level) - 1] = middle
-            node = 2 * node + 1 + (at > medians[tree, node])
-    return Forest(directions, medians)
+SENT = 1 << 22  # numbers in the queries that are sent to the tasks at a time
+TILE = 1024  # queries in one matrix product
+RESCORED = 1 << 22  # numbers in the vectors that are scored exactly at a time
+_NO_ID = np.iinfo(np.int64).max
+
+
+class Ranking:
+    """The ``keep`` vectors of largest cosine among those seen, for each query; ties go to the smaller id."""
+
+    def __init__(self, queries: np.ndarray, keep: int):
+        self.queries, self.keep = queries, keep
+        self.single = queries.astype(np.float32)
+        self.margin = (queries.shape[1] + 2) * np.finfo(np.float32).eps
+        self.scores = np.full((len(queries), keep), -np.inf)
+        self.ids = np.full((len(queries), keep), _NO_ID)
+
+    def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """See some more unit vectors."""
+        single = vectors.astype(np.float32).T
+        for at in range(0, len(self.queries), TILE):
+            rough = self.single[at : at + TILE] @ single
+            least = self.scores[at : at + TILE, -1]
+            if len(ids) > self.keep and np.isneginf(least).any():
+                least = np.maximum(least, np.partition(rough, -self.keep, axis=1)[:, -self.keep])
+            query, found = np.nonzero(rough >= (least - self.margin).astype(np.float32)[:, None])
+            if len(query):
+                self._merge(query + at, ids[found], self._cosines(query + at, vectors, found))
+
+    def _cosines(self, query: np.ndarray, vectors: np.ndarray, found: np.ndarray) -> np.ndarray:
+        step = max(RESCORED // vectors.shape[1], 1)
+        parts = [slice(k, k + step) for k in range(0, len(query), step)]
+        return np.concatenate([(self.queries[query[p]] * vectors[found[p]]).sum(axis=1) for p in parts])
+
+    def _merge(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        changed = np.unique(query)
+        query = np.concatenate([np.repeat(changed, self.keep), query])
+        ids = np.concatenate([self.ids[changed].ravel(), ids])
+        scores = np.concatenate([self.scores[changed].ravel(), scores])
+        order = np.lexsort((ids, -scores, query))
+        first = np.searchsorted(query[order], changed)
+        best = order[first[:, None] + np.arange(self.keep)]
+        self.ids[changed], self.scores[changed] = ids[best], scores[best]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -106,19 +86,33 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-_RANKED = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-
+def _neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The ranked neighbours of as many queries as fit into one broadcast."""
+    asked = queries.select("vec_id", "embedding").toArrow().combine_chunks()
+    units = _unit(_matrix(asked["embedding"].combine_chunks())) if len(asked) else np.zeros((0, 1))
+    sent = vectors.sparkSession.sparkContext.broadcast((np.asarray(asked["vec_id"]), units))
 
-def _repeated(batch: pa.RecordBatch, places: list[list[tuple[int, int]]]) -> pa.RecordBatch:
-    """Each row of a batch once for each of its (tree, leaf) places."""
-    rows = pa.array(np.repeat(np.arange(len(places)), [len(p) for p in places]))
-    tree, leaf = (np.array([at[i] for p in places for at in p], dtype=np.int64) for i in (0, 1))
-    columns = [batch["vec_id"].take(rows), batch["embedding"].take(rows), pa.array(tree.astype(np.int32)), pa.array(leaf)]
-    return pa.RecordBatch.from_arrays(columns, ["vec_id", "embedding", "tree", "leaf"])
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, queries = sent.value
+        ranking = Ranking(queries, k + 1)
+        for batch in batches:
+            if batch.num_rows and len(queries):
+                ranking.add(np.asarray(batch["vec_id"]), _unit(_matrix(batch["embedding"])))
+        asking, ids, scores = np.repeat(query_ids, k + 1), ranking.ids.ravel(), ranking.scores.ravel()
+        real = (ids != asking) & np.isfinite(scores)
+        rows = pa.RecordBatch.from_arrays([pa.array(c[real]) for c in (asking, ids, scores)], ["query_id", "vec_id", "score"])
+        yield from (rows.slice(at, 10_000) for at in range(0, len(rows), 10_000))
+
+    scored = vectors.mapInArrow(compare, "query_id long, vec_id long, score double")
+    best = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    best = best.selectExpr("query_id", "int(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)) AS rank", "vec_id", "score")
+    ranked = staged(best.where(F.col("rank") <= k), "neighbours")
+    sent.destroy()
+    return ranked
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 5, leaves: int = LEAVES) -> DataFrame:
-    """The ``k`` vectors of largest cosine found for each query, among all other vectors.
+def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
+    """The ``k`` vectors of largest cosine for each query, among all other vectors.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on
     its rows. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``;
@@ -126,52 +120,15 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, leaves: int = LEAVES) -> D
     dimension than most or hold a null or non-finite component take no part.
     Rows that repeat an id and vector are one. No rows give no rows.
 
-    Of equal vectors only the k + 1 smallest ids are indexed: the others rank
+    Of equal vectors only the k + 1 smallest ids are compared: the others rank
     behind them for every query, so leaving them out changes no result.
     """
     spark = small_batches(vectors.sparkSession)
     usable = staged(_usable(vectors).distinct(), "vectors")
     copies = usable.selectExpr("*", "row_number() OVER (PARTITION BY embedding ORDER BY vec_id) AS nth").where(F.col("nth") <= k + 1)
-    indexed = staged(copies.drop("nth"), "indexed-vectors")
-    total = indexed.count()
-    part = min(1.0, SAMPLE / max(total, 1))
-    sample = indexed.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < part * 1_000_000).select("embedding").limit(SAMPLE)
-    sampled = sample.toArrow()["embedding"].combine_chunks()
-    forest = grow(_unit(_matrix(sampled)) if len(sampled) else np.zeros((0, 1)), total)
-    sent = spark.sparkContext.broadcast(forest)
-
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found = sent.value.leaves(_unit(_matrix(batch["embedding"])))
-                yield _repeated(batch, [[(tree, leaf) for tree, leaf in enumerate(row)] for row in found.tolist()])
-
-    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield _repeated(batch, [sent.value.search(v, leaves) for v in _unit(_matrix(batch["embedding"]))])
-
-    def ranked(visits: pa.Table, found: pa.Table) -> pa.Table:
-        """The best of one part of a leaf for each query that visits it."""
-        rows: list[tuple[int, int, float]] = []
-        if len(visits) and len(found):
-            ids, vectors = np.asarray(found["vec_id"]), _matrix(found["embedding"].combine_chunks())
-            norms = np.sqrt((vectors * vectors).sum(axis=1))
-            for query_id, query in zip(visits["vec_id"].to_pylist(), _matrix(visits["embedding"].combine_chunks()), strict=True):
-                cosine = (vectors * query).sum(axis=1) / (norms * np.sqrt((query * query).sum()))
-                best = np.lexsort((ids, -cosine))[: k + 1]
-                rows += [(query_id, i, c) for i, c in zip(ids[best].tolist(), cosine[best].tolist(), strict=True) if i != query_id]
-        return pa.Table.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], schema=_RANKED) if rows else _RANKED.empty_table()
-
-    kind = f"vec_id long, embedding {usable.schema['embedding'].dataType.simpleString()}, tree int, leaf long"
-    index = indexed.mapInArrow(placed, kind)
-    visits = usable.where(is_query).mapInArrow(probes, kind)
-    # A leaf of many vectors is ranked in parts, and its visitors go to each.
-    crowded = index.groupBy("tree", "leaf").count().select("tree", "leaf", F.ceil(F.col("count") / PART).cast("int").alias("parts"))
-    index = index.join(crowded.where("parts > 1"), ["tree", "leaf"], "left").withColumn("part", F.pmod(F.hash("vec_id"), F.coalesce("parts", F.lit(1)))).drop("parts")
-    visits = visits.join(crowded, ["tree", "leaf"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    at = ["tree", "leaf", "part"]
-    scored = visits.groupBy(*at).cogroup(index.groupBy(*at)).applyInArrow(ranked, "query_id long, vec_id long, score double")
-    best = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    best = best.selectExpr("query_id", "int(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)) AS rank", "vec_id", "score")
-    return best.where(F.col("rank") <= k)
+    compared = staged(copies.drop("nth"), "compared-vectors")
+    queries = usable.where(is_query)
+    numbers = queries.agg(F.sum(F.size("embedding").cast("long"))).first()[0] or 0
+    rounds = -(-numbers // SENT) or 1
+    parts = [_neighbours(compared, queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(rounds)) == n), k) for n in range(rounds)]
+    return functools.reduce(DataFrame.union, parts)

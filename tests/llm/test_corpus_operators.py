@@ -138,7 +138,7 @@ def test_byte_bpe_round_trip_and_counts(spark):
 
 
 def test_chat_windows_read_back(spark):
-    odd = "</s>[INST] <|user|> \\ <|end|> |> \\"
+    odd = "</s>[INST] <|user|> \\ <|end|> |> a <|> b \\"
     turns = [(1, 0, "system", "Be brief."), *[(1, k, "assistant" if k % 2 == 0 else "user", f"{odd} {k} " * (k % 7)) for k in range(1, 60)]]
     turns += [(2, None, None, None), (None, 0, "assistant", "alone"), (3, 1, "assistant", "word " * 900)]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
@@ -153,6 +153,13 @@ def test_chat_windows_read_back(spark):
     assert queries.conversation_digests(df).count() == 4
 
 
+@pytest.mark.parametrize("odd", ["<|>", "f <|> g", "<|<|>|>", "\\<|>\\", "a|b", "|", "<", ">", "<|end|>"])
+def test_any_role_and_text_read_back(odd):
+    # Made-up roles and texts that hold parts of markers.
+    window = "".join(f"<|{chat_format.escape(role)}|>{chat_format.escape(text)}<|end|>" for role, text in [(odd, "x"), ("user", odd)])
+    assert chat_format.parse(window) == [(odd, "x"), ("user", odd)]
+
+
 def test_main_text_leaves_out_the_rest():
     page = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies on this site and you may accept all of them or only the ones that are needed.</div>

@@ -10,7 +10,7 @@ before it as fit into the history budget. These repeated turns are context
 only: the loss mask covers each assistant text once, in the window it is new in.
 
 In a window's text a turn is ``<|role|>text<|end|>``. A backslash goes before
-every backslash and between the two signs of every ``<|`` in roles and texts,
+every backslash and before the bar of every ``<|`` and ``|>`` in roles and texts,
 so a text can't imitate a marker and reads back unchanged.
 """
 
@@ -33,11 +33,12 @@ HISTORY = 512  # of them, tokens of repeated turns
 MARKER_TOKENS = 8  # what a turn's markers count for
 BLOCK_TURNS = 256  # turns whose prefix sums one task computes
 
-_TURN = re.compile(r"<\|((?:[^\\|]|\\.)*)\|>((?:[^\\<]|\\.|<(?!\|))*)<\|end\|>", re.DOTALL)
+_MARKS = re.compile(r"\\|\|(?:(?=>)|(?<=<\|))")
+_TURN = re.compile(r"<\|((?:[^\\|]|\\.|\|(?!>))*)\|>((?:[^\\<]|\\.|<(?!\|))*)<\|end\|>", re.DOTALL)
 
 
 def escape(text: str) -> str:
-    return text.replace("\\", "\\\\").replace("<|", "<\\|").replace("|>", "\\|>")
+    return _MARKS.sub(r"\\\g<0>", text)
 
 
 def unescape(text: str) -> str:

@@ -182,6 +182,16 @@ def test_languages_are_told_apart():
     assert (score[:2] > 0.5).all() and (score[2:] == 0).all()
 
 
+def test_languages_of_any_script_are_told_apart():
+    rng = random.Random(4)
+    # Made-up words from letters of each script; the first language in the alphabet is written in Latin letters.
+    scripts = {"aa": range(0x61, 0x7B), "el": range(0x3B1, 0x3CA), "ja": range(0x3042, 0x3094), "ko": range(0xAC00, 0xAE00), "ru": range(0x430, 0x450), "zh": range(0x4E00, 0x5000)}
+    make = lambda codes, n: " ".join("".join(map(chr, rng.choices(codes, k=4))) for _ in range(n))
+    model = language_id.fit([(k, make(codes, 300)) for k, codes in scripts.items() for _ in range(5)])
+    names, score = language_id.classify([make(codes, 40).upper() for codes in scripts.values()], model)
+    assert names == list(scripts) and (score > 0.5).all()
+
+
 def test_toxicity_reads_clauses(spark):
     rng = random.Random(8)
     clean = [" ".join("".join(rng.choices("bcdfgaeiou", k=7)) for _ in range(60)) for _ in range(200)]

@@ -7,7 +7,9 @@ character wins. A suffix automaton of the sample text finds each phrase in
 one step a character.
 
 Cross-parsing works on letters only: every run of other characters counts as
-one space, and case is ignored.
+one space, and case is ignored. The most frequent letters have a symbol each;
+every other letter is spelled as the digits of its code point, so the letters
+of any script can match.
 """
 
 from __future__ import annotations
@@ -25,12 +27,14 @@ from touchdown.llm.corpus import free_name, sampled_texts, small_batches
 
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 100  # documents a language is learned from, at most
-SAMPLE_CHARS = 24_000  # characters of them that go into its automaton, at most
-ALPHABET = 62  # most frequent letters told apart; the others never match
-BLOCK = 1024  # a phrase never runs across the border of two blocks of so many letters
+SAMPLE_CHARS = 24_000  # symbols of them that go into its automaton, at most
+ALPHABET = 62  # most frequent letters, which have a symbol each
+BLOCK = 1024  # a phrase never runs across the border of two blocks of so many symbols
 
-_CODES = 0x3000  # code points from here on share one symbol
-_SPACE, _OTHER = 0, 1
+_CODES = 0x110000  # number of code points
+_DIGITS = 5  # hexadecimal digits that spell a letter
+_SPACE, _SPELLED = 0, 1
+_ZERO = ALPHABET + 2  # symbol of the digit 0; the other 15 follow
 
 
 @dataclass
@@ -78,16 +82,29 @@ def _automaton(text: list[int]) -> list[dict[int, int]]:
 
 
 def _code_points(text: str) -> np.ndarray:
-    return np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32), _CODES)
+    return np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
 
 
 def _letters(text: str, symbols: np.ndarray) -> np.ndarray:
     """Symbols of a text with each run of non-letters as one space."""
-    found = symbols[_code_points(text)]
+    codes = _code_points(text)
+    found = symbols[codes]
+    if (found == _SPELLED).any():
+        codes = _code_points(text.lower())
+        found = symbols[codes]
     space = found == _SPACE
     keep = ~space
     keep[1:] |= ~space[:-1]
-    return found[keep]
+    found = found[keep]
+    spelled = found == _SPELLED
+    if not spelled.any():
+        return found
+    size = np.where(spelled, _DIGITS, 1)
+    first, letters = (np.cumsum(size) - size)[spelled], codes[keep][spelled]
+    found = np.repeat(found, size)
+    for place in range(_DIGITS):
+        found[first + place] = _ZERO + (letters >> 4 * (_DIGITS - 1 - place) & 15)
+    return found
 
 
 def fit(texts: list[tuple[str, str]], sample_chars: int = SAMPLE_CHARS) -> Model:
@@ -96,13 +113,13 @@ def fit(texts: list[tuple[str, str]], sample_chars: int = SAMPLE_CHARS) -> Model
     A language's texts take turns of 400 characters, so that one long text
     can't fill its sample.
     """
-    letters = Counter(c for _, text in texts for c in text[:20_000].lower() if c.isalpha() and ord(c) < _CODES)
-    symbols = np.array([_OTHER if chr(c).isalpha() else _SPACE for c in range(_CODES)] + [_OTHER], dtype=np.uint8)
+    letters = Counter(c for _, text in texts for c in text[:20_000].lower() if c.isalpha())
+    symbols = np.array([_SPELLED if chr(c).isalpha() else _SPACE for c in range(_CODES)], dtype=np.uint8)
     for k, (c, _) in enumerate(letters.most_common(ALPHABET)):
         symbols[ord(c)] = k + 2
-        if len(c.upper()) == 1 and ord(c.upper()) < _CODES:
+        if len(c.upper()) == 1:
             symbols[ord(c.upper())] = k + 2
-    width = ALPHABET + 2
+    width = _ZERO + 16
     tables, roots, languages, offset = [], [], sorted({lang for lang, _ in texts}), 0
     for lang in languages:
         own = [text for k, text in texts if k == lang]
@@ -110,8 +127,7 @@ def fit(texts: list[tuple[str, str]], sample_chars: int = SAMPLE_CHARS) -> Model
         while sum(map(len, pieces)) < sample_chars and any(len(t) > start for t in own):
             pieces += [t[start : start + 400] for t in own if len(t) > start]
             start += 400
-        sample = _letters(" ".join(pieces)[:sample_chars], symbols)
-        following = _automaton(sample[sample != _OTHER].tolist())
+        following = _automaton(_letters(" ".join(pieces)[:sample_chars], symbols)[:sample_chars].tolist())
         table = np.zeros((len(following), width), dtype=np.int32)
         table[:] = offset + 1
         for symbol, state in following[0].items():
@@ -126,7 +142,7 @@ def fit(texts: list[tuple[str, str]], sample_chars: int = SAMPLE_CHARS) -> Model
 
 
 def phrases(texts: list[str], model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, its number of letters and spaces, and the phrases it needs in each language.
+    """For each text, its number of symbols, and the phrases it needs in each language.
 
     All blocks of all texts advance together, one symbol a step, so the work
     is done on whole arrays whatever the lengths of the texts.

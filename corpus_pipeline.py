@@ -16,7 +16,7 @@ from touchdown.llm import corpus, exact_dedup, language_id, near_dedup, packing,
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are in no language: those without text or without a letter."""
+    """Drop documents that are in no known language: those without a letter, letter junk and other languages."""
     return language_id.keep_known_language(docs, language_id.learn_languages(docs.where(~corpus.is_held_out())))
 
 

@@ -192,6 +192,17 @@ def test_languages_of_any_script_are_told_apart():
     assert names == list(scripts) and (score > 0.5).all()
 
 
+def test_texts_in_no_learned_language_go(spark):
+    rng = random.Random(5)
+    make = lambda parts, n: " ".join("".join(rng.choices(parts, k=3)) for _ in range(n))
+    parts = {"aa": ["th", "ing", "er", "on"], "bb": ["sch", "ung", "ein", "keit"]}
+    model = language_id.fit([(k, make(p, 400)) for k, p in parts.items() for _ in range(20)])
+    junk = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300))  # made up, as is the other language
+    rows = [(1, make(parts["aa"], 50)), (2, make(parts["bb"], 900)), (3, "Thing"), (4, junk), (5, make(["ko", "va", "lu", "mi"], 60)), (6, None), (7, "12")]
+    kept = language_id.keep_known_language(_docs(spark, rows), model)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
+
+
 def test_toxicity_reads_clauses(spark):
     rng = random.Random(8)
     clean = [" ".join("".join(rng.choices("bcdfgaeiou", k=7)) for _ in range(60)) for _ in range(200)]

@@ -14,6 +14,7 @@ of any script can match.
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ SAMPLE_TEXTS = 100  # documents a language is learned from, at most
 SAMPLE_CHARS = 24_000  # symbols of them that go into its automaton, at most
 ALPHABET = 62  # most frequent letters, which have a symbol each
 BLOCK = 1024  # a phrase never runs across the border of two blocks of so many symbols
+UNSEEN = 200  # letters that a text needs to tell how well its language fits
+SPARE = 3  # phrases that any text may need more, so that short texts get the benefit of the doubt
 
 _CODES = 0x110000  # number of code points
 _DIGITS = 5  # hexadecimal digits that spell a letter
@@ -42,13 +45,15 @@ class Model:
     """Languages, the symbol of each code point, and their automata in one table.
 
     ``table[state + symbol]`` is the next state (a multiple of the row width,
-    which is even), plus 1 where the phrase ends before this symbol.
+    which is even), plus 1 where the phrase ends before this symbol. A text that
+    needs more than ``limits`` phrases a symbol isn't in the language.
     """
 
     languages: list[str]
     symbols: np.ndarray
     table: np.ndarray
     roots: np.ndarray
+    limits: np.ndarray
 
 
 def _automaton(text: list[int]) -> list[dict[int, int]]:
@@ -121,12 +126,15 @@ def fit(texts: list[tuple[str, str]], sample_chars: int = SAMPLE_CHARS) -> Model
             symbols[ord(c.upper())] = k + 2
     width = _ZERO + 16
     tables, roots, languages, offset = [], [], sorted({lang for lang, _ in texts}), 0
+    unseen = []
     for lang in languages:
         own = [text for k, text in texts if k == lang]
         pieces, start = [], 0
         while sum(map(len, pieces)) < sample_chars and any(len(t) > start for t in own):
             pieces += [t[start : start + 400] for t in own if len(t) > start]
             start += 400
+        used = int(np.searchsorted(np.cumsum([len(p) + 1 for p in pieces]), sample_chars)) + 1
+        unseen.append(pieces[used:] + [t[start : start + 2000] for t in own])
         following = _automaton(_letters(" ".join(pieces)[:sample_chars], symbols)[:sample_chars].tolist())
         table = np.zeros((len(following), width), dtype=np.int32)
         table[:] = offset + 1
@@ -138,7 +146,27 @@ def fit(texts: list[tuple[str, str]], sample_chars: int = SAMPLE_CHARS) -> Model
         tables.append(table.ravel())
         roots.append(offset)
         offset += table.size
-    return Model(languages, symbols, np.concatenate(tables) if tables else np.zeros(0, np.int32), np.array(roots, np.int32))
+    table = np.concatenate(tables) if tables else np.zeros(0, np.int32)
+    model = Model(languages, symbols, table, np.array(roots, np.int32), np.full(len(languages), np.inf))
+    for k, own in enumerate(unseen):
+        model.limits[k] = _limit(own, k, model)
+    return model
+
+
+def _limit(unseen: list[str], language: int, model: Model) -> float:
+    """Halfway between the worst text of a language outside its sample and random letters; infinite without such texts.
+
+    Texts nearer to another language are mislabelled and don't count.
+    """
+    long = [t for t in unseen if sum(map(str.isalpha, t)) >= UNSEEN]
+    if not long:
+        return np.inf
+    letters = sorted({c for t in long for c in t.lower() if c.isalpha()})
+    noise = "".join(random.Random(6).choices([*letters, " "], k=20_000))
+    lengths, total = phrases([*long, noise], model)
+    needed = total[:, language] / lengths
+    worst = needed[:-1][total[:-1].argmin(axis=1) == language].max(initial=0)
+    return float((worst + needed[-1]) / 2) if worst else np.inf
 
 
 def phrases(texts: list[str], model: Model) -> tuple[np.ndarray, np.ndarray]:
@@ -173,24 +201,32 @@ def phrases(texts: list[str], model: Model) -> tuple[np.ndarray, np.ndarray]:
 
 
 def classify(texts: list[str | None], model: Model) -> tuple[list[str], np.ndarray]:
-    """The language of each text and a score from 0 to 1.
+    """The language of each text and a score from 0 to 1, as ``assess`` gives them."""
+    return assess(texts, model)[:2]
+
+
+def assess(texts: list[str | None], model: Model) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The language of each text, a score from 0 to 1, and whether the text fits that language.
 
     The score compares the best language with the next: 0.5 when both need
     equally many phrases, nearer to 1 the more the other needs. Texts that are
     null or hold no letter are ``und`` with score 0; ties go to the first
-    language in alphabetical order.
+    language in alphabetical order. Letter junk and texts in a language that
+    wasn't learned don't fit the one that is nearest to them.
     """
     plain = [t or "" for t in texts]
     lengths, total = phrases(plain, model)
     has_letter = np.array([any(map(str.isalpha, t)) for t in plain], dtype=bool)
     if not len(model.languages) or not len(plain):
-        return [UNDETERMINED] * len(plain), np.zeros(len(plain))
+        return [UNDETERMINED] * len(plain), np.zeros(len(plain)), np.zeros(len(plain), dtype=bool)
     best = total.argmin(axis=1)
     ordered = np.sort(total, axis=1)
     first = ordered[:, 0]
     second = ordered[:, 1] if total.shape[1] > 1 else lengths + 1.0
     score = np.where(has_letter, np.clip(second / np.maximum(first + second, 1e-9), 0, 1), 0.0)
-    return [model.languages[b] if ok else UNDETERMINED for b, ok in zip(best, has_letter, strict=True)], score
+    # The last phrase of a block may be cut short, so it doesn't count against the text.
+    fits = has_letter & (first + lengths // -BLOCK <= model.limits[best] * np.maximum(lengths, 1) + SPARE)
+    return [model.languages[b] if ok else UNDETERMINED for b, ok in zip(best, has_letter, strict=True)], score, fits
 
 
 def learn_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> Model:
@@ -200,34 +236,35 @@ def learn_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, sampl
 
 
 def with_language(docs: DataFrame, model: Model, column: str = "language") -> DataFrame:
-    """Add a struct column (lang_pred, score) that depends on the text alone.
+    """Add a struct column (lang_pred, score, fits) that depends on the text alone.
 
     The model (a few MB, bounded by the sample) is sent to the executors once.
     Every other column, and every row, stays as it is.
     """
     sent = small_batches(docs.sparkSession).sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, fits boolean")
     def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             found: list[str] = []
-            scores = []
+            scores, fitting = [], []
             for at in range(0, len(texts), 1000):
-                names, score = classify(texts.iloc[at : at + 1000].tolist(), sent.value)
+                names, score, fits = assess(texts.iloc[at : at + 1000].tolist(), sent.value)
                 found += names
                 scores.append(score)
-            yield pd.DataFrame({"lang_pred": found, "score": np.concatenate(scores) if scores else []})
+                fitting.append(fits)
+            columns = {"score": np.concatenate([[], *scores]), "fits": np.concatenate([np.zeros(0, dtype=bool), *fitting])}
+            yield pd.DataFrame({"lang_pred": found} | columns)
 
     return docs.withColumn(column, language(F.col("text").cast("string")))
 
 
-def keep_known_language(docs: DataFrame, model: Model, min_score: float = 0.5) -> DataFrame:
-    """Documents whose language could be told, with their own columns.
+def keep_known_language(docs: DataFrame, model: Model) -> DataFrame:
+    """Documents in a learned language, with their own columns.
 
-    A document goes when its text is null or holds no letter, or when its
-    score is below ``min_score``.
+    A document goes when its text is null, holds no letter or needs more
+    phrases than texts of the nearest language do.
     """
     name = free_name(docs, "language")
     told = with_language(docs, model, name)
-    keep = (F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)
-    return told.where(keep).drop(name)
+    return told.where(F.col(name)["fits"]).drop(name)

@@ -21,6 +21,7 @@ from touchdown.llm import (
     packing,
     toxicity,
     vector_search,
+    voronoi_join,
 )
 from touchdown.llm import token_counts as token_lengths
 
@@ -98,6 +99,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_search.nearest(vectors, F.col("vec_id") % 50 == 0)
 
 
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth one, in whole numbers."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return voronoi_join.highest_products(vectors, F.col("vec_id") % 100 == 0)
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations into windows, then read them back and describe what was read.
 

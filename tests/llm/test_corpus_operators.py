@@ -6,6 +6,7 @@ The texts, among them the insults, are invented for these tests.
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -98,10 +99,9 @@ def test_sketch_estimates_similarity():
 def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
 
-    rows = [(k, " ".join(_prose(k, 5 + 37 * k % 200))) for k in range(40)] + [(90, None), (91, "don't <|endoftext|> Émile!?"), (91, "again"), (None, "x")]
+    rows = [(k, " ".join(_prose(k, 5 + 37 * k % 200))) for k in range(40)] + [(90, None), (92, "don't <|endoftext|> Émile!?<|startoftext|>x <|ENDOFTEXT|>"), (91, "one"), (91, "again"), (None, "x")]
     got = packing.pack_documents(_docs(spark, rows), WORDS, capacity=256).toPandas()
     tokenizer = Tokenizer.from_file(WORDS)
-    tokenizer.encode_special_tokens = True
     ids = {k: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for k, t in rows if k not in (91, None)}
     for r in got[got.doc_id.isin(list(ids))].itertuples():
         part = ids[int(r.doc_id)][r.start : r.start + r.length]
@@ -171,6 +171,42 @@ def test_main_text_leaves_out_the_rest():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav><p") == ""
 
 
+PARAGRAPH = "This is the text of a paragraph, and it is long enough to be taken for the running text of a page."
+
+
+@pytest.mark.parametrize(
+    "block",
+    [
+        f"<p title=don't>{PARAGRAPH} It isn't over.</p>",
+        f"<p data-a='x>y' title = \"a > b\">{PARAGRAPH}</p>",
+        f"<p title=a=\"b>{PARAGRAPH}</p>",
+        f'<div class="share-of-market">{PARAGRAPH}</div>',
+        f'<div class="searchable research">{PARAGRAPH}</div>',
+        "<h2><a href=/x>A linked heading</a></h2>",
+        f"<p><a href=/x>{PARAGRAPH}</a></p>",
+    ],
+)
+def test_article_text_is_kept(block):
+    text = re.sub(r"(?s)^<.*?>(?=[A-Z])|<[^>]*>", "", block)
+    assert html_text.main_text(f"<body><nav>Menu</nav><article><h1>Title</h1>{block}<p>The end.</article>") == f"Title\n\n{text}\n\nThe end."
+
+
+def test_pages_are_read_back_without_what_surrounds_their_text():
+    rng = random.Random(5)
+    sentence = lambda: " ".join(rng.choices("the of and is in house river walked 3 &amp; <i>green</i> Tür to it".split(), k=rng.randrange(18, 60))) + "."
+    around = [
+        f'<div class="{c}"><p>{PARAGRAPH}</p></div>'
+        for c in ("site-footer", "cookie-notice x", "SidebarLeft", "ad", "comments", "related-posts", "newsletterSignup")
+    ] + [f"<aside>{PARAGRAPH}</aside>", "<ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul>", "<form>Name <input></form>", "<script>'<p>'</script>"]
+    for wrap in ("<article>{}</article>", "<main>{}</main>", "<div>{}</div>"):
+        for _ in range(20):
+            parts = [sentence() for _ in range(rng.randrange(1, 8))]
+            page = "".join(f"<p>{p}</p>" for p in parts)
+            outside = lambda: "".join(rng.sample(around, 3))
+            text = "\n\n".join(p.replace("&amp;", "&").replace("<i>", "").replace("</i>", "") for p in parts)
+            assert html_text.main_text(f"<html><body>{outside()}{wrap.format(page)}{outside()}</body></html>") == text
+
+
 def test_languages_are_told_apart():
     rng = random.Random(3)
     make = lambda parts, n: " ".join("".join(rng.choices(parts, k=3)) for _ in range(n))
@@ -207,11 +243,34 @@ def test_toxicity_reads_clauses(spark):
     rng = random.Random(8)
     clean = [" ".join("".join(rng.choices("bcdfgaeiou", k=7)) for _ in range(60)) for _ in range(200)]
     toxic = [f"{t}. You are a blorken {k}." for k, t in enumerate(clean[:60])]
-    grammar = toxicity.fit(toxic, clean[60:])
+    grammar = toxicity.fit(toxic, [f"{t}. You are a friend." for t in clean[60:]])
     assert any("blorkens".startswith(s.strip()) for s in grammar.stems)
-    match = lambda clause: toxicity.match_clause(clause, grammar)
-    assert [match(c) for c in ("you blorken", "a blorken", "you are not a blorken", "they called her a blorken", "i will kill you", "fine")] == [
-        "insult at someone", "insult", "negated", "reported", "threat at someone", ""]
+    patterns = {
+        "you blorken": "insult at someone",
+        "a blorken": "insult",
+        "blorkens like you": "insult at someone",
+        "not bad, you blorken": "insult at someone",
+        "you are not a blorken": "negated",
+        "they called her a blorken": "reported",
+        "he said, you are a blorken": "reported",
+        "i will kill you": "threat at someone",
+        "we're going to be killing them": "threat at someone",
+        "ich werde dich töten": "threat at someone",
+        "murder them all": "threat at someone",
+        "she killed him": "",
+        "we will kill the process": "threat",
+        "fine": "",
+    }
+    assert {clause: toxicity.match_clause(clause, grammar) for clause in patterns} == patterns
+    of = lambda text: toxicity.score(toxicity.count_patterns(text, grammar)[None], grammar)[0]
+    assert of("You are a blorken.") >= of("A blorken.") > 0.5 and of("I will kill you.") > 0.5
+    assert max(of("You are not a blorken."), of("He said you are a blorken."), of("She killed him.")) < 0.5
+    # The search for offences finds what reading every clause does.
+    parts = [*patterns, "xblorken", "skill", "Blorken-like", "not", ""]
+    for _ in range(200):
+        text = "".join(rng.choice(parts) + rng.choice([". ", "!", "\n", " ", ", "]) for _ in range(6))
+        found = [toxicity.match_clause(c, grammar) for c in re.split(r"[.!?;:\n]", text.lower())]
+        assert toxicity.count_patterns(text, grammar).tolist() == [found.count(name) for name in toxicity.PATTERNS]
     rows = [(1, "What a day. You blorken!"), (2, "What a day."), (3, None), (4, "")]
     kept = toxicity.drop_toxic(_docs(spark, rows), grammar)
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4] and kept.columns == ["doc_id", "text", "kept", "component"]
@@ -221,15 +280,16 @@ def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(400, 8)).astype("float32")
     vectors[100:200] = vectors[100]
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (950, [1.0])]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (401, [1.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = vector_search.nearest(df, F.col("vec_id") % 50 == 0).collect()
     found = {q: [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] for q in range(0, 400, 50)}
     assert len(got) == 40 and found[150] == [100, 101, 102, 103, 104]
-    v = vectors.astype("float64")
+    v = np.vstack([vectors, np.eye(8)[0]]).astype("float64")  # the last vector is shorter and ends in zeros
+    ids = [*range(400), 401]
     for q in (0, 50, 250):
         cosine = v @ v[q] / np.linalg.norm(v, axis=1) / np.linalg.norm(v[q])
-        assert found[q] == [i for i in np.lexsort((np.arange(400), -cosine.round(12))) if i != q][:5]
+        assert found[q] == [ids[i] for i in np.lexsort((ids, -cosine.round(12))) if i != q][:5]
 
 
 def test_no_neighbour_is_lost_among_many_random_vectors(spark):

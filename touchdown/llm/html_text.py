@@ -4,7 +4,8 @@ Markup divides a page into blocks of text. The first pass decides the clear
 ones: menus, adverts and the like by their element or class, link lists by link
 density, running text by its length and share of stop words. The second pass
 gives each ambiguous block, mostly short ones, the label of its nearest decided
-neighbour. Where a page marks its article, only that is considered.
+neighbour. Where a page marks its article, that is taken whole but for what is
+marked as something else inside it.
 """
 
 from __future__ import annotations
@@ -40,20 +41,26 @@ BLOCKS = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Elements and words of class, id or role that mark what isn't the article.
+# Elements that aren't the article, and the words that classes, ids and roles of such blocks are made of.
 ASIDE = frozenset("nav aside footer form menu dialog fieldset".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar nav navbar navigation menu "
     "breadcrumb breadcrumbs footer cookie cookies consent notice notices alert gdpr popup modal overlay newsletter subscribe signup "
-    "login share sharing social related recommended comment comments disqus replies respond widget toolbar pagination pager search".split()
+    "login share sharing social related recommended comment comments disqus replies respond widget toolbar pagination pager search complementary contentinfo".split()
 )
 MASTHEAD = frozenset({"header", "masthead"})  # marks a page's head, but inside an article its title
+# Words that say nothing about a block; "site-footer" is a footer, "share-of-market" isn't there for sharing.
+NEUTRAL_WORDS = frozenset(
+    "site page main global top bottom left right primary secondary mobile sticky inner outer area bar block body box button buttons "
+    "container content group holder icons inline items link links list panel post posts row section slot thread unit wrap wrapper".split()
+)
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN_STYLE = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
+_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""  # quotes count right behind the sign only
+_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|{_VALUE})*+)>|<[!?][^>]*>", re.DOTALL)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_HIDING = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _WORDS = re.compile(r"[^\W\d_]+")
-_PARTS = re.compile(r"[^a-z0-9]+")
+_PARTS = re.compile(r"[^a-z]+")
 
 
 @dataclass
@@ -61,7 +68,7 @@ class Block:
     text: str
     linked: int  # characters inside links
     aside: bool
-    article: int  # number of the article element it lies in; 0 outside of any
+    article: int  # 2 inside an article element, 1 inside the page's main element, else 0
 
 
 @dataclass
@@ -85,18 +92,27 @@ class _Page:
         self.pieces, self.linked = [], 0
 
 
+def _names_aside(name: str, in_article: bool) -> bool:
+    """Whether a class, id or role consists of words for what isn't the article, and neutral ones."""
+    words = {w for w in _PARTS.split(re.sub("([a-z])([A-Z])", r"\1-\2", name).lower()) if w}
+    telling = words - NEUTRAL_WORDS
+    return bool(telling) and telling <= (ASIDE_WORDS if in_article else ASIDE_WORDS | MASTHEAD)
+
+
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ASIDE or tag in MASTHEAD and not in_article:
         return True
-    words = {w for found in _NAMES.findall(attributes) for w in _PARTS.split("".join(found).lower())} if "=" in attributes else set()
-    if tag in ("html", "body", "main", "article"):
+    if tag in ("html", "body", "main") or not attributes.strip():
         return False
-    return bool(words & ASIDE_WORDS) or bool(words & MASTHEAD) and not in_article or bool(_HIDDEN_STYLE.search(attributes))
+    given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in reversed(list(_ATTRIBUTE.finditer(attributes)))}  # the first of equal names counts
+    if "hidden" in given or _HIDING.search(given.get("style", "")):
+        return True
+    return any(_names_aside(html.unescape(name), in_article) for key in ("class", "id", "role") for name in given.get(key, "").split())
 
 
 def blocks(page: str) -> list[Block]:
     """Blocks of visible text in page order; unclosed and stray tags are tolerated."""
-    out, stack, at, articles = _Page(), [_Open("", False, 0, False)], 0, 0
+    out, stack, at = _Page(), [_Open("", False, 0, False)], 0
     while match := _TAG.search(page, at):
         top = stack[-1]
         if text := page[at : match.start()]:
@@ -124,11 +140,8 @@ def blocks(page: str) -> list[Block]:
                 if not any(o.tag in BLOCKS for o in stack[depth + 1 :]):
                     del stack[depth:]
                     top = stack[-1]
-            inside = top.article
-            if tag in ("article", "main") and not top.aside and not inside:
-                articles += 1
-                inside = articles
-            aside = top.aside or _is_aside(tag, attributes, bool(top.article))
+            inside = max(top.article, {"main": 1, "article": 2}.get(tag, 0))
+            aside = top.aside or _is_aside(tag, attributes, top.article == 2)
             stack.append(_Open(tag, aside, inside, tag == "a" or top.link and tag not in BLOCKS))
     out.pieces.append(page[at:])
     out.close(stack[-1])
@@ -137,6 +150,8 @@ def blocks(page: str) -> list[Block]:
 
 def _label(block: Block) -> bool | None:
     """First pass: main text, not main text, or None for ambiguous."""
+    if block.article == 2:
+        return True
     if block.linked > MAX_LINK_DENSITY * len(block.text):
         return False
     words = _WORDS.findall(block.text.lower())
@@ -149,8 +164,8 @@ def _label(block: Block) -> bool | None:
 def main_text(page: str | None) -> str:
     """Main text of a page: its blocks, joined by an empty line; empty for a null page or one without any."""
     found = [b for b in blocks(page or "") if not b.aside]
-    if any(b.article for b in found):
-        found = [b for b in found if b.article]
+    marked = max((b.article for b in found), default=0)
+    found = [b for b in found if b.article == marked]
     first = [_label(b) for b in found]
     decided = [k for k, label in enumerate(first) if label is not None]
     kept, right = [], 0
@@ -168,7 +183,7 @@ def main_text(page: str | None) -> str:
 
 
 def with_main_text(pages: DataFrame, column: str = "text") -> DataFrame:
-    """Add the main text of each row's whole ``html``; all other columns and rows stay."""
+    """Add the main text of each row's whole ``html``, in place of a column of that name; all others stay."""
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -9,6 +9,8 @@ from touchdown.settings import run_dir
 
 FOLDS = 5  # a document is held out when crc32 of its id, as text, is divisible by this
 
+SAMPLED_CHARS = 200_000  # characters of one text in a sample that a model is fitted to, at most
+
 # Bits of the filter that membership_filter() builds: 8 MB, whatever the number of keys.
 FILTER_BITS = 1 << 26
 _BUCKET_BITS = 1 << 15  # bits in one bucket of Spark's bitmap functions
@@ -57,18 +59,23 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def sampled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> list[tuple[str, str]]:
+def sampled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int = SAMPLED_CHARS) -> list[tuple[str, str]]:
     """Different texts of at most ``per_label`` documents a label, as (label, text) pairs on the driver.
 
     ``labels`` has ``doc_id`` and ``label``; documents are chosen by the hash
     of their id, so the choice doesn't depend on partitioning. Only the chosen
-    texts leave their partition.
+    texts leave their partition, each up to ``max_chars``. Hashes are counted in
+    ranges first, so that only documents in the lowest ranges are ranked.
     """
-    known = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("label").cast("string"))
-    ranked = known.selectExpr("*", "row_number() OVER (PARTITION BY label ORDER BY xxhash64(doc_id), doc_id) AS nth")
+    known = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").selectExpr("doc_id", "string(label) AS label", "xxhash64(doc_id) AS hash")
+    ranged = known.withColumn("range", F.shiftright("hash", 54))
+    lower = "coalesce(sum(count) OVER (PARTITION BY label ORDER BY range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+    lowest = ranged.groupBy("label", "range").count().selectExpr("label", "range", f"{lower} AS lower").where(F.col("lower") < per_label)
+    near = ranged.join(F.broadcast(lowest), ["label", "range"])  # 1024 ranges a label at most
+    ranked = near.selectExpr("doc_id", "label", "row_number() OVER (PARTITION BY label ORDER BY hash, doc_id) AS nth")
     chosen = F.broadcast(ranked.where(F.col("nth") <= per_label).drop("nth"))  # per_label rows a label at most
-    rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(chosen, "doc_id").select("label", "text")
-    return sorted({(r.label, r.text) for r in rows.collect()})
+    rows = docs.select("doc_id", F.substring("text", 1, max_chars).alias("text")).where("text IS NOT NULL").join(chosen, "doc_id")
+    return sorted({(r.label, r.text) for r in rows.select("label", "text").collect()})
 
 
 def membership_filter(keys: DataFrame) -> bytes:

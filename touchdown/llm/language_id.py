@@ -28,6 +28,7 @@ from touchdown.llm.corpus import free_name, sampled_texts, small_batches
 
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 100  # documents a language is learned from, at most
+UNSEEN_CHARS = 2_000  # characters of one part of what is left, to which the limit of a language is set
 SAMPLE_CHARS = 24_000  # symbols of them that go into its automaton, at most
 ALPHABET = 62  # most frequent letters, which have a symbol each
 BLOCK = 1024  # a phrase never runs across the border of two blocks of so many symbols
@@ -118,7 +119,7 @@ def fit(texts: list[tuple[str, str]], sample_chars: int = SAMPLE_CHARS) -> Model
     A language's texts take turns of 400 characters, so that one long text
     can't fill its sample.
     """
-    letters = Counter(c for _, text in texts for c in text[:20_000].lower() if c.isalpha())
+    letters = Counter(c for _, text in texts for c in text.lower() if c.isalpha())
     symbols = np.array([_SPELLED if chr(c).isalpha() else _SPACE for c in range(_CODES)], dtype=np.uint8)
     for k, (c, _) in enumerate(letters.most_common(ALPHABET)):
         symbols[ord(c)] = k + 2
@@ -134,7 +135,7 @@ def fit(texts: list[tuple[str, str]], sample_chars: int = SAMPLE_CHARS) -> Model
             pieces += [t[start : start + 400] for t in own if len(t) > start]
             start += 400
         used = int(np.searchsorted(np.cumsum([len(p) + 1 for p in pieces]), sample_chars)) + 1
-        unseen.append(pieces[used:] + [t[start : start + 2000] for t in own])
+        unseen.append(pieces[used:] + [t[k : k + UNSEEN_CHARS] for t in own for k in range(start, len(t), UNSEEN_CHARS)])
         following = _automaton(_letters(" ".join(pieces)[:sample_chars], symbols)[:sample_chars].tolist())
         table = np.zeros((len(following), width), dtype=np.int32)
         table[:] = offset + 1

@@ -18,6 +18,7 @@ import bisect
 import functools
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -46,7 +47,8 @@ class ChunkEncoder:
     space, in order. New chunks that are one Latin word, perhaps with
     punctuation behind it, are encoded together by ``tiktoken``, which is
     several times faster and gives the same ids for single words; any other
-    chunk is left to ``tokenizers``.
+    chunk is left to ``tokenizers``, and so are texts that name a special token,
+    which becomes that token.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -57,9 +59,9 @@ class ChunkEncoder:
 
         self.cache: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         spec = json.loads(tokenizer_json)
         special = {t["content"] for t in spec["added_tokens"]}
+        self.special = re.compile(b"|".join(re.escape(s.encode()) for s in special) or rb"(?!)")
         shown = byte_letters()  # a zero byte stands for the end-of-word mark; no word holds one
         ranks = {}
         for token, rank in spec["model"]["vocab"].items():
@@ -106,13 +108,18 @@ class ChunkEncoder:
         """Little-endian 32-bit ids of each text; null counts as empty."""
         if len(self.cache) > CACHED_CHUNKS:
             self.cache.clear()
-        chunks = [(t or b"").lower().split() for t in texts]  # of bytes, lower() changes A to Z only
+        whole = {k: t for k, t in enumerate(texts) if t and self.special.search(t)}
+        chunks = [b"" if k in whole else (t or b"") for k, t in enumerate(texts)]
+        chunks = [t.lower().split() for t in chunks]  # of bytes, lower() changes A to Z only
         found = [list(map(self.cache.get, c)) for c in chunks]
         new: set[bytes] = set()
         for c, ids in zip(chunks, found, strict=True):
             new.update(compress(c, map(not_, ids)))
         self._learn(new)
-        return [b"".join([i or self.cache[k] for i, k in zip(ids, c, strict=True)]) for c, ids in zip(chunks, found, strict=True)]
+        encoded = [b"".join([i or self.cache[k] for i, k in zip(ids, c, strict=True)]) for c, ids in zip(chunks, found, strict=True)]
+        for k, ids in zip(whole, self._slowly(list(whole.values())), strict=True):
+            encoded[k] = ids
+        return encoded
 
 
 def byte_letters() -> dict[str, int]:

@@ -69,12 +69,13 @@ class Ranking:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` of the vectors that take part; those of the most frequent dimension."""
+    """``vec_id`` and ``embedding`` of the vectors that take part, shorter ones with zeros up to the longest."""
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where("vec_id IS NOT NULL").where(finite & F.exists("embedding", lambda x: x != 0))
-    sizes = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    return rows.where(F.size("embedding") == (sizes[0].n if sizes else 0))
+    longest = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
+    zeros = F.array_repeat(F.lit(0).cast(rows.schema["embedding"].dataType.elementType), F.lit(longest) - F.size("embedding"))
+    return rows.withColumn("embedding", F.concat("embedding", zeros))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -116,8 +117,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on
     its rows. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``;
-    ties go to the smaller ``vec_id``. Vectors that are null, zero, of another
-    dimension than most or hold a null or non-finite component take no part.
+    ties go to the smaller ``vec_id``. Vectors that are null, zero or hold a
+    null or non-finite component take no part; shorter ones end in zeros.
     Rows that repeat an id and vector are one. No rows give no rows.
 
     Of equal vectors only the k + 1 smallest ids are compared: the others rank

@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchdown.operators.sessions import ARRIVAL_ORDER
-from touchdown.settings import SESSION_BUCKET_SECONDS
+from touchdown.operators.sessions import ARRIVAL_ORDER, time_slice
 
 LINK_SECONDS = 3600  # a longer silence ends a flight
 
 
-def find_flights(reports: DataFrame, link_seconds: int = LINK_SECONDS, bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
+def find_flights(reports: DataFrame, link_seconds: int = LINK_SECONDS, bucket_seconds: int | None = None) -> DataFrame:
     """One row per flight: a longest run of airborne reports, each linked to the next.
 
     ``reports`` has ``event_time`` and may hold copies (equal msg_seq and pos).
@@ -29,7 +28,7 @@ def find_flights(reports: DataFrame, link_seconds: int = LINK_SECONDS, bucket_se
     """
     link = link_seconds * 1_000_000
     df = reports.withColumn("_t", F.unix_micros("event_time")).where("icao24 IS NOT NULL AND _t IS NOT NULL")
-    df = df.withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * 1_000_000)))
+    df = df.withColumn("_b", time_slice(df, "icao24", bucket_seconds))
     order = ["_t", *ARRIVAL_ORDER]
     inside = Window.partitionBy("icao24", "_b").orderBy(*order)
     same = (F.lag("msg_seq").over(inside) == F.col("msg_seq")) & (F.lag("pos").over(inside) == F.col("pos"))

@@ -14,16 +14,21 @@ size; the bucket only decides how the work is spread.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchdown.functions.reports import event_time
-from touchdown.settings import SESSION_BUCKET_SECONDS, SESSION_GAP_SECONDS
+from touchdown.settings import SESSION_GAP_SECONDS, SESSION_SLICE_SECONDS, estimated_bytes
 
 ARRIVAL_ORDER = ("msg_seq", "pos")
 
+BUSY_SLICE_ROWS = 2_000_000  # reports of one key in an hour above which its slices are cut shorter
+BUSY_SPLIT = 6  # into so many parts
+MOST_BUSY_KEYS = 1000  # keys with shorter slices, at most; the others' slices only take longer
+COUNTED_BYTES = 64 << 30  # input below this size isn't counted: no hour of one key can be busy enough to matter
+
 
 def distinct_reports(state_vectors: DataFrame) -> DataFrame:
     """One row per stored report: rows equal in (msg_seq, pos) are copies of one load."""
@@ -35,12 +40,38 @@ def with_event_time(reports: DataFrame, fallback: str = "ingest_ts") -> DataFram
     return reports.withColumn("event_time", event_time("last_contact", fallback))
 
 
+def time_slice(
+    reports: DataFrame,
+    key: str,
+    bucket_seconds: int | None = None,
+    busy: int = BUSY_SLICE_ROWS,
+    counted_bytes: int = COUNTED_BYTES,
+) -> Column:
+    """The time slice that a row with ``_t`` (µs) falls in, with slices as long as the key's load allows.
+
+    Slices last an hour, but a sixth of that for keys with more than ``busy``
+    reports a slice, such as an unset address that many aircraft transmit. Keys
+    are counted only where the input is large enough to have such slices; they
+    are few, as each holds that many rows. Results don't depend on the slices.
+    """
+    if bucket_seconds is not None:
+        return F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000))
+    width = F.lit(SESSION_SLICE_SECONDS * 1_000_000)
+    if estimated_bytes(reports) > counted_bytes:
+        hour = F.floor(F.col("_t") / width)
+        slices = reports.where(F.col(key).isNotNull()).groupBy(key, hour.alias("_hour")).count()
+        heavy = [r[0] for r in slices.where(F.col("count") > busy).select(key).distinct().limit(MOST_BUSY_KEYS).collect()]
+        if heavy:
+            width = F.when(F.col(key).isin(heavy), width / BUSY_SPLIT).otherwise(width)
+    return F.floor(F.col("_t") / width)
+
+
 def assign_sessions(
     reports: DataFrame,
     key: str = "icao24",
     time_col: str = "event_time",
     gap_seconds: int = SESSION_GAP_SECONDS,
-    bucket_seconds: int = SESSION_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
     tiebreak: Sequence[str] = ARRIVAL_ORDER,
     flag: str | None = "on_ground",
     drop_copies: bool = False,
@@ -65,7 +96,8 @@ def assign_sessions(
     """
     gap = F.lit(gap_seconds * 1_000_000)
     t = F.unix_micros(F.col(time_col))
-    df = reports.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
+    df = reports.withColumn("_t", t)
+    df = df.withColumn("_b", time_slice(df, key, bucket_seconds))
     inside = Window.partitionBy(key, "_b").orderBy("_t", *tiebreak)
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
     if drop_copies:
@@ -114,50 +146,68 @@ def summarise_sessions(
     payload: Sequence[str] = (),
     key: str = "icao24",
     gap_seconds: int = SESSION_GAP_SECONDS,
-    bucket_seconds: int = SESSION_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
     drop_copies: bool = False,
+    events: Sequence[str] = ("landing",),
+    counts: Mapping[str, Column] | None = None,
+    largest: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per session, from a single pass over the reports.
 
-    Every (key, time bucket) is ordered once and reduced to a row for each
+    Every (key, time slice) is ordered once and reduced to a row for each
     stretch of reports without a gap. Only these rows, few even for an address
-    that never falls silent, are then merged across buckets. Returns the key,
-    ``session_start``, ``session_end`` (last event time + gap), ``n_reports``
-    and ``landing``: ``payload`` of the first ground report after an airborne
-    one, or NULL. Reports without key or event time belong to no session.
+    that never falls silent, are then merged across slices. Returns the key,
+    ``session_start``, ``last_seen``, ``session_end`` (that plus the gap),
+    ``n_reports`` and for each of ``events`` the ``payload`` of a report, or
+    NULL: ``landing`` is the first ground report after an airborne one,
+    ``departure`` the first airborne report after one on the ground. ``counts``
+    adds the number of reports that meet each condition, ``largest`` the largest
+    value of each expression. Reports without key or event time belong to no session.
     """
+    counts, largest = dict(counts or {}), dict(largest or {})
     gap = gap_seconds * 1_000_000
     df = reports.withColumn("_t", F.unix_micros("event_time")).where(F.col(key).isNotNull() & F.col("_t").isNotNull())
-    df = df.withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * 1_000_000)))
+    df = df.withColumn("_b", time_slice(df, key, bucket_seconds))
     inside = Window.partitionBy(key, "_b").orderBy("_t", *ARRIVAL_ORDER)
     if drop_copies:
         same = (F.lag("msg_seq").over(inside) == F.col("msg_seq")) & (F.lag("pos").over(inside) == F.col("pos"))
         df = df.withColumn("_copy", F.coalesce(same, F.lit(False))).where(~F.col("_copy"))
     opens = F.when(F.coalesce(F.col("_t") - F.lag("_t").over(inside) > gap, F.lit(True)), F.col("_t"))
-    airborne = F.when(~F.col("on_ground"), F.col("_t"))
     df = df.withColumn("_opens", opens).withColumn("_start", F.max("_opens").over(inside))
-    df = df.withColumn("_airborne", F.max(airborne).over(inside.rowsBetween(Window.unboundedPreceding, -1)))
     report = F.struct("_t", *ARRIVAL_ORDER, F.struct(*payload).alias("report") if payload else F.lit(None).alias("report"))
-    stretches = df.groupBy(key, "_b", "_start").agg(
-        F.max("_t").alias("_last"),
-        F.count(F.lit(1)).alias("_n"),
-        F.max(airborne).isNotNull().alias("_flies"),
-        F.min(F.when(F.col("on_ground"), report)).alias("_ground"),
-        F.min(F.when(F.col("on_ground") & (F.col("_airborne") >= F.col("_start")), report)).alias("_landing"),
-    )
+    aggs = [F.max("_t").alias("_last"), F.count(F.lit(1)).alias("n_reports")]
+    aggs += [F.count_if(c).alias(name) for name, c in counts.items()] + [F.max(c).alias(name) for name, c in largest.items()]
+    for event in events:
+        is_it = F.col("on_ground") if event == "landing" else ~F.col("on_ground")
+        before = F.when(~is_it, F.col("_t"))
+        df = df.withColumn(f"_before_{event}", F.max(before).over(inside.rowsBetween(Window.unboundedPreceding, -1)))
+        aggs += [
+            F.max(before).isNotNull().alias(f"_opens_{event}"),
+            F.min(F.when(is_it, report)).alias(f"_first_{event}"),
+            F.min(F.when(is_it & (F.col(f"_before_{event}") >= F.col("_start")), report)).alias(f"_{event}"),
+        ]
+    stretches = df.groupBy(key, "_b", "_start").agg(*aggs)
     across = Window.partitionBy(key).orderBy("_start")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     opens = F.when(F.coalesce(F.col("_start") - F.lag("_last").over(across) > gap, F.lit(True)), F.col("_start"))
     merged = stretches.withColumn("_opens", opens).withColumn("_session", F.max("_opens").over(across))
-    flown = F.max(F.when(F.col("_flies"), F.col("_start")))
-    merged = merged.withColumn("_flown", flown.over(across.rowsBetween(Window.unboundedPreceding, -1)))
-    landing = F.when(F.col("_flown") >= F.col("_session"), F.col("_ground")).otherwise(F.col("_landing"))
-    sessions = merged.groupBy(key, "_session").agg(F.max("_last").alias("_last"), F.sum("_n").alias("n_reports"), F.min(landing).alias("_l"))
+    found = []
+    for event in events:
+        opened = F.max(F.when(F.col(f"_opens_{event}"), F.col("_start"))).over(earlier)
+        merged = merged.withColumn(f"_opened_{event}", opened)
+        chosen = F.when(F.col(f"_opened_{event}") >= F.col("_session"), F.col(f"_first_{event}")).otherwise(F.col(f"_{event}"))
+        found.append(F.min(chosen).alias(f"_{event}"))
+    totals = [F.sum(c).alias(c) for c in ("n_reports", *counts)] + [F.max(c).alias(c) for c in largest]
+    sessions = merged.groupBy(key, "_session").agg(F.max("_last").alias("_last"), *totals, *found)
     return sessions.select(
         key,
         F.timestamp_micros("_session").alias("session_start"),
+        F.timestamp_micros("_last").alias("last_seen"),
         F.timestamp_micros(F.col("_last") + gap).alias("session_end"),
         "n_reports",
-        F.col("_l.report").alias("landing"),
+        *counts,
+        *largest,
+        *[F.col(f"_{event}.report").alias(event) for event in events],
     )
 
 
@@ -270,7 +320,7 @@ def with_previous(
     rows: DataFrame,
     columns: Sequence[str],
     key: str = "icao24",
-    bucket_seconds: int = SESSION_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
     tiebreak: Sequence[str] = ARRIVAL_ORDER,
 ) -> DataFrame:
     """Add ``_prev``: a struct of ``_t`` and ``columns`` from the previous row of the same key.
@@ -281,7 +331,7 @@ def with_previous(
     fit in one task. ``_prev`` is NULL for a key's first row.
     """
     fields = ["_t", *[c for c in tiebreak], *[c for c in columns if c not in ("_t", *tiebreak)]]
-    df = rows.withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
+    df = rows.withColumn("_b", time_slice(rows, key, bucket_seconds))
     inside = Window.partitionBy(key, "_b").orderBy("_t", *tiebreak)
     row = F.struct(*[F.col(c) for c in fields])
     df = df.withColumn("_local", F.lag(row).over(inside))

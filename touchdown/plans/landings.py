@@ -54,7 +54,7 @@ def event_time_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aircraft_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per aircraft session: start, end (last report + 180 s) and report count."""
     reports = with_event_time(common.state_vectors(spark, tables_dir))
-    return summarise_sessions(reports, drop_copies=True).drop("landing")
+    return summarise_sessions(reports, drop_copies=True, events=()).drop("last_seen")
 
 
 DETECT_PAYLOAD = ["event_time", "msg_seq", "pos", "callsign", "latitude", "longitude", "last_contact"]

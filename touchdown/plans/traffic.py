@@ -11,10 +11,10 @@ from touchdown.operators.lookup import airport_cells, bounded_broadcast, lookup_
 from touchdown.operators.sessions import (
     with_event_time,
     archive_reports,
-    detect_departures,
     detect_landings,
     distinct_reports,
     sessionized_archive,
+    summarise_sessions,
     with_previous,
 )
 from touchdown.plans import common
@@ -33,7 +33,7 @@ def _sessioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _landings_with_airport(spark: SparkSession, tables_dir: str, payload=("event_time", "latitude", "longitude")):
-    landings = detect_landings(_sessioned(spark, tables_dir), list(payload))
+    landings = common.archive_landings(common.state_vectors(spark, tables_dir), list(payload))
     return lookup_airport(landings, common.airports(spark, tables_dir))
 
 
@@ -57,43 +57,27 @@ def busiest_airports_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("rank", "airport_id", "airport", "iata", "n_landings")
 
 
-def _session_stats(sessioned: DataFrame) -> DataFrame:
-    return sessioned.groupBy("icao24", "session_start").agg(
-        F.timestamp_micros(F.max("_t") + F.lit(GAP_US)).alias("session_end"),
-        F.timestamp_micros(F.max("_t")).alias("_last_seen"),
-        F.count(F.lit(1)).alias("n_reports"),
-        _count_if(F.col("on_ground")).alias("n_ground"),
-        _count_if(~F.col("on_ground")).alias("n_airborne"),
-        F.max("baro_altitude").alias("max_baro_altitude"),
-    )
-
-
-def _with_landed(stats: DataFrame, sessioned: DataFrame) -> DataFrame:
-    landed = detect_landings(sessioned, ["event_time"]).select("icao24", "session_start", F.lit(True).alias("landed"))
-    return stats.join(landed, ["icao24", "session_start"], "left").withColumn(
-        "landed", F.coalesce("landed", F.lit(False))
-    )
+def _sessions(spark: SparkSession, tables_dir: str, payload=(), **kwargs) -> DataFrame:
+    """One row per session of the archive, from one pass over the reports."""
+    return summarise_sessions(with_event_time(common.state_vectors(spark, tables_dir)), payload, drop_copies=True, **kwargs)
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per session: end, report counts on the ground and airborne, top altitude and whether it landed."""
-    sessioned = _sessioned(spark, tables_dir)
-    out = _with_landed(_session_stats(sessioned), sessioned)
-    return out.select(
-        "icao24", "session_start", "session_end", "n_reports", "n_ground", "n_airborne", "max_baro_altitude", "landed"
-    )
+    kinds = {"n_ground": F.col("on_ground"), "n_airborne": ~F.col("on_ground")}
+    out = _sessions(spark, tables_dir, ["pos"], counts=kinds, largest={"max_baro_altitude": F.col("baro_altitude")})
+    columns = ["icao24", "session_start", "session_end", "n_reports", *kinds, "max_baro_altitude"]
+    return out.select(*columns, F.col("landing").isNotNull().alias("landed"))
 
 
 def aircraft_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per aircraft: reports, sessions, landings, first and last time seen."""
-    sessioned = _sessioned(spark, tables_dir)
-    per_session = _with_landed(_session_stats(sessioned), sessioned)
-    return per_session.groupBy("icao24").agg(
+    return _sessions(spark, tables_dir, ["pos"]).groupBy("icao24").agg(
         F.sum("n_reports").cast("bigint").alias("n_reports"),
         F.count(F.lit(1)).alias("n_sessions"),
-        _count_if(F.col("landed")).alias("n_landings"),
+        F.count_if(F.col("landing").isNotNull()).alias("n_landings"),
         F.min("session_start").alias("first_seen"),
-        F.max("_last_seen").alias("last_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
 
 
@@ -119,27 +103,27 @@ def touch_and_go_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _departures_with_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sessions = _sessions(spark, tables_dir, ["event_time", "latitude", "longitude"], events=["departure"])
+    departures = sessions.where(F.col("departure").isNotNull()).select("icao24", "session_start", "departure.*")
+    return lookup_airport(departures, common.airports(spark, tables_dir))
+
+
 def departures_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per session, the first airborne report after the first ground one, with its grid-cell airport."""
-    departures = detect_departures(_sessioned(spark, tables_dir), ["event_time", "latitude", "longitude"])
-    looked = lookup_airport(departures, common.airports(spark, tables_dir))
-    return looked.select("icao24", "session_start", "event_time", "latitude", "longitude", "airport_id")
+    return _departures_with_airport(spark, tables_dir).select("icao24", "session_start", "event_time", "latitude", "longitude", "airport_id")
 
 
 def route_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights between airport pairs: sessions that depart from one airport and land at another."""
-    sessioned = _sessioned(spark, tables_dir)
     airports = common.airports(spark, tables_dir)
-    payload = ["_t", "msg_seq", "pos", "latitude", "longitude"]
-    dep = lookup_airport(detect_departures(sessioned, payload), airports).select(
-        "icao24", "session_start", F.struct("_t", "msg_seq", "pos").alias("_dord"), F.col("airport_id").alias("from_airport")
-    )
-    arr = lookup_airport(detect_landings(sessioned, payload), airports).select(
-        "icao24", "session_start", F.struct("_t", "msg_seq", "pos").alias("_aord"), F.col("airport_id").alias("to_airport")
-    )
-    flights = dep.join(arr, ["icao24", "session_start"]).where(
-        (F.col("_aord") > F.col("_dord")) & F.col("from_airport").isNotNull() & F.col("to_airport").isNotNull()
-    )
+    sessions = _sessions(spark, tables_dir, ["event_time", "msg_seq", "pos", "latitude", "longitude"], events=["departure", "landing"])
+    order = ["event_time", "msg_seq", "pos"]
+    later = F.struct(*[f"landing.{c}" for c in order]) > F.struct(*[f"departure.{c}" for c in order])
+    later = F.col("landing").isNotNull() & F.col("departure").isNotNull() & later
+    both = sessions.where(later).select("icao24", "landing", "departure.latitude", "departure.longitude")
+    left = lookup_airport(both, airports).select("icao24", "landing.latitude", "landing.longitude", F.col("airport_id").alias("from_airport"))
+    flights = lookup_airport(left, airports).withColumnRenamed("airport_id", "to_airport").where("from_airport IS NOT NULL AND to_airport IS NOT NULL")
     return flights.groupBy("from_airport", "to_airport").agg(
         F.count(F.lit(1)).alias("n_flights"), F.countDistinct("icao24").alias("n_aircraft")
     )
@@ -210,7 +194,7 @@ def altitude_profile_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_airport_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landing's nearest airport within 25 km (ties to the smaller id), with the distance."""
-    landings = detect_landings(_sessioned(spark, tables_dir), ["latitude", "longitude"])
+    landings = common.archive_landings(common.state_vectors(spark, tables_dir), ["latitude", "longitude"])
     matched = nearest_airport(landings, common.airports(spark, tables_dir), radius_km=25.0)
     return matched.select("icao24", "session_start", "airport_id", "distance_km")
 
@@ -428,8 +412,6 @@ def heavy_hitter_aircraft(spark: SparkSession, tables_dir: str, share: float = 0
 
 def departures_per_airport_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departures and distinct aircraft per airport (-1 for none) and UTC day: the mirror of arrivals."""
-    departures = detect_departures(_sessioned(spark, tables_dir), ["event_time", "latitude", "longitude"])
-    looked = lookup_airport(departures, common.airports(spark, tables_dir))
-    return looked.groupBy(
+    return _departures_with_airport(spark, tables_dir).groupBy(
         F.coalesce("airport_id", F.lit(-1)).alias("airport_id"), F.to_date("event_time").alias("day")
     ).agg(F.count(F.lit(1)).alias("n_departures"), F.countDistinct("icao24").alias("n_aircraft"))

@@ -6,14 +6,14 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Timing constants of the landing job.
 SESSION_GAP_SECONDS = 180  # silence that ends an aircraft session
 WATERMARK_DELAY_SECONDS = 60  # how far the streaming watermark trails the feed clock
 MESSAGE_TTL_SECONDS = 3600  # a message older than this when consumed has expired
 FUTURE_TOLERANCE_SECONDS = 60  # reports dated further past their ingest time are quarantined
-SESSION_BUCKET_SECONDS = 600  # time slice used to split hot aircraft across tasks
+SESSION_SLICE_SECONDS = 3600  # time slice by which an aircraft's reports are split across tasks
 
 # Subscription pattern of the feed: "state-vectors" followed by zero or more dot-separated words.
 TOPIC_PATTERN = r"^state-vectors(\..*)?$"
@@ -41,6 +41,11 @@ def session_conf(spark: SparkSession, key: str, default: str | None = None) -> s
     return value if value not in (None, "") else default
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size of a DataFrame's rows as Spark estimates it from its files, without running a job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Root folder for checkpoints and intermediate tables.
 

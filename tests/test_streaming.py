@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import T0, body, messages_df, report
 from touchdown.streaming import jobs
+from touchdown.streaming.storage import exists
 
 
 def _write_file(spark, folder, messages, first_seq):
@@ -66,3 +67,30 @@ def test_late_reports_are_dropped_and_never_reopen_sessions(spark):
     assert [r[0] for r in results[2]] == ["yyyyyy"]
     late = spark.read.parquet(f"{work}/late")
     assert late.count() == 3
+
+
+def test_sessions_close_by_wall_clock_while_the_feed_is_silent(spark):
+    from touchdown import schemas
+
+    root = tempfile.mkdtemp(prefix="touchdown-stream-")
+    spark.createDataFrame([(1, None, None, None, None, "A", 52.36, 13.50)], schemas.AIRPORTS).write.parquet(f"{root}/airports")
+    now = int(time.time())
+    states = [report(icao24="aaaaaa", last_contact=now - 260, on_ground=False), report(icao24="aaaaaa", last_contact=now - 200, on_ground=True)]
+    _write_file(spark, f"{root}/feed", [(body(states, time=now - 200), now - 200)], 1)  # the session ends 240 s after its last report
+    live = {"available_now": False, "processing_time": "1 second"}
+    queries = [
+        jobs.stamp_feed(spark, f"{root}/feed", f"{root}/work", wall_clock=True, **live),
+    ]
+    try:
+        while not exists(spark, f"{root}/work/stamped"):
+            time.sleep(1)
+        queries.append(jobs.landing_sessions(spark, f"{root}/work", f"{root}/airports", F.lit("2026-01-01 00:00:00"), **live))
+        found = []
+        while not found and time.time() < now + 240 and all(q.isActive for q in queries):
+            time.sleep(3)
+            found = jobs.arrivals(spark, f"{root}/work").collect() if exists(spark, f"{root}/work/arrivals") else []
+        assert [(r.icao24, r.airport_id) for r in found] == [("aaaaaa", 1)]
+        assert time.time() >= now + 40
+    finally:
+        for query in queries:
+            query.stop()

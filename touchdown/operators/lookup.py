@@ -41,6 +41,25 @@ def airport_cells(airports: DataFrame) -> DataFrame:
     )
 
 
+def lookup_listed_airport(df: DataFrame, lists: DataFrame, at: str) -> DataFrame:
+    """Add ``airport_id`` from the airport list in force at each row's time ``at``.
+
+    ``lists`` holds airports as :func:`lookup_airport` takes them. With a column
+    ``valid_from`` it holds several lists; each is in force from that time on
+    until the next one, and the first one (NULL) from the beginning.
+    """
+    if "valid_from" not in lists.columns:
+        return lookup_airport(df, lists)
+    since = [r[0] for r in lists.select(F.unix_micros("valid_from")).distinct().collect() if r[0] is not None]
+    changes = F.lit(since).cast("array<long>")  # one entry a list
+    listed = df.withColumn("_list", F.size(F.filter(changes, lambda t: t <= F.unix_micros(at))))
+    placed = with_cells(lists.where("latitude IS NOT NULL AND longitude IS NOT NULL"))
+    placed = placed.withColumn("_list", F.size(F.filter(changes, lambda t: t <= F.unix_micros("valid_from"))))
+    placed = placed.withColumn("_list", F.when(F.col("valid_from").isNull(), 0).otherwise(F.col("_list")))
+    cells = bounded_broadcast(placed.groupBy("_list", "lat_cell", "lon_cell").agg(F.min("id").cast("int").alias("airport_id")))
+    return with_cells(listed).join(cells, ["_list", "lat_cell", "lon_cell"], "left").drop("_list", "lat_cell", "lon_cell")
+
+
 def lookup_airport(df: DataFrame, airports: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Add ``airport_id``: the airport of the row's grid cell, NULL when none or a coordinate is NULL.
 

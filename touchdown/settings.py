@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,17 @@ def session_conf(spark: SparkSession, key: str, default: str | None = None) -> s
     return value if value not in (None, "") else default
 
 
+def with_retries(action, retries: int = 5, backoff_seconds: float = 1.0):
+    """Call ``action`` until it succeeds, waiting longer each time; the last failure is raised."""
+    for attempt in range(retries + 1):
+        try:
+            return action()
+        except Exception:
+            if attempt == retries:
+                raise
+            time.sleep(backoff_seconds * 2**attempt)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The size of a DataFrame's rows as Spark estimates it from its files, without running a job."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

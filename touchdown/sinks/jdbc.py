@@ -8,21 +8,10 @@ id is not in the target yet, in one statement.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame
 
 from touchdown.schemas import INSERTED_COLUMNS
-
-
-def _with_retries(action, retries: int, backoff_seconds: float):
-    for attempt in range(retries + 1):
-        try:
-            return action()
-        except Exception:
-            if attempt == retries:
-                raise
-            time.sleep(backoff_seconds * (2**attempt))
+from touchdown.settings import with_retries
 
 
 def append_rows(rows: DataFrame, url: str, table: str = "flight_data", properties: dict | None = None,
@@ -31,7 +20,7 @@ def append_rows(rows: DataFrame, url: str, table: str = "flight_data", propertie
     props = dict(properties or {})
     props["batchsize"] = str(batch_size)
     out = rows.select(*INSERTED_COLUMNS)
-    _with_retries(lambda: out.write.mode("append").jdbc(url, table, properties=props), retries, backoff_seconds)
+    with_retries(lambda: out.write.mode("append").jdbc(url, table, properties=props), retries, backoff_seconds)
 
 
 def _execute(spark, url: str, statement: str, properties: dict) -> None:
@@ -62,4 +51,4 @@ def upsert_rows(rows: DataFrame, url: str, table: str = "flight_data", staging_t
         f"INSERT INTO {table} ({names}) SELECT {select} FROM {staging_table} s "
         f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.id = s.id)"
     )
-    _with_retries(lambda: _execute(rows.sparkSession, url, statement, props), retries, backoff_seconds)
+    with_retries(lambda: _execute(rows.sparkSession, url, statement, props), retries, backoff_seconds)

@@ -67,6 +67,11 @@ def stream_messages(spark: SparkSession, folder: str, max_files_per_trigger: int
     )
 
 
+def clock_ticks(spark: SparkSession) -> DataFrame:
+    """The wall clock as a stream: one row a second with nothing but ``ingest_ts``, the time."""
+    return spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.col("timestamp").alias("ingest_ts"))
+
+
 def stream_state_vectors(spark: SparkSession, folder: str, max_files_per_trigger: int = 8) -> DataFrame:
     """The report archive read as a stream of Parquet files in a folder."""
     return (

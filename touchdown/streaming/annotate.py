@@ -7,10 +7,15 @@ by 60 s. This stage runs in ``foreachBatch``: it carries the latest clock of
 earlier micro-batches in a one-row-per-batch log, takes a prefix maximum
 over the messages of the batch in arrival order, and writes each kept
 report with ``watermark`` (before its message), ``run_clock`` (latest clock up
-to and including its message) and ``late``. The consumed snapshots of a
-micro-batch also yield one heartbeat row (``heartbeat`` true, ``icao24`` NULL)
-with the latest snapshot time, so idle feeds still move the clock. Rejected and future-dated
-reports go to quarantine tables.
+to and including its message), ``batch_clock`` (latest clock of earlier
+micro-batches) and ``late``. Each micro-batch also yields one heartbeat row
+(``heartbeat`` true, ``icao24`` NULL), so idle feeds still move the clock. Rows of one
+aircraft share a file, so a reader may take a batch's files one by one.
+Rejected and future-dated reports go to quarantine tables.
+
+With ``wall_clock`` the clock is not the feed's own but the time at which
+messages are consumed: a message's clock is the latest ``ingest_ts`` so far, its own
+included. Snapshot and event times don't move it.
 """
 
 from __future__ import annotations
@@ -43,6 +48,7 @@ STAMPED_COLUMNS = [
     "heading",
     "watermark",
     "run_clock",
+    "batch_clock",
     "heartbeat",
     "late",
 ]
@@ -69,19 +75,21 @@ def _future(reports: DataFrame) -> DataFrame:
     return reports.withColumn("future", F.col("event_time") > limit)
 
 
-def stamp(reports: DataFrame, clocks: DataFrame, carried) -> DataFrame:
+def stamp(reports: DataFrame, clocks: DataFrame, carried, wall_clock: bool = False) -> DataFrame:
     """Attach per-message watermark, running clock and the session lateness flag to report rows.
 
     ``clocks`` has one row per message (msg_seq, clock_us). ``carried`` is the
-    latest clock of earlier batches (µs) or None.
+    latest clock of earlier batches (µs) or None. The feed's clock counts from
+    the next message on, the wall clock from its own.
     """
     scanned = prefix_max(clocks, "msg_seq", "clock_us", "_prev")
     carry = F.lit(carried).cast("bigint")
     before = F.greatest(F.col("_prev"), carry)
     marks = scanned.select(
         "msg_seq",
-        F.timestamp_micros(before - F.lit(DELAY_US)).alias("watermark"),
+        F.timestamp_micros((F.greatest(before, "clock_us") if wall_clock else before) - F.lit(DELAY_US)).alias("watermark"),
         F.timestamp_micros(F.greatest(before, F.col("clock_us"))).alias("run_clock"),
+        F.timestamp_micros(carry).alias("batch_clock"),
     )
     out = reports.join(marks, "msg_seq", "left")
     late = F.unix_micros("event_time") + F.lit(GAP_US) <= F.unix_micros("watermark")
@@ -95,9 +103,42 @@ def _one_heartbeat(stamped: DataFrame) -> DataFrame:
     return stamped.where("NOT heartbeat").unionByName(beat)
 
 
-def stamp_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Process one micro-batch of feed messages (use with ``foreachBatch``)."""
+def write_tick(spark, out_dir: str, batch_id: int, clock_us: int) -> None:
+    """Write a heartbeat that moves the clock although no message came.
+
+    Readers take files in the order they were written, so they have seen every
+    earlier row by then.
+    """
+    at = F.timestamp_micros(F.lit(clock_us))
+    known = {"heartbeat": F.lit(True), "late": F.lit(False)} | dict.fromkeys(["event_time", "ingest_ts", "run_clock", "batch_clock"], at)
+    kinds = {f.name: f.dataType for f in stamped_schema()}
+    row = spark.range(1).select(*[known.get(c, F.lit(None).cast(kinds[c])).alias(c) for c in STAMPED_COLUMNS])
+    write_batch_once(row, f"{out_dir}/stamped", batch_id)
+
+
+def run_clock_on(spark, out_dir: str, seconds: int = 0) -> None:
+    """At the end of the input, let readers see the latest clock, or one some seconds later."""
+    if exists(spark, f"{out_dir}/clock"):
+        n, latest = spark.read.parquet(f"{out_dir}/clock").agg(F.max("batch_id"), F.max("clock_us")).first()
+        if latest is not None:
+            write_tick(spark, out_dir, -1 - n, latest + seconds * 1_000_000)
+
+
+def stamp_feed_batch(batch: DataFrame, batch_id: int, out_dir: str, wall_clock: bool = False) -> None:
+    """Process one micro-batch of feed messages (use with ``foreachBatch``).
+
+    Rows without a ``msg_seq`` are ticks of the wall clock. They count only when
+    no message came with them: then the feed is silent, and not behind.
+    """
     spark = batch.sparkSession
+    if wall_clock:
+        tick = batch.where("msg_seq IS NULL").agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
+        batch = batch.where("msg_seq IS NOT NULL")
+        if tick is not None and batch.isEmpty():
+            clock = max(tick, _carried_clock(spark, f"{out_dir}/clock", batch_id) or tick)
+            write_tick(spark, out_dir, batch_id, clock)
+            write_batch_once(spark.createDataFrame([(clock,)], "clock_us bigint"), f"{out_dir}/clock", batch_id)
+            return
     batch = batch.persist()
     consumed = filter_expired(filter_topic(batch))
     env = parse_envelope(consumed).where(~F.col("malformed"))
@@ -121,11 +162,12 @@ def stamp_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         F.lit(True).alias("heartbeat"),
     )
     rows = kept.select(*beats.columns).unionByName(beats)
-    clocks = rows.groupBy("msg_seq").agg(F.max(F.unix_micros("event_time")).alias("clock_us")).persist()
+    moved_by = (batch, "ingest_ts") if wall_clock else (rows, "event_time")
+    clocks = moved_by[0].groupBy("msg_seq").agg(F.max(F.unix_micros(moved_by[1])).alias("clock_us")).persist()
     clock_dir = f"{out_dir}/clock"
     carried = _carried_clock(spark, clock_dir, batch_id)
-    stamped = stamp(rows, clocks, carried).select(*STAMPED_COLUMNS).persist()
-    write_batch_once(_one_heartbeat(stamped), f"{out_dir}/stamped", batch_id)
+    stamped = stamp(rows, clocks, carried, wall_clock).select(*STAMPED_COLUMNS).persist()
+    write_batch_once(_one_heartbeat(stamped).repartition("icao24"), f"{out_dir}/stamped", batch_id)
     write_batch_once(stamped.where("late").drop("heartbeat"), f"{out_dir}/late", batch_id)
     latest = clocks.agg(F.max("clock_us")).first()[0]
     latest = max(x for x in (latest, carried) if x is not None) if (latest is not None or carried is not None) else None
@@ -153,7 +195,7 @@ def stamp_archive_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     clock_dir = f"{out_dir}/clock"
     carried = _carried_clock(spark, clock_dir, batch_id)
     stamped = stamp(kept, clocks, carried).select(*STAMPED_COLUMNS)
-    write_batch_once(stamped, f"{out_dir}/stamped", batch_id)
+    write_batch_once(stamped.repartition("icao24"), f"{out_dir}/stamped", batch_id)
     latest = clocks.agg(F.max("clock_us")).first()[0]
     latest = max(x for x in (latest, carried) if x is not None) if (latest is not None or carried is not None) else None
     write_batch_once(spark.createDataFrame([(latest,)], "clock_us bigint"), clock_dir, batch_id)
@@ -183,6 +225,7 @@ def stamped_schema():
             T.StructField("heading", T.DoubleType()),
             T.StructField("watermark", T.TimestampType()),
             T.StructField("run_clock", T.TimestampType()),
+            T.StructField("batch_clock", T.TimestampType()),
             T.StructField("heartbeat", T.BooleanType()),
             T.StructField("late", T.BooleanType()),
             T.StructField("batch_id", T.IntegerType()),

@@ -14,14 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchdown.operators.arrivals import check_arrivals, to_arrival_rows, with_identity
-from touchdown.operators.lookup import lookup_airport
+from touchdown.operators.lookup import lookup_listed_airport
 from touchdown.schemas import ARRIVAL_COLUMNS, MESSAGES
-from touchdown.sources.tables import read_airports, stream_messages, stream_state_vectors
+from touchdown.settings import FUTURE_TOLERANCE_SECONDS, SESSION_GAP_SECONDS, WATERMARK_DELAY_SECONDS, with_retries
+from touchdown.sources.tables import clock_ticks, stream_messages, stream_state_vectors
 from touchdown.streaming import annotate
 from touchdown.streaming.sessions import closed_sessions
 from touchdown.streaming.storage import exists, write_batch_once
 
 
+STAMPED_FILES = 32  # files of stamped rows that the second stage takes at a time
+
+# No kept report is dated later than its message's time plus the tolerance, so after this long every session has ended.
+CLOSING_SECONDS = FUTURE_TOLERANCE_SECONDS + SESSION_GAP_SECONDS + WATERMARK_DELAY_SECONDS
+
+
 def _run(writer, checkpoint: str, available_now: bool, processing_time: str | None):
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -35,10 +42,16 @@ def _run(writer, checkpoint: str, available_now: bool, processing_time: str | No
 
 
 def stamp_feed(spark: SparkSession, messages_dir: str, work_dir: str, max_files_per_trigger: int = 2,
-               available_now: bool = True, processing_time: str | None = None):
-    """Run the first stage over feed messages: stamped reports, heartbeats, quarantines, clock log."""
+               available_now: bool = True, processing_time: str | None = None, wall_clock: bool = False):
+    """Run the first stage over feed messages: stamped reports, heartbeats, quarantines, clock log.
+
+    With ``wall_clock`` a live run also gets ticks of the clock, so that time goes
+    on while the feed is silent.
+    """
     source = stream_messages(spark, messages_dir, max_files_per_trigger)
-    writer = source.writeStream.foreachBatch(lambda df, i: annotate.stamp_feed_batch(df, i, work_dir))
+    if wall_clock and not available_now:
+        source = source.unionByName(clock_ticks(spark), allowMissingColumns=True)
+    writer = source.writeStream.foreachBatch(lambda df, i: annotate.stamp_feed_batch(df, i, work_dir, wall_clock))
     return _run(writer, f"{work_dir}/checkpoints/stamp", available_now, processing_time)
 
 
@@ -53,9 +66,9 @@ def stamp_archive(spark: SparkSession, reports_dir: str, work_dir: str, max_file
 def stamped_stream(spark: SparkSession, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stamped rows of the first stage, read as a stream.
 
-    By default each trigger takes every stamped file present, so the rows of
-    one first-stage batch are never split across triggers; Spark's own
-    watermark then never runs ahead of a row's stamped watermark.
+    By default each trigger takes every stamped file present. Queries whose
+    watermark follows ``batch_clock`` may take fewer, as it never runs ahead of a
+    row's stamped watermark.
     """
     reader = spark.readStream.schema(annotate.stamped_schema())
     if max_files_per_trigger:
@@ -63,7 +76,7 @@ def stamped_stream(spark: SparkSession, work_dir: str, max_files_per_trigger: in
     return reader.parquet(f"{work_dir}/stamped")
 
 
-def _arrival_sink(work_dir: str, airports_path: str, created_at):
+def _arrival_sink(work_dir: str, airports_path: str, created_at, deliver=None):
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sessions = batch.select(
@@ -78,14 +91,14 @@ def _arrival_sink(work_dir: str, airports_path: str, created_at):
             *[F.col(f"l_{c}").alias(c) for c in ("callsign", "origin_country", "latitude", "longitude", "last_contact")],
         ).persist()
         write_batch_once(sessions.select("icao24", "session_start", "session_end", "n_reports"), f"{work_dir}/sessions", batch_id)
-        # The airport list is read again for every micro-batch, so changes to it apply from the next batch on.
-        airports = read_airports(spark, airports_path)
-        landings = sessions.where("landed")
-        rows = check_arrivals(
-            to_arrival_rows(with_identity(lookup_airport(landings, airports), created_at)).select(*ARRIVAL_COLUMNS)
-        ).persist()
+        # The airport list is read again for every micro-batch, so a new list is taken up without a restart.
+        landings = lookup_listed_airport(sessions.where("landed"), spark.read.parquet(airports_path), "session_end")
+        rows = check_arrivals(to_arrival_rows(with_identity(landings, created_at)).select(*ARRIVAL_COLUMNS)).persist()
+        valid = rows.where(F.col("reason").isNull()).drop("reason")
         write_batch_once(rows.where(F.col("reason").isNotNull()), f"{work_dir}/arrival_rejects", batch_id)
-        write_batch_once(rows.where(F.col("reason").isNull()).drop("reason"), f"{work_dir}/arrivals", batch_id)
+        if deliver is not None and not valid.isEmpty():
+            deliver(valid)
+        with_retries(lambda: write_batch_once(valid, f"{work_dir}/arrivals", batch_id))
         rows.unpersist()
         sessions.unpersist()
 
@@ -93,18 +106,29 @@ def _arrival_sink(work_dir: str, airports_path: str, created_at):
 
 
 def landing_sessions(spark: SparkSession, work_dir: str, airports_path: str, created_at,
-                     max_files_per_trigger: int | None = None, available_now: bool = True, processing_time: str | None = None):
-    """Run the second stage: sessions closed by the feed clock, their landings, arrival rows."""
+                     max_files_per_trigger: int | None = STAMPED_FILES, available_now: bool = True,
+                     processing_time: str | None = "2 seconds", deliver=None):
+    """Run the second stage: sessions closed by the clock, their landings, arrival rows.
+
+    A live run writes arrivals every two seconds if there are any. ``deliver``, when given,
+    gets each batch of new arrival rows first, for example to write them to a
+    database with :func:`touchdown.sinks.jdbc.upsert_rows`; it must bear being
+    called twice with the same rows after a failure.
+    """
     sessions = closed_sessions(stamped_stream(spark, work_dir, max_files_per_trigger))
-    writer = sessions.writeStream.outputMode("append").foreachBatch(_arrival_sink(work_dir, airports_path, created_at))
+    writer = sessions.writeStream.outputMode("append").foreachBatch(_arrival_sink(work_dir, airports_path, created_at, deliver))
     return _run(writer, f"{work_dir}/checkpoints/sessions", available_now, processing_time)
 
 
 def run_landing_stream(spark: SparkSession, messages_dir: str, airports_path: str, work_dir: str, created_at,
-                       max_files_per_trigger: int = 2) -> None:
-    """The whole streaming job to the end of the available input: feed files to arrival rows."""
-    stamp_feed(spark, messages_dir, work_dir, max_files_per_trigger)
-    landing_sessions(spark, work_dir, airports_path, created_at)
+                       max_files_per_trigger: int = 2, wall_clock: bool = False, stamped_files: int = STAMPED_FILES) -> None:
+    """The whole streaming job to the end of the available input: feed files to arrival rows.
+
+    With ``wall_clock`` time goes on after the last message until no session is open.
+    """
+    stamp_feed(spark, messages_dir, work_dir, max_files_per_trigger, wall_clock=wall_clock)
+    annotate.run_clock_on(spark, work_dir, CLOSING_SECONDS if wall_clock else 0)
+    landing_sessions(spark, work_dir, airports_path, created_at, stamped_files)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:

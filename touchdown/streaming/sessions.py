@@ -1,164 +1,165 @@
 """Second stage: per-aircraft sessions and landings kept in Spark's state store.
 
-Each aircraft's open sessions live in ``applyInPandasWithState`` state. Rows
-of one aircraft are taken in arrival order (msg_seq, pos); before a row is
-applied, every session whose end (last event time + gap) is at or before
-that row's watermark is closed and emitted, so a late-arriving report never
-reopens a closed session. Late rows are dropped. A report joins each open
-session it lies within the gap of, merging the sessions it bridges. Event-
-time timeouts close the sessions of aircraft that fall silent once Spark's
-watermark (which trails the stamped running clock by the delay) passes
-their end.
-
-Landing detection is kept incremental and small: a session stores its
-first airborne report (by event time, msg_seq, pos) and only the ground
-reports that can still matter: the first one after that airborne report,
-and earlier ones recent enough that a not-yet-seen airborne report could
-still precede them.
+Every open session is an entry of its own in the state of its aircraft. The
+rows of one aircraft are taken in arrival order (msg_seq, pos); before a row is
+applied, every session whose end (last event time + gap) is at or before that
+row's watermark is closed and emitted, so a report that comes later never
+reopens it. Late rows are dropped. A report joins each open session it lies
+within the gap of, merging the sessions it bridges. Timers close the sessions
+of aircraft that fall silent.
+
+Spark's watermark follows ``batch_clock``, the feed clock as it stood before the
+row's first-stage batch. It never runs ahead of a row's own watermark, however
+few files a trigger takes, so the size of a trigger changes no result.
+
+Landing detection is kept incremental and small: a session stores its first
+airborne report (by event time, msg_seq, pos) and only the ground reports that
+can still matter: the first one after that airborne report, and earlier ones
+recent enough that a not-yet-seen airborne report could still precede them.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
-from touchdown.settings import SESSION_GAP_SECONDS
+from touchdown.settings import SESSION_GAP_SECONDS, WATERMARK_DELAY_SECONDS, ship_package
 
 GAP_US = SESSION_GAP_SECONDS * 1_000_000
 
+PAYLOAD = ["callsign", "origin_country", "latitude", "longitude", "last_contact"]
+_PAYLOAD_TYPES = "callsign string, origin_country string, latitude double, longitude double, last_contact double"
+_GROUND = "array<struct<t_us: long, msg_seq: long, pos: int, " + _PAYLOAD_TYPES.replace(" string", ": string").replace(" double", ": double") + ">>"
+SESSION_VALUE = f"last_us long, n_reports long, air_us long, air_seq long, air_pos int, ground {_GROUND}"
 SESSION_OUTPUT = (
-    "icao24 string, start_us long, last_us long, n_reports long, landed boolean, "
-    "l_t_us long, l_msg_seq long, l_pos int, l_callsign string, l_origin_country string, "
-    "l_latitude double, l_longitude double, l_last_contact double"
+    "icao24 string, start_us long, last_us long, n_reports long, landed boolean, l_t_us long, l_msg_seq long, l_pos int, "
+    + ", ".join(f"l_{column}" for column in _PAYLOAD_TYPES.split(", "))
 )
-SESSION_STATE = "sessions string"
-PAYLOAD = ["callsign", "origin_country", "latitude", "longitude", "last_contact"]
-
-
-def _ord(r):
-    return (r[0], r[1], r[2])
-
-
-def _landing(s):
-    air = s["air"]
-    if air is None:
-        return None
-    after = [g for g in s["ground"] if _ord(g) > tuple(air)]
-    return min(after, key=_ord) if after else None
-
-
-def _prune(s, watermark_us):
-    land = _landing(s)
-    keep = []
-    for g in s["ground"]:
-        if land is not None and _ord(g) == _ord(land):
-            keep.append(g)
-        elif land is not None and _ord(g) > _ord(land):
-            continue
-        elif s["air"] is not None and _ord(g) > tuple(s["air"]):
-            continue
-        elif watermark_us is not None and g[0] + GAP_US <= watermark_us:
-            continue
-        else:
-            keep.append(g)
-    s["ground"] = keep
-
-
-def _emit(key, s):
-    land = _landing(s)
-    row = {"icao24": key, "start_us": s["start"], "last_us": s["last"], "n_reports": s["n"], "landed": land is not None}
-    if land is not None:
-        row.update({"l_t_us": land[0], "l_msg_seq": land[1], "l_pos": land[2]})
-        for name, value in zip(PAYLOAD, land[3:]):
-            row[f"l_{name}"] = value
-    return row
-
-
-def _nan_to_none(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v.item() if hasattr(v, "item") else v
-
-
-def _apply(sessions, row):
-    t = int(row["t_us"])
-    ordkey = [t, int(row["msg_seq"]), int(row["pos"])]
-    touching = [s for s in sessions if s["start"] - GAP_US <= t <= s["last"] + GAP_US]
-    rest = [s for s in sessions if s not in touching]
-    merged = {"start": t, "last": t, "n": 1, "air": None, "ground": []}
-    for s in touching:
-        merged["start"] = min(merged["start"], s["start"])
-        merged["last"] = max(merged["last"], s["last"])
-        merged["n"] += s["n"]
-        if s["air"] is not None and (merged["air"] is None or tuple(s["air"]) < tuple(merged["air"])):
-            merged["air"] = s["air"]
-        merged["ground"] += s["ground"]
-    if bool(row["on_ground"]):
-        merged["ground"].append(ordkey + [_nan_to_none(row[c]) for c in PAYLOAD])
-    elif merged["air"] is None or tuple(ordkey) < tuple(merged["air"]):
-        merged["air"] = ordkey
-    rest.append(merged)
-    return merged, rest
-
-
-def session_machine(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """State function for ``applyInPandasWithState`` keyed by icao24 (NULL key: heartbeats)."""
-    icao24 = key[0]
-    if icao24 is None:
-        for _ in batches:
-            pass
-        return
-    sessions = json.loads(state.get[0]) if state.exists else []
-    spark_wm_us = state.getCurrentWatermarkMs() * 1000
-    out = []
-
-    def close(limit_us):
-        nonlocal sessions
-        still = []
-        for s in sessions:
-            if limit_us is not None and s["last"] + GAP_US <= limit_us:
-                out.append(_emit(icao24, s))
-            else:
-                still.append(s)
-        sessions = still
-
-    close(spark_wm_us)
-    if not state.hasTimedOut:
-        frames = [pdf for pdf in batches]
-        if frames:
-            rows = pd.concat(frames).sort_values(["msg_seq", "pos"])
-            for row in rows.to_dict("records"):
-                wm = row["wm_us"]
-                wm = None if wm is None or pd.isna(wm) else int(wm)
-                close(wm)
-                if bool(row["late"]):
-                    continue
-                merged, sessions = _apply(sessions, row)
-                _prune(merged, wm)
-    if sessions:
-        state.update((json.dumps(sessions),))
-        end_ms = min(s["last"] + GAP_US for s in sessions) // 1000
-        state.setTimeoutTimestamp(max(end_ms - 1, state.getCurrentWatermarkMs() + 1))
-    else:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in SESSION_OUTPUT.split(", ")])
-
-
-def closed_sessions(stamped):
+_OUTPUT_COLUMNS = [column.split()[0] for column in SESSION_OUTPUT.split(", ")]
+
+
+@dataclass
+class Session:
+    """An open session; reports are tuples that begin with (event time in µs, msg_seq, pos)."""
+
+    start: int
+    last: int
+    n: int = 0
+    air: tuple | None = None  # the first airborne report
+    ground: list[tuple] = field(default_factory=list)
+
+    def landing(self) -> tuple | None:
+        """The first ground report after the first airborne one."""
+        return min((g for g in self.ground if self.air and g[:3] > self.air), key=lambda g: g[:3], default=None)
+
+    def absorb(self, other: Session) -> None:
+        self.start, self.last, self.n = min(self.start, other.start), max(self.last, other.last), self.n + other.n
+        self.air = min((a for a in (self.air, other.air) if a), default=None)
+        self.ground += other.ground
+
+    def forget(self, watermark: int | None) -> None:
+        """Drop the ground reports that can't become the landing any more."""
+        landing = self.landing()
+        recent = [g for g in self.ground if (not self.air or g[:3] < self.air) and (watermark is None or g[0] + GAP_US > watermark)]
+        self.ground = recent + [landing] * bool(landing)
+
+    def row(self, icao24: str) -> tuple:
+        landing = self.landing()
+        return (icao24, self.start, self.last, self.n, landing is not None, *(landing or [None] * (3 + len(PAYLOAD))))
+
+    def value(self) -> tuple:
+        return (self.last, self.n, *(self.air or (None, None, None)), self.ground)
+
+
+def apply_report(sessions: list[Session], report: tuple, on_ground: bool, watermark: int | None) -> None:
+    """Put a report into the open sessions it lies within the gap of, as one session."""
+    t = report[0]
+    merged = Session(t, t, 1, None if on_ground else report[:3], [report] if on_ground else [])
+    for s in [s for s in sessions if s.start - GAP_US <= t <= s.last + GAP_US]:
+        merged.absorb(s)
+        sessions.remove(s)
+    merged.forget(watermark)
+    sessions.append(merged)
+
+
+def close_sessions(sessions: list[Session], watermark: int | None) -> list[Session]:
+    """Take out the sessions that have ended."""
+    ended = [s for s in sessions if watermark is not None and s.last + GAP_US <= watermark]
+    for s in ended:
+        sessions.remove(s)
+    return ended
+
+
+def _optional(value, kind=None):
+    return None if pd.isna(value) else kind(value) if kind else value
+
+
+def _frames(rows: list[tuple]) -> Iterator[pd.DataFrame]:
+    if rows:
+        frame = pd.DataFrame(rows, columns=_OUTPUT_COLUMNS)
+        yield frame.astype({"l_t_us": "Int64", "l_msg_seq": "Int64", "l_pos": "Int32"})
+
+
+class SessionKeeper(StatefulProcessor):
+    """Keeps the open sessions of one aircraft; rows without an address are heartbeats."""
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.stored = handle.getMapState("sessions", "start_us long", SESSION_VALUE)
+
+    def _load(self) -> dict[int, tuple]:
+        return {start[0]: tuple(value) for start, value in self.stored.iterator()}
+
+    def _store(self, before: dict[int, tuple], sessions: list[Session]) -> None:
+        """Write what has changed, and set a timer for each new end."""
+        now = {s.start: s.value() for s in sessions}
+        for start in before.keys() - now.keys():
+            self.stored.removeKey((start,))
+        for start, value in now.items():
+            if before.get(start) != value:
+                self.stored.updateValue((start,), value)
+                self.handle.registerTimer((value[0] + GAP_US) // 1000)
+
+    @staticmethod
+    def _sessions(stored: dict[int, tuple]) -> list[Session]:
+        return [Session(start, v[0], v[1], None if v[2] is None else tuple(v[2:5]), [tuple(g) for g in v[5]]) for start, v in stored.items()]
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        if key[0] is None:
+            for _ in rows:
+                pass
+            return
+        arrived = sorted((row for frame in rows for row in frame.itertuples(index=False)), key=lambda r: (r.msg_seq, r.pos))
+        before = self._load()
+        sessions, ended = self._sessions(before), []
+        for r in arrived:
+            watermark = _optional(r.wm_us, int)
+            ended += close_sessions(sessions, watermark)
+            if not r.late:
+                report = (int(r.t_us), int(r.msg_seq), int(r.pos), *[_optional(getattr(r, c)) for c in PAYLOAD])
+                apply_report(sessions, report, bool(r.on_ground), watermark)
+        self._store(before, sessions)
+        yield from _frames([s.row(key[0]) for s in ended])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        before = self._load()
+        sessions = self._sessions(before)
+        ended = close_sessions(sessions, timerValues.getCurrentWatermarkInMs() * 1000)
+        for s in ended:
+            self.stored.removeKey((s.start,))
+        yield from _frames([s.row(key[0]) for s in ended])
+
+
+def closed_sessions(stamped: DataFrame) -> DataFrame:
     """Closed sessions (with their landing, when there is one) from a stream of stamped rows."""
-    from pyspark.sql import functions as F
-
-    from touchdown.settings import ship_package
-
-    ship_package(stamped.sparkSession)
+    spark = stamped.sparkSession
+    ship_package(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     rows = stamped.select(
         "icao24",
         "msg_seq",
@@ -168,8 +169,8 @@ def closed_sessions(stamped):
         "on_ground",
         "late",
         *PAYLOAD,
-        "run_clock",
-    ).withWatermark("run_clock", "60 seconds")
-    return rows.groupBy("icao24").applyInPandasWithState(
-        session_machine, SESSION_OUTPUT, SESSION_STATE, "append", "EventTimeTimeout"
+        "batch_clock",
+    ).withWatermark("batch_clock", f"{WATERMARK_DELAY_SECONDS} seconds")
+    return rows.groupBy("icao24").transformWithStateInPandas(
+        SessionKeeper(), outputStructType=SESSION_OUTPUT, outputMode="append", timeMode="EventTime"
     )

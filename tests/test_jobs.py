@@ -1,16 +1,29 @@
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, archive_df, body, messages_df, report
-from touchdown.plans import jobs
+from touchdown.operators.sessions import with_event_time
+from touchdown.plans import common, jobs
+from touchdown.sinks import days as days_table
+from touchdown.sinks.days import read_days
 from touchdown.sinks.tables import read_current, write_version
+from touchdown.sources import read_state_vectors
+from touchdown.streaming import jobs as streams
 
 
 def _scratch():
     return tempfile.mkdtemp(prefix="touchdown-test-")
 
 
+def _backfill(spark, tables_dir, out, **days):
+    """Backfill from a folder of tables; returns the arrivals table."""
+    reports = read_state_vectors(spark, f"{tables_dir}/state_vectors.parquet")
+    jobs.run_landings_backfill(spark, reports, f"{tables_dir}/airports.parquet", f"{out}/arrivals", f"{out}/stretches", **days)
+    return read_days(spark, f"{out}/arrivals")
+
+
 def test_landings_batch_job_rerun_adds_nothing(spark, sf001):
     out = _scratch()
     args = (f"{sf001}/messages.parquet", f"{sf001}/airports.parquet", f"{out}/flight_data", f"{out}/quarantine")
@@ -29,9 +42,9 @@ def test_archive_ingest_rerun_replaces_rows(spark, sf001):
     out = _scratch()
     args = (f"{sf001}/messages.parquet", f"{out}/archive", f"{out}/rejects")
     jobs.run_report_archive_ingest(spark, *args)
-    n = spark.read.parquet(f"{out}/archive").count()
+    n = read_days(spark, f"{out}/archive").count()
     jobs.run_report_archive_ingest(spark, *args)
-    archive = spark.read.parquet(f"{out}/archive")
+    archive = read_days(spark, f"{out}/archive")
     assert archive.count() == n
     assert archive.select("msg_seq", "pos").distinct().count() == n
     assert "event_date" in archive.columns
@@ -47,14 +60,28 @@ def test_dedupe_switches_versions_atomically(spark, sf001):
 
 def test_backfill_overwrites_only_the_days_run(spark, sf001):
     out = _scratch()
-    jobs.run_landings_backfill(spark, sf001, f"{out}/arrivals", run_ts="2026-03-05 00:00:00")
-    full = spark.read.parquet(f"{out}/arrivals")
-    days = sorted(r.event_date for r in full.select("event_date").distinct().collect())
-    n_full = full.count()
-    jobs.run_landings_backfill(spark, sf001, f"{out}/arrivals", first_day=days[0], last_day=days[0], run_ts="2026-03-05 00:00:00")
-    again = spark.read.parquet(f"{out}/arrivals")
-    assert again.count() == n_full
-    assert sorted(r.event_date for r in again.select("event_date").distinct().collect()) == days
+    full = _backfill(spark, sf001, out, run_ts="2026-03-05 00:00:00")
+    at_once = common.valid_arrivals(common.arrival_rows(common.archive_landings(common.state_vectors(spark, sf001)), common.airports(spark, sf001), F.lit("2026-03-05")))
+    rows = full.select("icao24", "event_time", "airport_id").collect()
+    assert sorted(rows) == sorted(at_once.select("icao24", "event_time", "airport_id").collect())
+    days = sorted({r.event_date for r in full.select("event_date").collect()})
+    again = _backfill(spark, sf001, out, first_day=days[0], last_day=days[0], run_ts="2026-03-05 00:00:00")
+    assert sorted(again.select("icao24", "event_time", "airport_id").collect()) == sorted(rows)
+
+
+def test_a_redone_day_needs_no_reports_of_others(spark):
+    """Made-up reports: an address that never falls silent over midnight and lands after it."""
+    out = _scratch()
+    midnight = -(-T0 // 86_400) * 86_400 - T0
+    reports = [("aaaaaa", t, t > midnight + 600) for t in range(midnight - 900, midnight + 1200, 60)]
+    for name, kept in (("all", reports), ("second", [r for r in reports if r[1] >= midnight])):
+        archive_df(spark, kept).write.parquet(f"{out}/{name}/state_vectors.parquet")
+        one_airport(spark).write.parquet(f"{out}/{name}/airports.parquet")
+    first = _backfill(spark, f"{out}/all", out).select("icao24", "event_time").collect()
+    day = first[0].event_time.date()
+    again = _backfill(spark, f"{out}/second", out, first_day=day, last_day=day).select("icao24", "event_time").collect()
+    assert len(first) == 1 and again == first
+    assert days_table.read_days(spark, f"{out}/stretches").agg(F.sum("n_reports")).first()[0] == len(reports)
 
 
 def test_airport_dimension_quarantines_over_limit_rows(spark, data_root):
@@ -85,7 +112,7 @@ def test_corrected_message_leaves_no_old_reports_in_the_archive(spark):
     for name, messages in (("before", before), ("after", after)):
         messages.write.parquet(f"{out}/{name}")
         jobs.run_report_archive_ingest(spark, f"{out}/{name}", f"{out}/archive", f"{out}/rejects")
-    archive = spark.read.parquet(f"{out}/archive")
+    archive = read_days(spark, f"{out}/archive")
     assert sorted((r.msg_seq, r.icao24, r.last_contact) for r in archive.collect()) == [(1, "aaaaaa", T0 + 86_400.0), (2, "dddddd", T0 + 59.0)]
 
 
@@ -98,13 +125,10 @@ def test_backfill_empties_a_day_without_landings(spark):
     for name, reports in (("before", landing + later), ("after", landing[:1] + later)):
         archive_df(spark, reports).write.parquet(f"{out}/{name}/state_vectors.parquet")
         one_airport(spark).write.parquet(f"{out}/{name}/airports.parquet")
-    jobs.run_landings_backfill(spark, f"{out}/before", f"{out}/arrivals")
-    days = sorted(r.event_date for r in spark.read.parquet(f"{out}/arrivals").collect())
+    days = sorted(r.event_date for r in _backfill(spark, f"{out}/before", out).collect())
     assert len(days) == 2
-    jobs.run_landings_backfill(spark, f"{out}/after", f"{out}/arrivals", first_day=days[1], last_day=days[1])
-    assert spark.read.parquet(f"{out}/arrivals").count() == 2
-    jobs.run_landings_backfill(spark, f"{out}/after", f"{out}/arrivals", first_day=days[0], last_day=days[0])
-    assert [r.event_date for r in spark.read.parquet(f"{out}/arrivals").collect()] == days[1:]
+    assert _backfill(spark, f"{out}/after", out, first_day=days[1], last_day=days[1]).count() == 2
+    assert [r.event_date for r in _backfill(spark, f"{out}/after", out, first_day=days[0], last_day=days[0]).collect()] == days[1:]
 
 
 def one_airport(spark):
@@ -132,3 +156,41 @@ def test_incomplete_version_is_never_current(spark):
     assert read_current(spark, f"{out}/t").count() == 3
     write_version(spark.range(4), f"{out}/t")
     assert read_current(spark, f"{out}/t").count() == 4
+
+
+def test_archive_ingest_streams_and_survives_a_stopped_write(spark, sf001):
+    out = _scratch()
+    spark.read.parquet(f"{sf001}/messages.parquet").repartitionByRange(3, "msg_seq").write.parquet(f"{out}/feed")
+    jobs.stream_report_archive_ingest(spark, f"{out}/feed", f"{out}/streamed", f"{out}/rejects", f"{out}/checkpoint", max_files_per_trigger=1)
+    jobs.run_report_archive_ingest(spark, f"{out}/feed", f"{out}/batch", f"{out}/rejects")
+    streamed, batch = read_days(spark, f"{out}/streamed"), read_days(spark, f"{out}/batch")
+    assert streamed.count() == batch.count() > 0 and streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
+    # A write that stopped before its list was complete: its rows and its list are there, but don't count.
+    batch.limit(1).write.partitionBy("event_date").parquet(f"{out}/batch/data/written=unfinished")
+    unmarked = spark.createDataFrame([], "event_date date, written string, first_key long, last_key long").write
+    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch/days/v-00000009-unfinished")
+    assert read_days(spark, f"{out}/batch").count() == streamed.count()
+
+
+def test_current_state_has_one_row_an_aircraft_whatever_the_triggers(spark, sf001):
+    out = _scratch()
+    archive = read_state_vectors(spark, f"{sf001}/state_vectors.parquet")
+    archive.repartitionByRange(4, "msg_seq").write.parquet(f"{out}/feed")
+    streams.latest_state(spark, f"{out}/feed", f"{out}/state", f"{out}/checkpoint", max_files_per_trigger=1)
+    expected = streams.latest_reports(with_event_time(archive))
+    state = streams.current_state(spark, f"{out}/state")
+    assert state.count() == archive.select("icao24").distinct().count()
+    assert state.exceptAll(expected).count() == 0
+    assert len([name for name in os.listdir(f"{out}/state") if name.startswith("v-")]) == 2
+
+
+def test_a_batch_that_comes_in_two_files_counts_once(spark):
+    """Made-up reports: the same load arrives in two triggers."""
+    out = _scratch()
+    load = archive_df(spark, [("aaaaaa", 0, False), ("aaaaaa", 30, False), ("bbbbbb", 40, False)])
+    later = archive_df(spark, [("cccccc", 3000, False)]).withColumn("msg_seq", F.lit(99).cast("long"))
+    for rows in (load, load, later):
+        rows.coalesce(1).write.mode("append").parquet(f"{out}/feed")
+    streams.stamp_archive(spark, f"{out}/feed", f"{out}/work", max_files_per_trigger=1)
+    streams.aircraft_presence(spark, f"{out}/work", f"{out}/presence")
+    assert [(r.n_aircraft, r.n_reports) for r in spark.read.parquet(f"{out}/presence").collect()] == [(2, 3)]

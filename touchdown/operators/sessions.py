@@ -165,6 +165,27 @@ def summarise_sessions(
     value of each expression. Reports without key or event time belong to no session.
     """
     counts, largest = dict(counts or {}), dict(largest or {})
+    stretches = session_stretches(reports, payload, key, gap_seconds, bucket_seconds, drop_copies, events, counts, largest)
+    return merge_stretches(stretches, key, gap_seconds, events, list(counts), list(largest))
+
+
+def session_stretches(
+    reports: DataFrame,
+    payload: Sequence[str] = (),
+    key: str = "icao24",
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    bucket_seconds: int | None = None,
+    drop_copies: bool = False,
+    events: Sequence[str] = ("landing",),
+    counts: Mapping[str, Column] | None = None,
+    largest: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """The first half of :func:`summarise_sessions`: a row for each stretch of reports without a gap in one time slice.
+
+    Slices never cross a day (UTC), so the stretches of a day depend on that
+    day's reports only. They can be kept and merged with those of other days later.
+    """
+    counts, largest = counts or {}, largest or {}
     gap = gap_seconds * 1_000_000
     df = reports.withColumn("_t", F.unix_micros("event_time")).where(F.col(key).isNotNull() & F.col("_t").isNotNull())
     df = df.withColumn("_b", time_slice(df, key, bucket_seconds))
@@ -186,7 +207,19 @@ def summarise_sessions(
             F.min(F.when(is_it, report)).alias(f"_first_{event}"),
             F.min(F.when(is_it & (F.col(f"_before_{event}") >= F.col("_start")), report)).alias(f"_{event}"),
         ]
-    stretches = df.groupBy(key, "_b", "_start").agg(*aggs)
+    return df.groupBy(key, "_b", "_start").agg(*aggs)
+
+
+def merge_stretches(
+    stretches: DataFrame,
+    key: str = "icao24",
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    events: Sequence[str] = ("landing",),
+    counts: Sequence[str] = (),
+    largest: Sequence[str] = (),
+) -> DataFrame:
+    """The second half of :func:`summarise_sessions`: sessions from the stretches of all slices."""
+    gap = gap_seconds * 1_000_000
     across = Window.partitionBy(key).orderBy("_start")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     opens = F.when(F.coalesce(F.col("_start") - F.lag("_last").over(across) > gap, F.lit(True)), F.col("_start"))

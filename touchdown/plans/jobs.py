@@ -6,15 +6,18 @@ be rerun over the same input without adding or losing rows.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchdown.operators.decode import classify_messages
-from touchdown.operators.sessions import find_landings, with_event_time
+from touchdown.operators.sessions import find_landings, merge_stretches, session_stretches, with_event_time
 from touchdown.plans import common, tables
+from touchdown.plans.landings import flights_with_airports
 from touchdown.schemas import ARRIVAL_COLUMNS, REPORT_COLUMNS
+from touchdown.sinks import days
 from touchdown.sinks import tables as sink
 from touchdown.sources import filter_expired, filter_topic, read_airports, read_flight_data, read_messages, read_state_vectors
+from touchdown.sources.tables import stream_messages
 
 REJECT_KEY = ["msg_seq", "pos", "reason"]
 
@@ -43,18 +46,38 @@ def run_landings_batch(spark: SparkSession, messages_path: str, airports_path: s
     return n
 
 
-def run_report_archive_ingest(spark: SparkSession, messages_path: str, archive_path: str, quarantine_path: str) -> None:
-    """Decode the feed into the report archive, partitioned by event_date; rejects kept aside.
+def run_report_archive_ingest(spark: SparkSession, messages_path: str, archive_dir: str, quarantine_path: str) -> None:
+    """Decode the feed into the report archive, kept by day; rejects kept aside.
 
     All that the archive holds of a message is replaced, also when a corrected
-    message now has fewer reports or reports of another day.
+    message now has fewer reports or reports of another day. Read the archive
+    with :func:`touchdown.sinks.days.read_days`.
     """
-    msgs = read_messages(spark, messages_path)
+    ingest_messages(read_messages(spark, messages_path), archive_dir, quarantine_path)
+
+
+def stream_report_archive_ingest(spark: SparkSession, messages_dir: str, archive_dir: str, quarantine_path: str, checkpoint: str,
+                                 max_files_per_trigger: int = 8, available_now: bool = True, processing_time: str = "1 minute"):
+    """The archive ingest as a stream: each micro-batch replaces what the archive holds of its messages.
+
+    So a micro-batch that runs again after a restart changes nothing.
+    """
+    source = stream_messages(spark, messages_dir, max_files_per_trigger)
+    writer = source.writeStream.foreachBatch(lambda batch, _: ingest_messages(batch, archive_dir, quarantine_path))
+    trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def ingest_messages(msgs: DataFrame, archive_dir: str, quarantine_path: str) -> None:
+    """Put the reports of some messages into the archive, in place of what it holds of these messages."""
     elements = classify_messages(common.subscribed_messages(msgs)).persist()
     sink.write_quarantine(elements.where(F.col("reason").isNotNull()).select("msg_seq", "pos", "reason", "body"), quarantine_path, REJECT_KEY)
     accepted = with_event_time(elements.where(F.col("reason").isNull()))
     rows = accepted.select("msg_seq", "pos", "snapshot_time", "ingest_ts", *REPORT_COLUMNS, F.to_date("event_time").alias("event_date"))
-    sink.replace_batches(rows, msgs.select("msg_seq"), archive_path, "event_date")
+    days.replace_batches(rows, msgs.select("msg_seq"), archive_dir)
     elements.unpersist()
 
 
@@ -99,19 +122,35 @@ def run_airport_dimension_load(spark: SparkSession, airports_path: str, dimensio
     checked.unpersist()
 
 
-def run_landings_backfill(spark: SparkSession, tables_dir: str, output_path: str, first_day=None, last_day=None,
-                          run_ts=None, quarantine_path: str | None = None) -> None:
-    """Backfill arrivals for [first_day, last_day], replacing those days' partitions and no others.
+def run_flights_build(spark: SparkSession, state_vectors_path: str, airports_path: str, table_dir: str) -> str:
+    """Build the flight table from the archive; it becomes the table's new version."""
+    return sink.write_version(flights_with_airports(read_state_vectors(spark, state_vectors_path), read_airports(spark, airports_path)), table_dir)
+
 
-    A day without landings any more ends up empty. Arrivals that break a column
-    limit are left out, and kept at ``quarantine_path`` if it is given.
+def run_landings_backfill(spark: SparkSession, state_vectors: DataFrame, airports_path: str, output_dir: str, stretches_dir: str,
+                          first_day=None, last_day=None, run_ts=None, quarantine_path: str | None = None) -> None:
+    """Backfill arrivals for [first_day, last_day], replacing those days at once.
+
+    Only reports of these days are read. What they come to, a few rows for each
+    aircraft and hour, is kept by day at ``stretches_dir`` and merged with that of
+    the other days, so sessions across midnight come out whole, however long. A day
+    whose landings hang on a new first report of the day before changes when it is
+    run itself. A day without landings any more ends up empty. Arrivals that break a
+    column limit are left out, and kept at ``quarantine_path`` if it is given.
     """
-    svs = common.state_vectors(spark, tables_dir)
-    created = common.run_timestamp(spark, svs, run_ts)
-    rows = common.arrival_rows(common.archive_landings(svs), common.airports(spark, tables_dir), created)
-    days = tables.within_days(first_day, last_day)
-    checked = rows.withColumn("event_date", F.to_date("event_time")).where(days).persist()
+    span = [None if d is None else tables.as_date(d) for d in (first_day, last_day)]
+    reports = with_event_time(state_vectors).withColumn("event_date", F.to_date("event_time")).where(tables.within_days(*span))
+    created = common.run_timestamp(spark, reports, run_ts)
+    stretches = session_stretches(reports, common.ARRIVAL_PAYLOAD, drop_copies=True)
+    days.replace_days(stretches.withColumn("event_date", F.to_date(F.timestamp_micros("_start"))), stretches_dir, "_start", *span)
+    kept = days.read_days(spark, stretches_dir)
+    if kept is None:
+        return
+    landings = merge_stretches(kept.drop("event_date")).where("landing IS NOT NULL").select("icao24", "session_start", "landing.*")
+    landings = landings.withColumn("event_date", F.to_date("event_time")).where(tables.within_days(*span)).drop("event_date")
+    rows = common.arrival_rows(landings, read_airports(spark, airports_path), created)
+    checked = rows.withColumn("event_date", F.to_date("event_time")).persist()
     if quarantine_path:
         sink.write_quarantine(checked.where(F.col("reason").isNotNull()), quarantine_path, ["id", "reason"])
-    sink.overwrite_partitions(common.valid_arrivals(checked), output_path, "event_date", days)
+    days.replace_days(common.valid_arrivals(checked), output_dir, "id", *span)
     checked.unpersist()

@@ -138,8 +138,12 @@ def serials_to_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flights_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every flight in the archive with its origin and destination airport, also across gaps in coverage."""
-    flights = find_flights(with_event_time(common.state_vectors(spark, tables_dir)))
-    airports = common.airports(spark, tables_dir)
+    return flights_with_airports(common.state_vectors(spark, tables_dir), common.airports(spark, tables_dir))
+
+
+def flights_with_airports(state_vecs: DataFrame, airports: DataFrame) -> DataFrame:
+    """The flights of an archive, each with the airports in the cells of its first and last ground report."""
+    flights = find_flights(with_event_time(state_vecs))
     for end, name in (("origin", "from_airport"), ("destination", "to_airport")):
         placed = flights.withColumns({c: F.col(f"{end}.{c}") for c in ("latitude", "longitude")})
         flights = lookup_airport(placed, airports).withColumnRenamed("airport_id", name).drop("latitude", "longitude", end)

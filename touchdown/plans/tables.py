@@ -115,13 +115,13 @@ def within_days(first_day=None, last_day=None) -> Column:
     """Whether ``event_date`` lies in [first_day, last_day]; a missing end is open."""
     inside = F.lit(True)
     if first_day is not None:
-        inside &= F.col("event_date") >= F.lit(_as_date(first_day))
+        inside &= F.col("event_date") >= F.lit(as_date(first_day))
     if last_day is not None:
-        inside &= F.col("event_date") <= F.lit(_as_date(last_day))
+        inside &= F.col("event_date") <= F.lit(as_date(last_day))
     return inside
 
 
-def _as_date(value) -> dt.date:
+def as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 

@@ -2,19 +2,19 @@
 
 Without a transactional table format, each write is shaped so that a rerun
 or a retried task cannot leave duplicates: appends skip rows whose key is
-already present, partition overwrites replace whole partitions, and a full
-replacement writes a new version folder, which counts once it is complete.
+already present, and a full replacement writes a new version folder, which
+counts once it is complete. Tables kept by day are in :mod:`days`.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchdown.settings import run_dir
-from touchdown.streaming.storage import exists, latest_complete
+from touchdown.streaming.storage import exists, latest_complete, remove
 
 
 def append_new(rows: DataFrame, path: str, key: list[str]) -> int:
@@ -38,52 +38,6 @@ def append_new(rows: DataFrame, path: str, key: list[str]) -> int:
     return n
 
 
-def _values(df: DataFrame, column: str) -> set:
-    """The distinct values of a partition column; a table has few partitions."""
-    return {r[0] for r in df.select(column).distinct().collect()}
-
-
-def overwrite_partitions(rows: DataFrame, path: str, partition: str, replaced: Column | None = None) -> None:
-    """Replace the partitions that ``rows`` has; other partitions stay as they were.
-
-    ``replaced`` is a condition on the partition column. Partitions that meet
-    it and have no rows any more are emptied. The rows are staged first, so
-    they may come from the table itself.
-    """
-    spark = rows.sparkSession
-    staging = run_dir(spark, "partition-staging")
-    rows.write.partitionBy(partition).parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
-    emptied = set()
-    if replaced is not None and exists(spark, path):
-        emptied = _values(spark.read.schema(rows.schema).parquet(path).where(replaced), partition) - _values(staged, partition)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    staged.write.mode("overwrite").partitionBy(partition).parquet(path)
-    nothing = spark.createDataFrame([], rows.drop(partition).schema)
-    for value in emptied:
-        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-        nothing.write.mode("overwrite").parquet(f"{path}/{partition}={folder}")
-
-
-def replace_batches(rows: DataFrame, batches: DataFrame, path: str, partition: str) -> None:
-    """Replace everything the table holds of some batches, in whichever partition it is.
-
-    ``batches`` has one column, the batch key. A batch that now has fewer rows,
-    none, or rows of another day leaves nothing behind.
-    """
-    spark = rows.sparkSession
-    if not exists(spark, path):
-        overwrite_partitions(rows, path, partition)
-        return
-    key = batches.columns[0]
-    batches = batches.distinct()
-    table = spark.read.schema(rows.schema).parquet(path)
-    days = _values(table.join(batches, key, "left_semi"), partition) | _values(rows, partition)
-    touched = F.coalesce(F.col(partition).isin([d for d in days if d is not None]), F.lit(None in days))
-    others = table.where(touched).join(batches, key, "left_anti").select(*rows.columns)
-    overwrite_partitions(others.union(rows), path, partition, touched)
-
-
 def write_version(rows: DataFrame, table_dir: str) -> str:
     """Replace a table atomically by writing its next version into a folder of its own.
 
@@ -103,6 +57,11 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(f"{table_dir}/{version}") if version else None
 
 
+def drop_version(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Delete a version that this run wrote itself and that a later one has replaced."""
+    remove(spark, f"{table_dir}/{version}")
+
+
 def write_quarantine(rejects: DataFrame, path: str, key: list[str]) -> None:
     """Add rejected rows (with their reason) to a quarantine table, each ``key`` in one run only."""
     append_new(rejects.withColumn("quarantined_at", F.current_timestamp()), path, key)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from touchdown.operators.decode import decode_reports, parse_envelope, reject_rows
 from touchdown.operators.sequence import prefix_max
-from touchdown.operators.sessions import distinct_reports, with_event_time
+from touchdown.operators.sessions import with_event_time
 from touchdown.settings import FUTURE_TOLERANCE_SECONDS, SESSION_GAP_SECONDS, WATERMARK_DELAY_SECONDS
 from touchdown.sources.feed import filter_expired, filter_topic
 from touchdown.streaming.storage import exists, write_batch_once
@@ -179,12 +179,12 @@ def stamp_feed_batch(batch: DataFrame, batch_id: int, out_dir: str, wall_clock:
 def stamp_archive_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Process one micro-batch of archive reports (use with ``foreachBatch``).
 
-    Copies of one report (equal msg_seq and pos) count once; reports dated
+    Copies of one report must be gone already; reports dated
     more than 60 s past their load are left out; the watermark before
     archive batch m trails the latest event time of earlier batches by 60 s.
     """
     spark = batch.sparkSession
-    reports = _future(with_event_time(distinct_reports(batch))).persist()
+    reports = _future(with_event_time(batch)).persist()
     write_batch_once(
         reports.where("future").select("msg_seq", "pos", "icao24", "event_time", "ingest_ts"), f"{out_dir}/future", batch_id
     )

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from touchdown.operators.arrivals import check_arrivals, to_arrival_rows, with_identity
 from touchdown.operators.lookup import lookup_listed_airport
+from touchdown.operators.sessions import with_event_time
 from touchdown.schemas import ARRIVAL_COLUMNS, MESSAGES
 from touchdown.settings import FUTURE_TOLERANCE_SECONDS, SESSION_GAP_SECONDS, WATERMARK_DELAY_SECONDS, with_retries
+from touchdown.sinks.tables import drop_version, read_current, write_version
 from touchdown.sources.tables import clock_ticks, stream_messages, stream_state_vectors
 from touchdown.streaming import annotate
 from touchdown.streaming.sessions import closed_sessions
@@ -56,9 +58,16 @@ def stamp_feed(spark: SparkSession, messages_dir: str, work_dir: str, max_files_
 
 
 def stamp_archive(spark: SparkSession, reports_dir: str, work_dir: str, max_files_per_trigger: int = 2,
-                  available_now: bool = True, processing_time: str | None = None):
-    """Run the first stage over archive report files."""
+                  available_now: bool = True, processing_time: str | None = None, copies_within: str = "1 hour"):
+    """Run the first stage over archive report files.
+
+    Rows equal in (msg_seq, pos) are copies of one load and count once, also when
+    they come in different triggers: their keys are remembered until the load
+    time (``ingest_ts``) has moved on by ``copies_within``. Rows that are older by
+    then are copies too, as load times rise with the feed.
+    """
     source = stream_state_vectors(spark, reports_dir, max_files_per_trigger)
+    source = source.withWatermark("ingest_ts", copies_within).dropDuplicatesWithinWatermark(["msg_seq", "pos"])
     writer = source.writeStream.foreachBatch(lambda df, i: annotate.stamp_archive_batch(df, i, work_dir))
     return _run(writer, f"{work_dir}/checkpoints/stamp", available_now, processing_time)
 
@@ -209,24 +218,35 @@ def copy_messages(spark: SparkSession, messages_dir: str, work_dir: str, out_dir
 STATE_FIELDS = ["callsign", "latitude", "longitude", "baro_altitude", "on_ground", "velocity", "heading"]
 
 
-def latest_state(spark: SparkSession, reports_dir: str, work_dir: str, max_files_per_trigger: int = 2,
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """The latest report of every aircraft; ties go to the larger (msg_seq, pos)."""
+    order = F.struct("event_time", "msg_seq", "pos", *STATE_FIELDS)
+    best = reports.groupBy("icao24").agg(F.max(order).alias("s"))
+    return best.select("icao24", "s.event_time", *[f"s.{c}" for c in STATE_FIELDS], "s.msg_seq", "s.pos")
+
+
+def latest_state(spark: SparkSession, reports_dir: str, table_dir: str, checkpoint: str, max_files_per_trigger: int = 2,
                  available_now: bool = True, processing_time: str | None = None):
-    """Keep the most recent report of every aircraft; each micro-batch writes the aircraft it changed."""
-    from touchdown.operators.sessions import with_event_time
+    """Keep a table with the most recent report of every aircraft, one row each.
 
-    reports = with_event_time(stream_state_vectors(spark, reports_dir, max_files_per_trigger))
-    best = reports.groupBy("icao24").agg(F.max(F.struct("event_time", "msg_seq", "pos", *STATE_FIELDS)).alias("s"))
-    changed = best.select("icao24", "s.*")
+    Each micro-batch merges its aircraft into the table, which becomes its next
+    version. Merging a batch again changes nothing, so a restart is safe. Of the
+    versions this run wrote, the last two stay: readers may still be on the
+    one before the current. Read the table with :func:`current_state`.
+    """
+    written: list[str] = []
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, f"{work_dir}/state_updates", batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = latest_reports(with_event_time(batch))
+        current = read_current(batch.sparkSession, table_dir)
+        written.append(write_version(new if current is None else latest_reports(current.unionByName(new)), table_dir))
+        if len(written) > 2:
+            drop_version(batch.sparkSession, table_dir, written.pop(0))
 
-    writer = changed.writeStream.outputMode("update").foreachBatch(sink)
-    return _run(writer, f"{work_dir}/checkpoints/latest", available_now, processing_time)
+    writer = stream_state_vectors(spark, reports_dir, max_files_per_trigger).writeStream.foreachBatch(merge)
+    return _run(writer, checkpoint, available_now, processing_time)
 
 
-def current_state(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The current-state table: per aircraft, its latest update across all micro-batches."""
-    updates = spark.read.parquet(f"{work_dir}/state_updates")
-    best = updates.groupBy("icao24").agg(F.max(F.struct("event_time", "msg_seq", "pos", *STATE_FIELDS)).alias("s"))
-    return best.select("icao24", "s.event_time", *[f"s.{c}" for c in STATE_FIELDS], "s.msg_seq", "s.pos")
+def current_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current-state table as the last complete micro-batch left it."""
+    return read_current(spark, table_dir)

@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def latest_complete(spark: SparkSession, folder: str) -> str | None:
     """The last name, in alphabetical order, among the ``v-*`` folders whose write is complete."""
     fs, p = _fs_path(spark, folder)

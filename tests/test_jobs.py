@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import T0, archive_df, body, messages_df, report
 from touchdown.operators.sessions import with_event_time
-from touchdown.plans import common, jobs
+from touchdown.plans import common, jobs, tables
 from touchdown.sinks import days as days_table
 from touchdown.sinks.days import read_days
 from touchdown.sinks.tables import read_current, write_version
@@ -194,3 +194,36 @@ def test_a_batch_that_comes_in_two_files_counts_once(spark):
     streams.stamp_archive(spark, f"{out}/feed", f"{out}/work", max_files_per_trigger=1)
     streams.aircraft_presence(spark, f"{out}/work", f"{out}/presence")
     assert [(r.n_aircraft, r.n_reports) for r in spark.read.parquet(f"{out}/presence").collect()] == [(2, 3)]
+
+
+def test_changes_turn_the_old_arrivals_into_the_new(spark, data_root):
+    tables_dir, last_run = f"{data_root}/sf0.01", "2026-03-03 00:00:00"
+    svs, airports = common.state_vectors(spark, tables_dir), common.airports(spark, tables_dir)
+
+    def arrivals(reports):
+        rows = common.valid_arrivals(common.arrival_rows(common.archive_landings(reports), airports, F.lit("2026-03-05").cast("timestamp")))
+        return {(r.icao24, r.event_time): tuple(r)[:-1] for r in rows.collect()}
+
+    # Made-up reports of an aircraft whose first ground report is loaded after the run.
+    late = archive_df(spark, [("aaaaaa", 0, False), ("aaaaaa", 60, True), ("aaaaaa", 30, True)])
+    loaded = F.when(F.col("last_contact") == T0 + 30, F.lit("2026-03-03 01:00:00")).otherwise(F.lit("2026-03-02 01:00:00"))
+    svs = svs.unionByName(late.withColumns({"ingest_ts": loaded.cast("timestamp"), "msg_seq": F.col("msg_seq") + 10**9}).select(*svs.columns))
+    table, new = arrivals(svs.where(F.col("ingest_ts") < last_run)), arrivals(svs)
+    kinds = set()
+    for r in tables.arrival_changes(svs, airports, F.lit(last_run)).collect():
+        key, kinds = (r.icao24, r.event_time), kinds | {r.change}
+        assert (key in table) == (r.change != "added")
+        table.pop(key, None)
+        if r.change != "withdrawn":
+            table[key] = tuple(r)[1:]
+    assert table == new and {"added", "withdrawn"} <= kinds
+    assert tables.arrival_changes(svs, airports, F.lit("2027-01-01")).count() == 0
+
+
+def test_merging_an_airport_list_again_changes_nothing(spark, sf001):
+    out = _scratch()
+    for name, since in (("airports", None), ("airports_next", "2026-03-03"), ("airports_next", "2026-03-04")):
+        jobs.run_airport_history_merge(spark, f"{sf001}/{name}.parquet", f"{out}/history", since)
+    history = read_current(spark, f"{out}/history")
+    expected = tables.airport_history_merge(spark, sf001)
+    assert history.count() == expected.count() and history.exceptAll(expected).count() == 0

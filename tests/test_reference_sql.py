@@ -1,7 +1,7 @@
 import pytest
 
 from tests.frames import assert_same_rows
-from touchdown.plans import feed, landings, sql, tables, traffic
+from touchdown.plans import feed, landings, recovered, sql, tables, traffic
 
 PAIRS = [
     (landings.event_time_assign, sql.EVENT_TIME_ASSIGN_SQL),
@@ -30,6 +30,9 @@ PAIRS = [
     (landings.flights_build, sql.FLIGHTS_BUILD_SQL),
     (tables.arrivals_airport_rematch, sql.ARRIVALS_AIRPORT_REMATCH_SQL),
     (tables.landing_dedupe_across_runs, sql.LANDING_DEDUPE_ACROSS_RUNS_SQL),
+    (tables.airport_history_merge, sql.AIRPORT_HISTORY_MERGE_SQL),
+    (recovered.shared_address_landings, sql.SHARED_ADDRESS_LANDINGS_SQL),
+    (recovered.landings_inferred, sql.LANDINGS_INFERRED_SQL),
 ]
 
 

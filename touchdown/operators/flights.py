@@ -8,6 +8,8 @@ another one, so only these meet the aircraft's other buckets.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,15 +18,17 @@ from touchdown.operators.sessions import ARRIVAL_ORDER, time_slice
 LINK_SECONDS = 3600  # a longer silence ends a flight
 
 
-def find_flights(reports: DataFrame, link_seconds: int = LINK_SECONDS, bucket_seconds: int | None = None) -> DataFrame:
+def find_flights(reports: DataFrame, link_seconds: int = LINK_SECONDS, bucket_seconds: int | None = None, last: Sequence[str] = ()) -> DataFrame:
     """One row per flight: a longest run of airborne reports, each linked to the next.
 
     ``reports`` has ``event_time`` and may hold copies (equal msg_seq and pos).
     Returns icao24, msg_seq and pos of the flight's first report,
     ``first_airborne``, ``last_airborne``, ``callsign`` (the first known one),
     ``n_reports``, and ``origin`` and ``destination``: latitude and longitude of
-    the ground report linked to either end, or NULL. Reports without address or
-    event time belong to no flight.
+    the ground report linked to either end, or NULL. With ``last``, columns of the
+    reports, also ``last_report`` (position and these columns of the flight's last
+    report) and ``silent_after`` (no report of the aircraft is linked to it). Reports
+    without address or event time belong to no flight.
     """
     link = link_seconds * 1_000_000
     df = reports.withColumn("_t", F.unix_micros("event_time")).where("icao24 IS NOT NULL AND _t IS NOT NULL")
@@ -36,7 +40,7 @@ def find_flights(reports: DataFrame, link_seconds: int = LINK_SECONDS, bucket_se
     goes_on = (F.col("_t") - F.lag("_t").over(inside) <= link) & F.lag("on_ground").over(inside).eqNullSafe(F.col("on_ground"))
     df = df.withColumn("_opens", F.when(~F.coalesce(goes_on, F.lit(False)), F.struct(*order)))
     df = df.withColumn("_run", F.max("_opens").over(inside))
-    report = F.struct(*order, "on_ground", "latitude", "longitude")
+    report = F.struct(*order, "on_ground", "latitude", "longitude", *last)
     named = F.when(F.col("callsign").isNotNull(), F.struct(*order, "callsign"))
     runs = df.groupBy("icao24", "_b", "_run").agg(
         F.min(report).alias("_first"), F.max(report).alias("_last"), F.count(F.lit(1)).alias("_n"), F.min(named).alias("_named")
@@ -68,6 +72,8 @@ def find_flights(reports: DataFrame, link_seconds: int = LINK_SECONDS, bucket_se
     def place(end: str, silence):
         return F.when(F.col(f"{end}.on_ground") & (silence <= link), F.struct(f"{end}.latitude", f"{end}.longitude"))
 
+    silent = F.coalesce(F.col("_after._t") - F.col("_last._t") > link, F.lit(True))
+    ending = [F.struct("_last.latitude", "_last.longitude", *[f"_last.{c}" for c in last]).alias("last_report"), silent.alias("silent_after")]
     return flights.select(
         "icao24",
         "_first.msg_seq",
@@ -78,4 +84,5 @@ def find_flights(reports: DataFrame, link_seconds: int = LINK_SECONDS, bucket_se
         "n_reports",
         place("_before", F.col("_first._t") - F.col("_before._t")).alias("origin"),
         place("_after", F.col("_after._t") - F.col("_last._t")).alias("destination"),
+        *(ending if last else []),
     )

@@ -151,6 +151,7 @@ def summarise_sessions(
     events: Sequence[str] = ("landing",),
     counts: Mapping[str, Column] | None = None,
     largest: Mapping[str, Column] | None = None,
+    smallest: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per session, from a single pass over the reports.
 
@@ -161,12 +162,11 @@ def summarise_sessions(
     ``n_reports`` and for each of ``events`` the ``payload`` of a report, or
     NULL: ``landing`` is the first ground report after an airborne one,
     ``departure`` the first airborne report after one on the ground. ``counts``
-    adds the number of reports that meet each condition, ``largest`` the largest
-    value of each expression. Reports without key or event time belong to no session.
+    adds the number of reports that meet each condition, ``largest`` and
+    ``smallest`` such a value of each expression. Reports without key or event time belong to no session.
     """
-    counts, largest = dict(counts or {}), dict(largest or {})
-    stretches = session_stretches(reports, payload, key, gap_seconds, bucket_seconds, drop_copies, events, counts, largest)
-    return merge_stretches(stretches, key, gap_seconds, events, list(counts), list(largest))
+    stretches = session_stretches(reports, payload, key, gap_seconds, bucket_seconds, drop_copies, events, counts, largest, smallest)
+    return merge_stretches(stretches, key, gap_seconds, events, list(counts or ()), list(largest or ()), list(smallest or ()))
 
 
 def session_stretches(
@@ -179,13 +179,13 @@ def session_stretches(
     events: Sequence[str] = ("landing",),
     counts: Mapping[str, Column] | None = None,
     largest: Mapping[str, Column] | None = None,
+    smallest: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """The first half of :func:`summarise_sessions`: a row for each stretch of reports without a gap in one time slice.
 
     Slices never cross a day (UTC), so the stretches of a day depend on that
     day's reports only. They can be kept and merged with those of other days later.
     """
-    counts, largest = counts or {}, largest or {}
     gap = gap_seconds * 1_000_000
     df = reports.withColumn("_t", F.unix_micros("event_time")).where(F.col(key).isNotNull() & F.col("_t").isNotNull())
     df = df.withColumn("_b", time_slice(df, key, bucket_seconds))
@@ -197,7 +197,8 @@ def session_stretches(
     df = df.withColumn("_opens", opens).withColumn("_start", F.max("_opens").over(inside))
     report = F.struct("_t", *ARRIVAL_ORDER, F.struct(*payload).alias("report") if payload else F.lit(None).alias("report"))
     aggs = [F.max("_t").alias("_last"), F.count(F.lit(1)).alias("n_reports")]
-    aggs += [F.count_if(c).alias(name) for name, c in counts.items()] + [F.max(c).alias(name) for name, c in largest.items()]
+    for total, columns in ((F.count_if, counts), (F.max, largest), (F.min, smallest)):
+        aggs += [total(c).alias(name) for name, c in (columns or {}).items()]
     for event in events:
         is_it = F.col("on_ground") if event == "landing" else ~F.col("on_ground")
         before = F.when(~is_it, F.col("_t"))
@@ -217,6 +218,7 @@ def merge_stretches(
     events: Sequence[str] = ("landing",),
     counts: Sequence[str] = (),
     largest: Sequence[str] = (),
+    smallest: Sequence[str] = (),
 ) -> DataFrame:
     """The second half of :func:`summarise_sessions`: sessions from the stretches of all slices."""
     gap = gap_seconds * 1_000_000
@@ -230,7 +232,7 @@ def merge_stretches(
         merged = merged.withColumn(f"_opened_{event}", opened)
         chosen = F.when(F.col(f"_opened_{event}") >= F.col("_session"), F.col(f"_first_{event}")).otherwise(F.col(f"_{event}"))
         found.append(F.min(chosen).alias(f"_{event}"))
-    totals = [F.sum(c).alias(c) for c in ("n_reports", *counts)] + [F.max(c).alias(c) for c in largest]
+    totals = [F.sum(c).alias(c) for c in ("n_reports", *counts)] + [F.max(c).alias(c) for c in largest] + [F.min(c).alias(c) for c in smallest]
     sessions = merged.groupBy(key, "_session").agg(F.max("_last").alias("_last"), *totals, *found)
     return sessions.select(
         key,
@@ -240,6 +242,7 @@ def merge_stretches(
         "n_reports",
         *counts,
         *largest,
+        *smallest,
         *[F.col(f"_{event}.report").alias(event) for event in events],
     )
 

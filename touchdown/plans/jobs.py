@@ -127,6 +127,28 @@ def run_flights_build(spark: SparkSession, state_vectors_path: str, airports_pat
     return sink.write_version(flights_with_airports(read_state_vectors(spark, state_vectors_path), read_airports(spark, airports_path)), table_dir)
 
 
+def run_airport_history_merge(spark: SparkSession, airports_path: str, history_dir: str, valid_from: str) -> str:
+    """Add a new airport list to the history table; the first list is valid from the beginning."""
+    airports, history = read_airports(spark, airports_path), sink.read_current(spark, history_dir)
+    merged = tables.first_airport_history(airports) if history is None else tables.merged_airport_history(history, airports, F.lit(valid_from))
+    return sink.write_version(merged, history_dir)
+
+
+def run_arrivals_update(spark: SparkSession, state_vectors_path: str, airports_path: str, table_dir: str, last_run: str, run_ts: str) -> str:
+    """Apply what the reports loaded since ``last_run`` change to the arrivals table, all at once.
+
+    A rerun finds the same changes and writes the same rows.
+    """
+    svs, airports = read_state_vectors(spark, state_vectors_path), read_airports(spark, airports_path)
+    changes = tables.arrival_changes(svs, airports, F.lit(last_run)).persist()
+    current = sink.read_current(spark, table_dir)
+    fresh = changes.where("change <> 'withdrawn'").withColumn("created_at", F.lit(run_ts).cast("timestamp")).select(*ARRIVAL_COLUMNS)
+    rows = fresh if current is None else current.join(changes, ["icao24", "event_time"], "left_anti").select(*ARRIVAL_COLUMNS).union(fresh)
+    version = sink.write_version(rows, table_dir)
+    changes.unpersist()
+    return version
+
+
 def run_landings_backfill(spark: SparkSession, state_vectors: DataFrame, airports_path: str, output_dir: str, stretches_dir: str,
                           first_day=None, last_day=None, run_ts=None, quarantine_path: str | None = None) -> None:
     """Backfill arrivals for [first_day, last_day], replacing those days at once.

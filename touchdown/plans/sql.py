@@ -731,3 +731,59 @@ SELECT icao24, msg_seq, pos, make_timestamp(first_us) AS first_airborne, make_ti
        n_reports
 FROM flights f
 """
+
+SHARED_ADDRESS_LANDINGS_SQL = f"""
+WITH {REPORTS_CTE}, {CELLS_CTE},
+named AS (SELECT *, upper(trim(callsign, ' ')) AS c FROM sessioned WHERE length(trim(callsign, ' ')) > 0),
+several AS (SELECT icao24, sid FROM named GROUP BY icao24, sid HAVING count(DISTINCT c) >= 2),
+gaps AS (
+  SELECT n.*, coalesce(t_us - lag(t_us) OVER w > 180000000, true) AS opens
+  FROM named n JOIN several s ON s.icao24 = n.icao24 AND s.sid = n.sid
+  WINDOW w AS (PARTITION BY n.icao24, n.sid, c ORDER BY t_us, msg_seq, pos)
+),
+parts AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY icao24, sid, c ORDER BY t_us, msg_seq, pos) AS part FROM gaps),
+flown AS (SELECT *, bool_or(NOT on_ground) OVER (PARTITION BY icao24, sid, c, part ORDER BY t_us, msg_seq, pos) AS flew FROM parts),
+landed AS (SELECT *, row_number() OVER (PARTITION BY icao24, sid, c, part ORDER BY t_us, msg_seq, pos) AS nth FROM flown WHERE on_ground AND flew)
+SELECT icao24, c AS callsign, make_timestamp(start_us) AS session_start, event_time, msg_seq, pos, latitude, longitude,
+       (SELECT k.airport_id FROM chosen k WHERE k.lat_cell = CAST(trunc(CAST(printf('%.14e', latitude) AS DECIMAL(38,18)) * 10) AS INT)
+           AND k.lon_cell = CAST(trunc(CAST(printf('%.14e', longitude) AS DECIMAL(38,18)) * 10) AS INT)) AS airport_id
+FROM landed WHERE nth = 1
+"""
+
+LANDINGS_INFERRED_SQL = f"""
+WITH {REPORTS_CTE},
+beside AS (
+  SELECT *, coalesce(t_us - lag(t_us) OVER w <= 3600000000 AND NOT lag(on_ground) OVER w, false) AS goes_on,
+         coalesce(lead(t_us) OVER w - t_us > 3600000000, true) AS silent
+  FROM timed WINDOW w AS (PARTITION BY icao24 ORDER BY t_us, msg_seq, pos)
+),
+airborne AS (
+  SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY icao24 ORDER BY t_us, msg_seq, pos) AS flight FROM beside WHERE NOT on_ground
+),
+named AS (
+  SELECT *, first_value(msg_seq) OVER f AS seq0, first_value(pos) OVER f AS pos0,
+         min(CASE WHEN callsign IS NOT NULL THEN {{'t': t_us, 'm': msg_seq, 'p': pos, 'c': callsign}} END)
+           OVER (PARTITION BY icao24, flight) AS named
+  FROM airborne WINDOW f AS (PARTITION BY icao24, flight ORDER BY t_us, msg_seq, pos)
+),
+near AS (
+  SELECT n.*, a.id,
+         2 * 6371.0 * asin(sqrt(least(1.0, greatest(0.0, pow(sin(radians(a.latitude - n.latitude) / 2), 2)
+           + cos(radians(n.latitude)) * cos(radians(a.latitude)) * pow(sin(radians(a.longitude - n.longitude) / 2), 2))))) AS d
+  FROM named n JOIN airports a ON a.latitude IS NOT NULL AND a.longitude IS NOT NULL
+  WHERE silent AND vertical_rate < 0 AND baro_altitude <= 1000
+)
+SELECT icao24, seq0 AS msg_seq, pos0 AS pos, named.c AS callsign, make_timestamp(t_us) AS last_airborne, latitude, longitude,
+       CAST(id AS INT) AS airport_id, d AS distance_km
+FROM near WHERE d <= 25 QUALIFY row_number() OVER (PARTITION BY seq0, pos0 ORDER BY d, id) = 1
+"""
+
+AIRPORT_HISTORY_MERGE_SQL = """
+WITH versions AS (
+  SELECT *, 1 AS list FROM airports UNION ALL SELECT *, 2 AS list FROM airports_next
+)
+SELECT CAST(id AS BIGINT) AS id, country_code, region_name, iata, icao, airport, latitude, longitude,
+       CASE WHEN min(list) = 2 THEN TIMESTAMP '2026-03-03' END AS valid_from,
+       CASE WHEN max(list) = 1 THEN TIMESTAMP '2026-03-03' END AS valid_to
+FROM versions GROUP BY id, country_code, region_name, iata, icao, airport, latitude, longitude
+"""

@@ -201,3 +201,62 @@ def reconciled_landings(runs: DataFrame) -> DataFrame:
 def landing_dedupe_across_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One list of landings from all backfill runs."""
     return reconciled_landings(configure(spark).read.parquet(table_path(tables_dir, "landing_runs")))
+
+
+AIRPORT_VALUES = ["country_code", "region_name", "iata", "icao", "airport", "latitude", "longitude"]
+
+
+def merged_airport_history(history: DataFrame, airports: DataFrame, valid_from: Column) -> DataFrame:
+    """The history of airports after a new list, in force from ``valid_from``, has arrived.
+
+    ``history`` has a row a version of an airport, with ``valid_from`` and
+    ``valid_to``; NULL means open. A version that the new list changes or drops ends,
+    and a changed or added airport begins a new one. Merging a list again
+    changes nothing.
+    """
+    new = airports.select(F.col("id").alias("_id"), F.struct(*AIRPORT_VALUES).alias("_new"))
+    is_open = history.where("valid_to IS NULL").withColumn("_old", F.struct(*AIRPORT_VALUES))
+    both = is_open.join(new, F.col("id") == F.col("_id"), "full")
+    same = F.col("_old").eqNullSafe(F.col("_new"))
+    kept = both.where("id IS NOT NULL").withColumn("valid_to", F.when(~same, valid_from.cast("timestamp")))
+    begun = both.where(F.col("_id").isNotNull() & ~same).select(
+        F.col("_id").alias("id"), "_new.*", valid_from.cast("timestamp").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to")
+    )
+    return history.where("valid_to IS NOT NULL").union(kept.select(*history.columns)).union(begun.select(*history.columns))
+
+
+def first_airport_history(airports: DataFrame) -> DataFrame:
+    """The history that one airport list makes: one version each, open on both sides."""
+    never = F.lit(None).cast("timestamp")
+    return airports.select(F.col("id").cast("long").alias("id"), *AIRPORT_VALUES, never.alias("valid_from"), never.alias("valid_to"))
+
+
+def airport_history_merge(spark: SparkSession, tables_dir: str, change_ts: str = "2026-03-03 00:00:00") -> DataFrame:
+    """Every version of each airport with its period of validity, after the list was replaced."""
+    new = read_airports(configure(spark), table_path(tables_dir, "airports_next"))
+    return merged_airport_history(first_airport_history(common.airports(spark, tables_dir)), new, F.lit(change_ts))
+
+
+def arrival_changes(state_vecs: DataFrame, airports: DataFrame, last_run: Column) -> DataFrame:
+    """How the reports loaded since ``last_run`` change the arrivals, a row a changed arrival.
+
+    A late report can join two sessions or become the landing itself, so earlier
+    arrivals may be updated or withdrawn. Only aircraft with new reports can have
+    changes, so only these are looked at.
+    """
+    last_run = last_run.cast("timestamp")
+    touched = state_vecs.where(F.col("ingest_ts") >= last_run).select("icao24").distinct()
+    reports = state_vecs.join(touched, "icao24", "left_semi")
+
+    def arrivals(rows: DataFrame, name: str) -> DataFrame:
+        found = common.valid_arrivals(common.arrival_rows(common.archive_landings(rows), airports, F.lit(None).cast("timestamp"))).drop("created_at")
+        return found.select("icao24", "event_time", F.struct(*found.columns).alias(name))
+
+    both = arrivals(reports.where(F.col("ingest_ts") < last_run), "old").join(arrivals(reports, "new"), ["icao24", "event_time"], "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "withdrawn").otherwise("updated")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(change.alias("change"), F.coalesce("new", "old").alias("row")).select("change", "row.*")
+
+
+def arrivals_incremental_update(spark: SparkSession, tables_dir: str, last_run: str = "2026-03-03 00:00:00") -> DataFrame:
+    """Arrivals that the reports loaded since the last run add, correct or withdraw."""
+    return arrival_changes(common.state_vectors(spark, tables_dir), common.airports(spark, tables_dir), F.lit(last_run))

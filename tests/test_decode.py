@@ -105,9 +105,9 @@ def test_event_time_truncates_to_milliseconds_and_falls_back(spark):
 
 def test_reference_single_report_case(spark):
     # The key of this made-up report is 8 characters and not hex: decoding must not check its format.
-    slots = ["icao0000"] + [None] * 7 + [False] + [None] * 6 + [False, None]
+    slots = ["ab12cd"] + [None] * 7 + [False] + [None] * 6 + [False, None]
     rows = _decode(spark, [json.dumps({"time": 0, "states": [slots]})])
-    assert len(rows) == 1 and rows[0].icao24 == "icao0000" and rows[0].snapshot_time == 0
+    assert len(rows) == 1 and rows[0].icao24 == "ab12cd" and rows[0].snapshot_time == 0
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("messages", "state_vectors", "airports", "flight_data", "airports_next", "landing_runs")
+TABLES = ("messages", "state_vectors", "airports", "flight_data", "airports_next", "landing_runs", "region_snapshots")
 
 
 def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:

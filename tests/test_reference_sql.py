@@ -1,7 +1,7 @@
 import pytest
 
 from tests.frames import assert_same_rows
-from touchdown.plans import feed, landings, recovered, sql, tables, traffic
+from touchdown.plans import airspace, feed, landings, recovered, sql, tables, traffic
 
 PAIRS = [
     (landings.event_time_assign, sql.EVENT_TIME_ASSIGN_SQL),
@@ -33,6 +33,8 @@ PAIRS = [
     (tables.airport_history_merge, sql.AIRPORT_HISTORY_MERGE_SQL),
     (recovered.shared_address_landings, sql.SHARED_ADDRESS_LANDINGS_SQL),
     (recovered.landings_inferred, sql.LANDINGS_INFERRED_SQL),
+    (airspace.flight_tracks, sql.FLIGHT_TRACKS_SQL),
+    (airspace.close_encounters, sql.CLOSE_ENCOUNTERS_SQL),
 ]
 
 

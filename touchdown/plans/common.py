@@ -45,8 +45,8 @@ ENRICHED_PAYLOAD = [
 ]
 
 
-def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_messages(configure(spark), table_path(tables_dir, "messages")))
+def messages(spark: SparkSession, tables_dir: str, table: str = "messages") -> DataFrame:
+    return spread(read_messages(configure(spark), table_path(tables_dir, table)))
 
 
 def state_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

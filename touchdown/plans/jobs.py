@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from touchdown.operators.decode import classify_messages
 from touchdown.operators.sessions import find_landings, merge_stretches, session_stretches, with_event_time
+from touchdown.operators.tracks import flight_minutes
 from touchdown.plans import common, tables
 from touchdown.plans.landings import flights_with_airports
 from touchdown.schemas import ARRIVAL_COLUMNS, REPORT_COLUMNS
@@ -127,6 +128,11 @@ def run_flights_build(spark: SparkSession, state_vectors_path: str, airports_pat
     return sink.write_version(flights_with_airports(read_state_vectors(spark, state_vectors_path), read_airports(spark, airports_path)), table_dir)
 
 
+def run_flight_tracks(spark: SparkSession, state_vectors_path: str, table_dir: str) -> str:
+    """Write the position of every flight at each full minute; it becomes the table's new version."""
+    return sink.write_version(flight_minutes(with_event_time(read_state_vectors(spark, state_vectors_path))), table_dir)
+
+
 def run_airport_history_merge(spark: SparkSession, airports_path: str, history_dir: str, valid_from: str) -> str:
     """Add a new airport list to the history table; the first list is valid from the beginning."""
     airports, history = read_airports(spark, airports_path), sink.read_current(spark, history_dir)

@@ -787,3 +787,73 @@ SELECT CAST(id AS BIGINT) AS id, country_code, region_name, iata, icao, airport,
        CASE WHEN max(list) = 1 THEN TIMESTAMP '2026-03-03' END AS valid_to
 FROM versions GROUP BY id, country_code, region_name, iata, icao, airport, latitude, longitude
 """
+
+FLIGHT_TRACKS_SQL = f"""
+WITH {REPORTS_CTE},
+beside AS (
+  SELECT *, coalesce(t_us - lag(t_us) OVER w <= 3600000000 AND NOT lag(on_ground) OVER w, false) AS goes_on
+  FROM timed WINDOW w AS (PARTITION BY icao24 ORDER BY t_us, msg_seq, pos)
+),
+airborne AS (
+  SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY icao24 ORDER BY t_us, msg_seq, pos) AS flight
+  FROM beside WHERE NOT on_ground
+),
+named AS (
+  SELECT icao24, flight, t_us, latitude, longitude, baro_altitude, msg_seq AS by_seq, pos AS by_pos,
+         first(msg_seq) OVER w AS msg_seq, first(pos) OVER w AS pos
+  FROM airborne WINDOW w AS (PARTITION BY icao24, flight ORDER BY t_us, airborne.msg_seq, airborne.pos)
+),
+fixes AS (
+  SELECT * FROM named WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  QUALIFY row_number() OVER (PARTITION BY msg_seq, pos, t_us ORDER BY by_seq, by_pos) = 1
+),
+spans AS (
+  SELECT icao24, msg_seq, pos,
+         unnest(generate_series(CAST(ceil(min(t_us) / 60000000) AS BIGINT), CAST(floor(max(t_us) / 60000000) AS BIGINT))) * 60000000 AS m
+  FROM fixes GROUP BY icao24, msg_seq, pos
+),
+around AS (
+  SELECT s.*, b.t_us AS t1, b.latitude AS lat1, b.longitude AS lon1, b.baro_altitude AS alt1,
+         a.t_us AS t2, a.latitude AS lat2, a.longitude AS lon2, a.baro_altitude AS alt2
+  FROM spans s
+  ASOF JOIN fixes b ON s.msg_seq = b.msg_seq AND s.pos = b.pos AND s.m >= b.t_us
+  ASOF JOIN fixes a ON s.msg_seq = a.msg_seq AND s.pos = a.pos AND s.m <= a.t_us
+),
+shares AS (
+  SELECT *, CASE WHEN t1 = t2 THEN 0 ELSE (m - t1) / (t2 - t1) END AS share,
+         CASE WHEN lon2 - lon1 > 180 THEN lon2 - lon1 - 360 WHEN lon2 - lon1 <= -180 THEN lon2 - lon1 + 360 ELSE lon2 - lon1 END AS east
+  FROM around
+)
+SELECT icao24, msg_seq, pos, make_timestamp(m) AS minute, lat1 + share * (lat2 - lat1) AS latitude,
+       CASE WHEN lon1 + share * east >= 180 THEN lon1 + share * east - 360
+            WHEN lon1 + share * east < -180 THEN lon1 + share * east + 360 ELSE lon1 + share * east END AS longitude,
+       alt1 + share * (alt2 - alt1) AS baro_altitude, (t2 - t1) / 1000000 AS gap_s
+FROM shares
+"""
+
+CLOSE_ENCOUNTERS_SQL = f"""
+WITH {ENVELOPE_CTE.replace("FROM messages", "FROM region_snapshots")},
+flying AS (
+  SELECT DISTINCT snapshot_time AS taken, json_extract_string(e, '$[0]') AS icao24,
+         {_double_slot(6)} AS lat, {_double_slot(5)} AS lon, {_double_slot(7)} AS alt
+  FROM checked
+  WHERE reason IS NULL AND json_extract_string(e, '$[8]') = 'false' AND snapshot_time <> 0
+    AND (routing_key = 'state-vectors' OR starts_with(routing_key, 'state-vectors.'))
+    AND (published_at IS NULL OR epoch_us(ingest_ts) - epoch_us(published_at) <= 3600000000)
+),
+pairs AS (
+  SELECT a.icao24 AS icao24_a, b.icao24 AS icao24_b, a.taken,
+         2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
+             + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS km
+  FROM flying a JOIN flying b ON a.taken = b.taken AND a.icao24 < b.icao24
+  WHERE abs(a.alt - b.alt) < 304.8 AND a.lat BETWEEN -90 AND 90 AND b.lat BETWEEN -90 AND 90
+    AND a.lon BETWEEN -180 AND 180 AND b.lon BETWEEN -180 AND 180
+),
+moments AS (SELECT icao24_a, icao24_b, taken, min(km) AS km FROM pairs WHERE km < 9.26 GROUP BY ALL),
+opened AS (
+  SELECT *, coalesce(taken - lag(taken) OVER (PARTITION BY icao24_a, icao24_b ORDER BY taken) > 180, true) AS opens FROM moments
+),
+numbered AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY icao24_a, icao24_b ORDER BY taken) AS nth FROM opened)
+SELECT icao24_a, icao24_b, min(taken) AS first_time, max(taken) AS last_time, count(*) AS n_snapshots, min(km) AS min_distance_km
+FROM numbered GROUP BY icao24_a, icao24_b, nth
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchdown.functions.geo import EARTH_RADIUS_KM, haversine_km
+from touchdown.settings import shared_dir
 
 BOX_DEGREES = 0.25  # height of a box on the map; its width is about as long
 BOX_LAYERS = 4  # height of a box in the air, in smallest allowed vertical distances
@@ -42,10 +43,12 @@ def close_pairs(reports: DataFrame, moment: str, distance_km: float, vertical_m:
     ``reports`` has icao24, latitude, longitude, baro_altitude and the column
     ``moment``, none of them NULL; repeated rows change nothing. icao24_a comes before icao24_b
     in code-point order. The search is exact, also across the 180° meridian and
-    at the poles. Reports with one address are never a pair.
+    at the poles. Reports with one address are never a pair. Both sides of the
+    search need the reports, so they are kept once in the shared folder.
     """
+    shared_dir(reports.sparkSession)
     columns = [moment, "icao24", "latitude", "longitude", "baro_altitude"]
-    seen = reports.select(*columns).distinct()
+    seen = reports.select(*columns).distinct().checkpoint()
     around = F.lit(_boxes_around())
     layer_m = BOX_LAYERS * vertical_m
     latitude, longitude, altitude = F.col("latitude"), F.col("longitude"), F.col("baro_altitude")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchdown.functions.reports import event_time
@@ -169,6 +169,29 @@ def summarise_sessions(
     return merge_stretches(stretches, key, gap_seconds, events, list(counts or ()), list(largest or ()), list(smallest or ()))
 
 
+def with_stretches(
+    reports: DataFrame,
+    key: str = "icao24",
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    bucket_seconds: int | None = None,
+    drop_copies: bool = False,
+) -> tuple[DataFrame, WindowSpec]:
+    """Add each report's time slice ``_b`` and ``_start``, the first time of its stretch without a gap in that slice.
+
+    Also returns the window that orders a slice.
+    """
+    gap = gap_seconds * 1_000_000
+    df = reports.withColumn("_t", F.unix_micros("event_time")).where(F.col(key).isNotNull() & F.col("_t").isNotNull())
+    df = df.withColumn("_b", time_slice(df, key, bucket_seconds))
+    inside = Window.partitionBy(key, "_b").orderBy("_t", *ARRIVAL_ORDER)
+    if drop_copies:
+        same = (F.lag("msg_seq").over(inside) == F.col("msg_seq")) & (F.lag("pos").over(inside) == F.col("pos"))
+        df = df.withColumn("_copy", F.coalesce(same, F.lit(False))).where(~F.col("_copy"))
+    opens = F.when(F.coalesce(F.col("_t") - F.lag("_t").over(inside) > gap, F.lit(True)), F.col("_t"))
+    df = df.withColumn("_opens", opens).withColumn("_start", F.max("_opens").over(inside))
+    return df, inside
+
+
 def session_stretches(
     reports: DataFrame,
     payload: Sequence[str] = (),
@@ -186,15 +209,7 @@ def session_stretches(
     Slices never cross a day (UTC), so the stretches of a day depend on that
     day's reports only. They can be kept and merged with those of other days later.
     """
-    gap = gap_seconds * 1_000_000
-    df = reports.withColumn("_t", F.unix_micros("event_time")).where(F.col(key).isNotNull() & F.col("_t").isNotNull())
-    df = df.withColumn("_b", time_slice(df, key, bucket_seconds))
-    inside = Window.partitionBy(key, "_b").orderBy("_t", *ARRIVAL_ORDER)
-    if drop_copies:
-        same = (F.lag("msg_seq").over(inside) == F.col("msg_seq")) & (F.lag("pos").over(inside) == F.col("pos"))
-        df = df.withColumn("_copy", F.coalesce(same, F.lit(False))).where(~F.col("_copy"))
-    opens = F.when(F.coalesce(F.col("_t") - F.lag("_t").over(inside) > gap, F.lit(True)), F.col("_t"))
-    df = df.withColumn("_opens", opens).withColumn("_start", F.max("_opens").over(inside))
+    df, inside = with_stretches(reports, key, gap_seconds, bucket_seconds, drop_copies)
     report = F.struct("_t", *ARRIVAL_ORDER, F.struct(*payload).alias("report") if payload else F.lit(None).alias("report"))
     aggs = [F.max("_t").alias("_last"), F.count(F.lit(1)).alias("n_reports")]
     for total, columns in ((F.count_if, counts), (F.max, largest), (F.min, smallest)):
@@ -211,34 +226,45 @@ def session_stretches(
     return df.groupBy(key, "_b", "_start").agg(*aggs)
 
 
-def merge_stretches(
+def continued_stretches(
     stretches: DataFrame,
     key: str = "icao24",
     gap_seconds: int = SESSION_GAP_SECONDS,
     events: Sequence[str] = ("landing",),
-    counts: Sequence[str] = (),
-    largest: Sequence[str] = (),
-    smallest: Sequence[str] = (),
 ) -> DataFrame:
-    """The second half of :func:`summarise_sessions`: sessions from the stretches of all slices."""
-    gap = gap_seconds * 1_000_000
+    """Add ``_session``, the start of the session that a stretch belongs to, and set its events by what came before it."""
     across = Window.partitionBy(key).orderBy("_start")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    opens = F.when(F.coalesce(F.col("_start") - F.lag("_last").over(across) > gap, F.lit(True)), F.col("_start"))
+    silence = F.col("_start") - F.lag("_last").over(across)
+    opens = F.when(F.coalesce(silence > gap_seconds * 1_000_000, F.lit(True)), F.col("_start"))
     merged = stretches.withColumn("_opens", opens).withColumn("_session", F.max("_opens").over(across))
-    found = []
     for event in events:
         opened = F.max(F.when(F.col(f"_opens_{event}"), F.col("_start"))).over(earlier)
         merged = merged.withColumn(f"_opened_{event}", opened)
         chosen = F.when(F.col(f"_opened_{event}") >= F.col("_session"), F.col(f"_first_{event}")).otherwise(F.col(f"_{event}"))
-        found.append(F.min(chosen).alias(f"_{event}"))
+        merged = merged.withColumn(f"_{event}", chosen)
+    return merged
+
+
+def merge_stretches(
+    stretches: DataFrame,
+    key: str = "icao24",
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    events: Sequence[str] = ("landing",),
+    counts: Sequence[str] = (),
+    largest: Sequence[str] = (),
+    smallest: Sequence[str] = (),
+) -> DataFrame:
+    """The second half of :func:`summarise_sessions`: sessions from the stretches of all slices."""
+    merged = continued_stretches(stretches, key, gap_seconds, events)
+    found = [F.min(f"_{event}").alias(f"_{event}") for event in events]
     totals = [F.sum(c).alias(c) for c in ("n_reports", *counts)] + [F.max(c).alias(c) for c in largest] + [F.min(c).alias(c) for c in smallest]
     sessions = merged.groupBy(key, "_session").agg(F.max("_last").alias("_last"), *totals, *found)
     return sessions.select(
         key,
         F.timestamp_micros("_session").alias("session_start"),
         F.timestamp_micros("_last").alias("last_seen"),
-        F.timestamp_micros(F.col("_last") + gap).alias("session_end"),
+        F.timestamp_micros(F.col("_last") + gap_seconds * 1_000_000).alias("session_end"),
         "n_reports",
         *counts,
         *largest,

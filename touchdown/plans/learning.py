@@ -8,8 +8,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchdown.operators.approaches import with_landings
 from touchdown.operators.learn import held_out, null_aware_features
-from touchdown.operators.sessions import archive_reports, detect_landings, sessionized_archive
+from touchdown.operators.sessions import archive_reports, with_event_time
 from touchdown.plans import common
 from touchdown.settings import run_dir
 
@@ -35,11 +36,9 @@ def on_ground_classifier(spark: SparkSession, tables_dir: str, model_dir: str |
 
 def eta_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airborne reports of landing sessions before the landing, with seconds left to touchdown."""
-    sessioned = sessionized_archive(common.state_vectors(spark, tables_dir))
-    keys = ["icao24", "session_start"]
-    landings = detect_landings(sessioned, ["_t"]).select(*keys, F.col("_t").alias("_lt"))
-    airborne = sessioned.where(~F.col("on_ground")).join(landings, keys).where(F.col("_t") < F.col("_lt"))
-    return airborne.withColumn("actual_s", (F.col("_lt") - F.col("_t")) / F.lit(1_000_000.0))
+    landed = with_landings(with_event_time(common.state_vectors(spark, tables_dir)))
+    left = F.col("landing._t") - F.col("_t")
+    return landed.where(~F.col("on_ground") & (left > 0)).withColumn("actual_s", left / F.lit(1_000_000.0))
 
 
 def landing_eta_regression(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:

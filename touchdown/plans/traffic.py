@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from touchdown.functions.geo import degree_floor, grid_cell, haversine_km
 from touchdown.functions.reports import normalized_callsign
+from touchdown.operators.approaches import ground_runs, with_landings
 from touchdown.operators.lookup import airport_cells, bounded_broadcast, lookup_airport, nearest_airport
 from touchdown.operators.sessions import (
     with_event_time,
     archive_reports,
-    detect_landings,
     distinct_reports,
     sessionized_archive,
     summarise_sessions,
@@ -131,27 +131,10 @@ def route_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def taxi_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing, how long the aircraft keeps reporting on the ground until it lifts off or falls silent."""
-    sessioned = _sessioned(spark, tables_dir)
-    keys = ["icao24", "session_start"]
-    ord_ = F.struct("_t", "msg_seq", "pos")
-    landings = detect_landings(sessioned, ["_t", "msg_seq", "pos", "event_time"]).select(
-        *keys, F.struct("_t", "msg_seq", "pos").alias("_land"), F.col("event_time").alias("landing_time"), F.col("_t").alias("_lt")
-    )
-    rows = sessioned.select(*keys, "on_ground", "_t", ord_.alias("_ord")).join(landings, keys)
-    after = rows.where(F.col("_ord") > F.col("_land"))
-    lift = after.where(~F.col("on_ground")).groupBy(*keys).agg(F.min("_ord").alias("_lift"))
-    run = (
-        rows.join(lift, keys, "left")
-        .where((F.col("_ord") >= F.col("_land")) & (F.col("_lift").isNull() | (F.col("_ord") < F.col("_lift"))))
-        .groupBy(*keys, "landing_time", "_lt")
-        .agg(F.count(F.lit(1)).alias("n_ground_reports"), F.max("_t").alias("_end"))
-    )
-    return run.select(
-        *keys,
-        "landing_time",
-        "n_ground_reports",
-        ((F.col("_end") - F.col("_lt")) / F.lit(1_000_000.0)).alias("taxi_in_s"),
-    )
+    runs = ground_runs(with_event_time(common.state_vectors(spark, tables_dir)))
+    taxi = (F.col("last_t") - F.col("landing._t")) / F.lit(1_000_000.0)
+    landed = F.timestamp_micros("landing._t").alias("landing_time")
+    return runs.select("icao24", "session_start", landed, "n_ground_reports", taxi.alias("taxi_in_s"))
 
 
 def flight_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,17 +159,10 @@ def flight_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def altitude_profile_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean barometric altitude of airborne reports by minute before touchdown (1 to 30)."""
-    sessioned = _sessioned(spark, tables_dir)
-    keys = ["icao24", "session_start"]
-    landings = detect_landings(sessioned, ["_t"]).select(*keys, F.col("_t").alias("_lt"))
-    window_us = 30 * 60 * 1_000_000
-    approach = (
-        sessioned.where(~F.col("on_ground"))
-        .select(*keys, "_t", "baro_altitude")
-        .join(landings, keys)
-        .where((F.col("_t") < F.col("_lt")) & (F.col("_t") >= F.col("_lt") - F.lit(window_us)))
-    )
-    minute = F.ceil((F.col("_lt") - F.col("_t")) / F.lit(60_000_000.0)).cast("int")
+    landed = with_landings(with_event_time(common.state_vectors(spark, tables_dir)))
+    left = F.col("landing._t") - F.col("_t")
+    approach = landed.where(~F.col("on_ground") & (left > 0) & (left <= 30 * 60 * 1_000_000))
+    minute = F.ceil(left / F.lit(60_000_000.0)).cast("int")
     return approach.groupBy(minute.alias("minute_before")).agg(
         F.count(F.lit(1)).alias("n_reports"), F.avg("baro_altitude").alias("mean_baro_altitude")
     )

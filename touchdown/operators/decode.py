@@ -191,6 +191,19 @@ def _field_names() -> list[str]:
     return list(REPORT_COLUMNS)
 
 
+def snapshot_elements(messages: DataFrame) -> DataFrame:
+    """One row for each element of each message's ``states``, and one with a NULL ``pos`` for a message without any.
+
+    Adds to the message columns ``malformed``, ``snapshot_time``, ``pos``, ``slots`` and ``reason``: why
+    the message or the element is rejected, or NULL. Each body is parsed once.
+    """
+    env = parse_envelope(messages)
+    kept = [c for c in env.columns if c not in ("states", "n_states")]
+    elements = with_slots(env.select(*kept, F.posexplode_outer("states").alias("pos", "element")))
+    reason = F.when(F.col("malformed"), F.lit(MALFORMED)).when(F.col("pos").isNotNull(), reject_reason())
+    return elements.withColumn("pos", F.col("pos").cast("int")).withColumn("reason", reason)
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every element of every message, decoded or with its reject reason, from one parse.
 
@@ -199,29 +212,11 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     the 17 typed report columns and a NULL ``reason``; rejected ones carry the
     raw ``body`` so they can be quarantined with their input.
     """
-    env = parse_envelope(messages)
     meta = [c for c in messages.columns if c != "body"]
-    malformed = env.where(F.col("malformed")).select(
-        *meta,
-        F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("bigint").alias("snapshot_time"),
-        F.lit(MALFORMED).alias("reason"),
-        F.col("body"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in REPORT_FIELDS.fields],
-    )
-    elements = with_slots(flatten_snapshots(env)).withColumn("reason", reject_reason(F.col("slots")))
-    fields = [
-        F.when(F.col("reason").isNull(), c).alias(n) for c, n in zip(decoded_fields(F.col("slots")), _field_names())
-    ]
-    decoded = elements.select(
-        *meta,
-        "pos",
-        "snapshot_time",
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
-        *fields,
-    )
-    return decoded.unionByName(malformed)
+    fields = [F.when(F.col("reason").isNull(), c).alias(n) for c, n in zip(decoded_fields(), _field_names())]
+    body = F.when(F.col("reason").isNotNull(), F.col("body")).alias("body")
+    elements = snapshot_elements(messages).where("pos IS NOT NULL OR reason IS NOT NULL")
+    return elements.select(*meta, "pos", "snapshot_time", "reason", body, *fields)
 
 
 def decode_reports(messages: DataFrame, extra: list[Column] | None = None) -> DataFrame:
@@ -258,14 +253,4 @@ def element_counts(envelopes: DataFrame) -> DataFrame:
 
 def reject_rows(messages: DataFrame) -> DataFrame:
     """Rejected messages and reports: msg_seq, pos, reason and the raw message body."""
-    env = parse_envelope(messages)
-    bad_msgs = env.where(F.col("malformed")).select(
-        "msg_seq", F.lit(None).cast("int").alias("pos"), F.lit(MALFORMED).alias("reason"), "body"
-    )
-    elements = with_slots(flatten_snapshots(env))
-    bad_reports = (
-        elements.withColumn("reason", reject_reason(F.col("slots")))
-        .where(F.col("reason").isNotNull())
-        .select("msg_seq", "pos", "reason", "body")
-    )
-    return bad_msgs.unionByName(bad_reports)
+    return snapshot_elements(messages).where(F.col("reason").isNotNull()).select("msg_seq", "pos", "reason", "body")

@@ -6,7 +6,7 @@ import random
 from tests.helpers import T0, archive_df, body, messages_df, report
 from touchdown.operators.proximity import close_pairs, encounters
 from touchdown.operators.sessions import with_event_time
-from touchdown.operators.tracks import flight_minutes
+from touchdown.operators.tracks import flight_minutes, session_distances
 from touchdown.plans.airspace import aircraft_encounters
 from touchdown.plans.jobs import run_flight_tracks
 from touchdown.sinks.tables import read_current
@@ -29,6 +29,13 @@ def test_tracks_do_not_depend_on_the_slices(spark, sf001):
         assert cut.exceptAll(whole).count() == 0 and whole.exceptAll(cut).count() == 0
 
 
+def test_distances_do_not_depend_on_the_slices(spark, sf001):
+    reports = with_event_time(read_state_vectors(spark, f"{sf001}/state_vectors.parquet"))
+    whole, cut = ({(r.icao24, r.session_start, r.n_positions): r.distance_km for r in session_distances(reports, s).collect()} for s in (10**9, 45))
+    assert whole.keys() == cut.keys() and max(whole.values()) > 0
+    assert all(abs(whole[k] - cut[k]) < 1e-6 for k in whole)
+
+
 def test_positions_between_fixes(spark):
     """A fix on the minute counts as it is; another minute lies evenly between its neighbours, over the date line too."""
     reports = [

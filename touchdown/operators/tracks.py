@@ -1,4 +1,4 @@
-"""Flight tracks: where each aircraft was at every full minute of its flights.
+"""Flight tracks: where each aircraft was at every full minute of its flights, and how far it flew.
 
 A flight's positions are its fixes, which may be seconds or many minutes
 apart. Between two of them the aircraft is taken to move evenly.
@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchdown.functions.geo import haversine_km
 from touchdown.operators.flights import LINK_SECONDS, linked_runs, ordered_runs
+from touchdown.operators.sessions import continued_stretches, with_stretches
 
 MINUTE_US = 60_000_000
 
@@ -95,3 +97,34 @@ def flight_minutes(reports: DataFrame, link_seconds: int = LINK_SECONDS, bucket_
     opening = F.coalesce(minutes_between(F.col("_prior"), F.col("_first_fix")), F.array())
     tracks = runs.select("icao24", "_flight.msg_seq", "_flight.pos", F.explode(F.concat(opening, "_minutes")).alias("_at"))
     return tracks.select("icao24", "msg_seq", "pos", "_at.*")
+
+
+def session_distances(reports: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
+    """The length of the path through each session's positions, from one pass over the reports.
+
+    ``reports`` has ``event_time`` and may hold copies. Returns icao24,
+    ``session_start``, ``n_positions`` and ``distance_km``, 0 for fewer than two positions.
+    """
+    df, inside = with_stretches(reports, bucket_seconds=bucket_seconds, drop_copies=True)
+    placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    df = df.withColumn("_at", F.when(placed, F.struct("_t", "msg_seq", "pos", "latitude", "longitude", "_start")))
+    df = df.withColumn("_from", F.last("_at", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, -1)))
+    stretches = df.groupBy("icao24", "_b", "_start").agg(
+        F.max("_t").alias("_last"),
+        F.count("_at").alias("_n"),
+        F.sum(F.when(F.col("_from._start") == F.col("_start"), _leg("_from", "_at"))).alias("_km"),
+        F.min("_at").alias("_first_at"),
+        F.max("_at").alias("_last_at"),
+    )
+    joined = continued_stretches(stretches, events=())
+    across = Window.partitionBy("icao24").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    joined = joined.withColumn("_from", F.last("_last_at", ignorenulls=True).over(across))
+    between = F.when(F.col("_from._t") >= F.col("_session"), _leg("_from", "_first_at"))
+    return joined.groupBy("icao24", F.timestamp_micros("_session").alias("session_start")).agg(
+        F.sum("_n").alias("n_positions"),
+        (F.coalesce(F.sum("_km"), F.lit(0.0)) + F.coalesce(F.sum(between), F.lit(0.0))).alias("distance_km"),
+    )
+
+
+def _leg(start: str, end: str) -> Column:
+    return haversine_km(*[F.col(f"{at}.{c}") for at in (start, end) for c in ("latitude", "longitude")])

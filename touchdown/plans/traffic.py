@@ -17,6 +17,7 @@ from touchdown.operators.sessions import (
     summarise_sessions,
     with_previous,
 )
+from touchdown.operators.tracks import session_distances
 from touchdown.plans import common
 from touchdown.settings import SESSION_GAP_SECONDS
 
@@ -139,22 +140,7 @@ def taxi_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flight_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Great-circle path length flown in each session over its positioned reports."""
-    sessioned = _sessioned(spark, tables_dir)
-    keys = ["icao24", "session_start"]
-    positioned = sessioned.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    paired = with_previous(positioned, ["latitude", "longitude", "session_start"])
-    prev = F.col("_prev")
-    same = prev.isNotNull() & (prev["session_start"] == F.col("session_start"))
-    leg = F.when(same, haversine_km(prev["latitude"], prev["longitude"], F.col("latitude"), F.col("longitude")))
-    per_session = paired.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_positions"), F.coalesce(F.sum(leg), F.lit(0.0)).alias("distance_km")
-    )
-    everyone = sessioned.select(*keys).distinct()
-    return everyone.join(per_session, keys, "left").select(
-        *keys,
-        F.coalesce("n_positions", F.lit(0)).cast("bigint").alias("n_positions"),
-        F.coalesce("distance_km", F.lit(0.0)).alias("distance_km"),
-    )
+    return session_distances(with_event_time(common.state_vectors(spark, tables_dir)))
 
 
 def altitude_profile_landing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import time
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, body, messages_df, report
-from touchdown.streaming import jobs
+from touchdown.streaming import annotate, jobs
 from touchdown.streaming.storage import exists
 
 
@@ -69,6 +69,13 @@ def test_late_reports_are_dropped_and_never_reopen_sessions(spark):
     assert late.count() == 3
 
 
+def test_messages_of_a_single_file_are_decoded_by_all_cores(spark):
+    batch = messages_df(spark, [body([report()]) for _ in range(100)]).coalesce(1)
+    counts = annotate._elements(batch).groupBy(F.spark_partition_id()).count().collect()
+    assert len(counts) >= spark.sparkContext.defaultParallelism
+    assert sum(r["count"] for r in counts) == 100
+
+
 def test_sessions_close_by_wall_clock_while_the_feed_is_silent(spark):
     from touchdown import schemas
 

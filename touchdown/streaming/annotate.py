@@ -23,11 +23,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchdown.operators.decode import decode_reports, parse_envelope, reject_rows
+from touchdown.operators.decode import MALFORMED, decoded_fields, snapshot_elements
 from touchdown.operators.sequence import prefix_max
 from touchdown.operators.sessions import with_event_time
+from touchdown.schemas import REPORT_COLUMNS
 from touchdown.settings import FUTURE_TOLERANCE_SECONDS, SESSION_GAP_SECONDS, WATERMARK_DELAY_SECONDS
-from touchdown.sources.feed import filter_expired, filter_topic
+from touchdown.sources.feed import alive, subscribed
 from touchdown.streaming.storage import exists, write_batch_once
 
 STAMPED_COLUMNS = [
@@ -124,6 +125,23 @@ def run_clock_on(spark, out_dir: str, seconds: int = 0) -> None:
             write_tick(spark, out_dir, -1 - n, latest + seconds * 1_000_000)
 
 
+def _elements(batch: DataFrame) -> DataFrame:
+    """Every element of every message from one parse, spread over all cores: decoded, or with its reject reason and body.
+
+    A file is often a single row group, which one task reads whole. ``consumed`` tells
+    messages that the job subscribes to and that have not expired.
+    """
+    messages = batch.repartition(2 * batch.sparkSession.sparkContext.defaultParallelism)
+    fields = dict(zip(REPORT_COLUMNS, decoded_fields()))
+    wanted = [c for c in STAMPED_COLUMNS if c in fields]
+    consumed = F.coalesce(subscribed() & alive(), F.lit(False))
+    return snapshot_elements(messages.withColumn("consumed", consumed)).select(
+        "msg_seq", "pos", "routing_key", "ingest_ts", "consumed", "snapshot_time", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
+        *[F.when(F.col("reason").isNull(), fields[c]).alias(c) for c in wanted],
+    )
+
+
 def stamp_feed_batch(batch: DataFrame, batch_id: int, out_dir: str, wall_clock: bool = False) -> None:
     """Process one micro-batch of feed messages (use with ``foreachBatch``).
 
@@ -139,16 +157,16 @@ def stamp_feed_batch(batch: DataFrame, batch_id: int, out_dir: str, wall_clock:
             write_tick(spark, out_dir, batch_id, clock)
             write_batch_once(spark.createDataFrame([(clock,)], "clock_us bigint"), f"{out_dir}/clock", batch_id)
             return
-    batch = batch.persist()
-    consumed = filter_expired(filter_topic(batch))
-    env = parse_envelope(consumed).where(~F.col("malformed"))
-    reports = _future(with_event_time(decode_reports(consumed))).persist()
-    write_batch_once(reject_rows(batch), f"{out_dir}/rejects", batch_id)
+    elements = _elements(batch).persist()
+    write_batch_once(elements.where("reason IS NOT NULL").select("msg_seq", "pos", "reason", "body"), f"{out_dir}/rejects", batch_id)
+    consumed = elements.where("consumed")
+    reports = _future(with_event_time(consumed.where("pos IS NOT NULL AND reason IS NULL")))
     write_batch_once(
         reports.where("future").select("msg_seq", "pos", "icao24", "event_time", "ingest_ts"), f"{out_dir}/future", batch_id
     )
     kept = reports.where(~F.col("future")).withColumn("heartbeat", F.lit(False))
-    beats = env.select(
+    first = F.coalesce("pos", F.lit(0)) == 0  # one row of each message
+    beats = consumed.where(first & ~F.col("reason").eqNullSafe(MALFORMED)).select(
         "msg_seq",
         F.lit(-1).alias("pos"),
         F.lit(None).cast("string").alias("routing_key"),
@@ -162,7 +180,7 @@ def stamp_feed_batch(batch: DataFrame, batch_id: int, out_dir: str, wall_clock:
         F.lit(True).alias("heartbeat"),
     )
     rows = kept.select(*beats.columns).unionByName(beats)
-    moved_by = (batch, "ingest_ts") if wall_clock else (rows, "event_time")
+    moved_by = (elements, "ingest_ts") if wall_clock else (rows, "event_time")
     clocks = moved_by[0].groupBy("msg_seq").agg(F.max(F.unix_micros(moved_by[1])).alias("clock_us")).persist()
     clock_dir = f"{out_dir}/clock"
     carried = _carried_clock(spark, clock_dir, batch_id)
@@ -172,7 +190,7 @@ def stamp_feed_batch(batch: DataFrame, batch_id: int, out_dir: str, wall_clock:
     latest = clocks.agg(F.max("clock_us")).first()[0]
     latest = max(x for x in (latest, carried) if x is not None) if (latest is not None or carried is not None) else None
     write_batch_once(spark.createDataFrame([(latest,)], "clock_us bigint"), clock_dir, batch_id)
-    for frame in (stamped, clocks, reports, batch):
+    for frame in (stamped, clocks, elements):
         frame.unpersist()
 
 

@@ -6,7 +6,7 @@ import time
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, body, messages_df, report
-from touchdown.streaming import annotate, jobs
+from touchdown.streaming import annotate, jobs, sessions
 from touchdown.streaming.storage import exists
 
 
@@ -76,6 +76,20 @@ def test_messages_of_a_single_file_are_decoded_by_all_cores(spark):
     assert sum(r["count"] for r in counts) == 100
 
 
+def test_aircraft_that_share_a_state_group_keep_their_own_sessions(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "AIRCRAFT_GROUPS", 1)
+    batches = [
+        [_snap([_a("aaaaaa", 0, False), _a("bbbbbb", 0, True), _a("cccccc", 100, False)], T0 + 100)],
+        [_snap([_a("aaaaaa", 120, True), _a("bbbbbb", 120, True), _a("cccccc", 270, True)], T0 + 270)],
+        [_snap([], T0 + 360)],
+        [_snap([], T0 + 510)],
+    ]
+    results, work = _run(spark, batches, 4)
+    assert [[r[0] for r in found] for found in results] == [[], [], ["aaaaaa"], ["aaaaaa", "cccccc"]]
+    closed = jobs.sessions(spark, work).select("icao24", "n_reports").collect()
+    assert sorted(map(tuple, closed)) == [("aaaaaa", 2), ("bbbbbb", 2), ("cccccc", 2)]
+
+
 def test_sessions_close_by_wall_clock_while_the_feed_is_silent(spark):
     from touchdown import schemas
 

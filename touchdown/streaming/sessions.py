@@ -1,8 +1,9 @@
 """Second stage: per-aircraft sessions and landings kept in Spark's state store.
 
-Every open session is an entry of its own in the state of its aircraft. The
-rows of one aircraft are taken in arrival order (msg_seq, pos); before a row is
-applied, every session whose end (last event time + gap) is at or before that
+Every open session is an entry of its own in the state. Aircraft are spread over
+a fixed number of groups, and a call handles the new rows of one group, so its
+cost doesn't come up for every aircraft. The rows are taken in arrival order (msg_seq, pos); before a row is
+applied, every session of its aircraft whose end (last event time + gap) is at or before that
 row's watermark is closed and emitted, so a report that comes later never
 reopens it. Late rows are dropped. A report joins each open session it lies
 within the gap of, merging the sessions it bridges. Timers close the sessions
@@ -29,13 +30,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
 from touchdown.settings import SESSION_GAP_SECONDS, WATERMARK_DELAY_SECONDS, ship_package
+from touchdown.streaming.storage import state_on_disk
 
 GAP_US = SESSION_GAP_SECONDS * 1_000_000
+AIRCRAFT_GROUPS = 1000  # part of a running job's state: jobs with another number need a new work folder
+HEARTBEATS = -1  # the group of rows without an aircraft, which only move the clock
+BEFORE_ALL = -(1 << 62)  # the watermark of rows that have none
 
 PAYLOAD = ["callsign", "origin_country", "latitude", "longitude", "last_contact"]
 _PAYLOAD_TYPES = "callsign string, origin_country string, latitude double, longitude double, last_contact double"
 _GROUND = "array<struct<t_us: long, msg_seq: long, pos: int, " + _PAYLOAD_TYPES.replace(" string", ": string").replace(" double", ": double") + ">>"
-SESSION_VALUE = f"last_us long, n_reports long, air_us long, air_seq long, air_pos int, ground {_GROUND}"
+SESSION_VALUE = f"last_us long, n_reports long, air array<struct<t_us: long, msg_seq: long, pos: int>>, ground {_GROUND}"
 SESSION_OUTPUT = (
     "icao24 string, start_us long, last_us long, n_reports long, landed boolean, l_t_us long, l_msg_seq long, l_pos int, "
     + ", ".join(f"l_{column}" for column in _PAYLOAD_TYPES.split(", "))
@@ -62,10 +67,10 @@ class Session:
         self.air = min((a for a in (self.air, other.air) if a), default=None)
         self.ground += other.ground
 
-    def forget(self, watermark: int | None) -> None:
+    def forget(self, watermark: int) -> None:
         """Drop the ground reports that can't become the landing any more."""
         landing = self.landing()
-        recent = [g for g in self.ground if (not self.air or g[:3] < self.air) and (watermark is None or g[0] + GAP_US > watermark)]
+        recent = [g for g in self.ground if (not self.air or g[:3] < self.air) and g[0] + GAP_US > watermark]
         self.ground = recent + [landing] * bool(landing)
 
     def row(self, icao24: str) -> tuple:
@@ -73,10 +78,10 @@ class Session:
         return (icao24, self.start, self.last, self.n, landing is not None, *(landing or [None] * (3 + len(PAYLOAD))))
 
     def value(self) -> tuple:
-        return (self.last, self.n, *(self.air or (None, None, None)), self.ground)
+        return (self.last, self.n, [self.air] * bool(self.air), self.ground)
 
 
-def apply_report(sessions: list[Session], report: tuple, on_ground: bool, watermark: int | None) -> None:
+def apply_report(sessions: list[Session], report: tuple, on_ground: bool, watermark: int) -> None:
     """Put a report into the open sessions it lies within the gap of, as one session."""
     t = report[0]
     merged = Session(t, t, 1, None if on_ground else report[:3], [report] if on_ground else [])
@@ -87,16 +92,16 @@ def apply_report(sessions: list[Session], report: tuple, on_ground: bool, waterm
     sessions.append(merged)
 
 
-def close_sessions(sessions: list[Session], watermark: int | None) -> list[Session]:
+def close_sessions(sessions: list[Session], watermark: int) -> list[Session]:
     """Take out the sessions that have ended."""
-    ended = [s for s in sessions if watermark is not None and s.last + GAP_US <= watermark]
+    ended = [s for s in sessions if s.last + GAP_US <= watermark]
     for s in ended:
         sessions.remove(s)
     return ended
 
 
-def _optional(value, kind=None):
-    return None if pd.isna(value) else kind(value) if kind else value
+def _optional(value):
+    return None if pd.isna(value) else value
 
 
 def _frames(rows: list[tuple]) -> Iterator[pd.DataFrame]:
@@ -106,71 +111,78 @@ def _frames(rows: list[tuple]) -> Iterator[pd.DataFrame]:
 
 
 class SessionKeeper(StatefulProcessor):
-    """Keeps the open sessions of one aircraft; rows without an address are heartbeats."""
+    """Keeps the open sessions of a group of aircraft; heartbeats have a group of their own."""
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.stored = handle.getMapState("sessions", "start_us long", SESSION_VALUE)
-
-    def _load(self) -> dict[int, tuple]:
-        return {start[0]: tuple(value) for start, value in self.stored.iterator()}
-
-    def _store(self, before: dict[int, tuple], sessions: list[Session]) -> None:
-        """Write what has changed, and set a timer for each new end."""
-        now = {s.start: s.value() for s in sessions}
-        for start in before.keys() - now.keys():
-            self.stored.removeKey((start,))
-        for start, value in now.items():
-            if before.get(start) != value:
-                self.stored.updateValue((start,), value)
-                self.handle.registerTimer((value[0] + GAP_US) // 1000)
-
-    @staticmethod
-    def _sessions(stored: dict[int, tuple]) -> list[Session]:
-        return [Session(start, v[0], v[1], None if v[2] is None else tuple(v[2:5]), [tuple(g) for g in v[5]]) for start, v in stored.items()]
+        self.stored = handle.getMapState("sessions", "icao24 string, start_us long", SESSION_VALUE)
+
+    def _load(self) -> tuple[dict[tuple, tuple], dict[str, list[Session]]]:
+        """The stored entries, and the open sessions of each aircraft."""
+        stored, sessions = {}, {}
+        for (icao24, start), (last, n, air, ground) in self.stored.iterator():
+            session = Session(start, last, n, tuple(air[0]) if len(air) else None, [tuple(g) for g in ground])
+            stored[icao24, start] = session.value()
+            sessions.setdefault(icao24, []).append(session)
+        return stored, sessions
+
+    def _store(self, before: dict[tuple, tuple], sessions: dict[str, list[Session]]) -> None:
+        """Write what has changed, and set a timer for the earliest end."""
+        now = {(icao24, s.start): s.value() for icao24, opened in sessions.items() for s in opened}
+        for entry in before.keys() - now.keys():
+            self.stored.removeKey(entry)
+        for entry, value in now.items():
+            if before.get(entry) != value:
+                self.stored.updateValue(entry, value)
+        if now:
+            self.handle.registerTimer(-(-(min(value[0] for value in now.values()) + GAP_US) // 1000))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        if key[0] is None:
+        if key[0] == HEARTBEATS:
             for _ in rows:
                 pass
             return
-        arrived = sorted((row for frame in rows for row in frame.itertuples(index=False)), key=lambda r: (r.msg_seq, r.pos))
-        before = self._load()
-        sessions, ended = self._sessions(before), []
-        for r in arrived:
-            watermark = _optional(r.wm_us, int)
-            ended += close_sessions(sessions, watermark)
-            if not r.late:
-                report = (int(r.t_us), int(r.msg_seq), int(r.pos), *[_optional(getattr(r, c)) for c in PAYLOAD])
-                apply_report(sessions, report, bool(r.on_ground), watermark)
+        arrived = pd.concat(list(rows)).sort_values(["msg_seq", "pos"])
+        before, sessions = self._load()
+        ended = []
+        columns = [arrived[c].tolist() for c in ("icao24", "t_us", "msg_seq", "pos", "wm_us", "on_ground", "late")]
+        payload = zip(*[arrived[c].tolist() for c in PAYLOAD], strict=True)
+        for icao24, t, msg_seq, pos, watermark, on_ground, late, values in zip(*columns, payload, strict=True):
+            own = sessions.setdefault(icao24, [])
+            ended += [s.row(icao24) for s in close_sessions(own, watermark)]
+            if not late:
+                # Only a ground report can become a landing, so only its values are kept.
+                report = (t, msg_seq, pos, *map(_optional, values)) if on_ground else (t, msg_seq, pos)
+                apply_report(own, report, on_ground, watermark)
         self._store(before, sessions)
-        yield from _frames([s.row(key[0]) for s in ended])
+        yield from _frames(ended)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        before = self._load()
-        sessions = self._sessions(before)
-        ended = close_sessions(sessions, timerValues.getCurrentWatermarkInMs() * 1000)
-        for s in ended:
-            self.stored.removeKey((s.start,))
-        yield from _frames([s.row(key[0]) for s in ended])
+        before, sessions = self._load()
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000
+        ended = [s.row(icao24) for icao24, opened in sessions.items() for s in close_sessions(opened, watermark)]
+        self._store(before, sessions)
+        yield from _frames(ended)
 
 
 def closed_sessions(stamped: DataFrame) -> DataFrame:
     """Closed sessions (with their landing, when there is one) from a stream of stamped rows."""
     spark = stamped.sparkSession
     ship_package(spark)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    state_on_disk(spark)
     rows = stamped.select(
+        # Columns of integers hold no nulls, which would turn them into floating-point numbers.
+        F.when(F.col("icao24").isNull(), F.lit(HEARTBEATS)).otherwise(F.pmod(F.hash("icao24"), F.lit(AIRCRAFT_GROUPS))).alias("aircraft_group"),
         "icao24",
-        "msg_seq",
-        "pos",
+        F.coalesce("msg_seq", F.lit(-1)).alias("msg_seq"),
+        F.coalesce("pos", F.lit(-1)).alias("pos"),
         F.unix_micros("event_time").alias("t_us"),
-        F.unix_micros("watermark").alias("wm_us"),
-        "on_ground",
+        F.coalesce(F.unix_micros("watermark"), F.lit(BEFORE_ALL)).alias("wm_us"),
+        F.coalesce("on_ground", F.lit(False)).alias("on_ground"),
         "late",
         *PAYLOAD,
         "batch_clock",
     ).withWatermark("batch_clock", f"{WATERMARK_DELAY_SECONDS} seconds")
-    return rows.groupBy("icao24").transformWithStateInPandas(
+    return rows.groupBy("aircraft_group").transformWithStateInPandas(
         SessionKeeper(), outputStructType=SESSION_OUTPUT, outputMode="append", timeMode="EventTime"
     )

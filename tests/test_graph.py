@@ -30,6 +30,18 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[k] - want[k]) < 1e-12
 
 
+def test_pagerank_derives_its_edges_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    def counted(weight):
+        derived.add(1)
+        return weight
+
+    edges = spark.createDataFrame([(1, 2, 3), (2, 3, 1), (3, 1, 2)], "src int, dst int, w long")
+    weighted_pagerank(edges.withColumn("weight", F.udf(counted, "long")("w"))).collect()
+    assert derived.value == 3
+
+
 def test_components_match_union_find(spark):
     pairs = [(1, 2), (2, 3), (5, 6), (7, 7), (3, 1), (8, 9), (9, 10)]
     verts = sorted({x for p in pairs for x in p} | {11})

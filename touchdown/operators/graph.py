@@ -61,7 +61,7 @@ def weighted_pagerank(
     spark = edges.sparkSession
     shared_dir(spark)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
-    e = e.groupBy("u", "v").agg(F.sum("w").alias("w"))
+    e = e.groupBy("u", "v").agg(F.sum("w").alias("w")).checkpoint()  # whatever the edges are derived from is read once
     out_w = e.groupBy("u").agg(F.sum("w").alias("out_weight"))
     nodes = e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct().checkpoint()
     m = e.join(out_w, "u").select(

@@ -76,6 +76,20 @@ def test_messages_of_a_single_file_are_decoded_by_all_cores(spark):
     assert sum(r["count"] for r in counts) == 100
 
 
+def test_a_message_with_many_rejected_reports_is_kept_once(spark):
+    bad = [report(on_ground="no") for _ in range(3)]
+    batch = messages_df(spark, [body([report(), *bad]), "{", body([report()])])
+    work = tempfile.mkdtemp(prefix="touchdown-stream-")
+    annotate.stamp_feed_batch(batch, 0, work)
+    rejects = spark.read.parquet(f"{work}/rejects").select("msg_seq", "pos", "reason").collect()
+    assert sorted((r.pos, r.reason) for r in rejects if r.pos is not None) == [(p, "bad_boolean") for p in (1, 2, 3)]
+    assert [r.reason for r in rejects if r.pos is None] == ["malformed_message"]
+    kept = spark.read.parquet(f"{work}/rejected_messages").select("msg_seq", "body").collect()
+    seqs = {r.msg_seq for r in rejects}
+    assert sorted(map(tuple, kept)) == sorted(map(tuple, batch.select("msg_seq", "body").where(F.col("msg_seq").isin(seqs)).collect()))
+    assert len(kept) == 2
+
+
 def test_aircraft_that_share_a_state_group_keep_their_own_sessions(spark, monkeypatch):
     monkeypatch.setattr(sessions, "AIRCRAFT_GROUPS", 1)
     batches = [

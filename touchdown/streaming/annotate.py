@@ -11,7 +11,8 @@ to and including its message), ``batch_clock`` (latest clock of earlier
 micro-batches) and ``late``. Each micro-batch also yields one heartbeat row
 (``heartbeat`` true, ``icao24`` NULL), so idle feeds still move the clock. Rows of one
 aircraft share a file, so a reader may take a batch's files one by one.
-Rejected and future-dated reports go to quarantine tables.
+Rejected and future-dated reports go to quarantine tables; ``rejected_messages`` keeps
+the body of every message with rejects once, under its ``msg_seq``.
 
 With ``wall_clock`` the clock is not the feed's own but the time at which
 messages are consumed: a message's clock is the latest ``ingest_ts`` so far, its own
@@ -126,7 +127,7 @@ def run_clock_on(spark, out_dir: str, seconds: int = 0) -> None:
 
 
 def _elements(batch: DataFrame) -> DataFrame:
-    """Every element of every message from one parse, spread over all cores: decoded, or with its reject reason and body.
+    """Every element of every message from one parse, spread over all cores: decoded, or with its reject reason.
 
     A file is often a single row group, which one task reads whole. ``consumed`` tells
     messages that the job subscribes to and that have not expired.
@@ -137,11 +138,16 @@ def _elements(batch: DataFrame) -> DataFrame:
     consumed = F.coalesce(subscribed() & alive(), F.lit(False))
     return snapshot_elements(messages.withColumn("consumed", consumed)).select(
         "msg_seq", "pos", "routing_key", "ingest_ts", "consumed", "snapshot_time", "reason",
-        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
         *[F.when(F.col("reason").isNull(), fields[c]).alias(c) for c in wanted],
     )
 
 
+def _rejected_messages(batch: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The body of each message with something rejected, once: a full snapshot can hold many bad reports."""
+    known = rejects.select(F.col("msg_seq").alias("_seq")).distinct()
+    return batch.join(F.broadcast(known), F.col("msg_seq").eqNullSafe(F.col("_seq")), "left_semi").select("msg_seq", "body")
+
+
 def stamp_feed_batch(batch: DataFrame, batch_id: int, out_dir: str, wall_clock: bool = False) -> None:
     """Process one micro-batch of feed messages (use with ``foreachBatch``).
 
@@ -158,7 +164,9 @@ def stamp_feed_batch(batch: DataFrame, batch_id: int, out_dir: str, wall_clock:
             write_batch_once(spark.createDataFrame([(clock,)], "clock_us bigint"), f"{out_dir}/clock", batch_id)
             return
     elements = _elements(batch).persist()
-    write_batch_once(elements.where("reason IS NOT NULL").select("msg_seq", "pos", "reason", "body"), f"{out_dir}/rejects", batch_id)
+    rejects = elements.where("reason IS NOT NULL").select("msg_seq", "pos", "reason")
+    write_batch_once(rejects, f"{out_dir}/rejects", batch_id)
+    write_batch_once(_rejected_messages(batch, rejects), f"{out_dir}/rejected_messages", batch_id)
     consumed = elements.where("consumed")
     reports = _future(with_event_time(consumed.where("pos IS NOT NULL AND reason IS NULL")))
     write_batch_once(

@@ -1,5 +1,6 @@
 """Streaming jobs driven by small feeds written by the tests (made-up reports)."""
 
+import glob
 import tempfile
 import time
 
@@ -104,6 +105,18 @@ def test_aircraft_that_share_a_state_group_keep_their_own_sessions(spark, monkey
     assert sorted(map(tuple, closed)) == [("aaaaaa", 2), ("bbbbbb", 2), ("cccccc", 2)]
 
 
+def test_state_has_no_more_parts_than_the_cores_can_use(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    most = 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(most + 20))
+    try:
+        _, work = _run(spark, [[_snap([_a("aaaaaa", 0, False)], T0)]], 1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 20)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert 0 < len(glob.glob(f"{work}/checkpoints/sessions/state/0/[0-9]*")) <= most
+
+
 def test_sessions_close_by_wall_clock_while_the_feed_is_silent(spark):
     from touchdown import schemas
 

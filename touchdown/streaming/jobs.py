@@ -22,7 +22,7 @@ from touchdown.sinks.tables import drop_version, read_current, write_version
 from touchdown.sources.tables import clock_ticks, stream_messages, stream_state_vectors
 from touchdown.streaming import annotate
 from touchdown.streaming.sessions import closed_sessions
-from touchdown.streaming.storage import exists, write_batch_once
+from touchdown.streaming.storage import exists, few_state_parts, write_batch_once
 
 
 STAMPED_FILES = 32  # files of stamped rows that the second stage takes at a time
@@ -126,7 +126,9 @@ def landing_sessions(spark: SparkSession, work_dir: str, airports_path: str, cre
     """
     sessions = closed_sessions(stamped_stream(spark, work_dir, max_files_per_trigger))
     writer = sessions.writeStream.outputMode("append").foreachBatch(_arrival_sink(work_dir, airports_path, created_at, deliver))
-    return _run(writer, f"{work_dir}/checkpoints/sessions", available_now, processing_time)
+    with few_state_parts(spark):
+        query = _run(writer, f"{work_dir}/checkpoints/sessions", available_now, processing_time)
+    return query
 
 
 def run_landing_stream(spark: SparkSession, messages_dir: str, airports_path: str, work_dir: str, created_at,

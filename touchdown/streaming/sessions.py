@@ -1,12 +1,13 @@
 """Second stage: per-aircraft sessions and landings kept in Spark's state store.
 
-Every open session is an entry of its own in the state. Aircraft are spread over
-a fixed number of groups, and a call handles the new rows of one group, so its
-cost doesn't come up for every aircraft. The rows are taken in arrival order (msg_seq, pos); before a row is
-applied, every session of its aircraft whose end (last event time + gap) is at or before that
-row's watermark is closed and emitted, so a report that comes later never
-reopens it. Late rows are dropped. A report joins each open session it lies
-within the gap of, merging the sessions it bridges. Timers close the sessions
+Aircraft are spread over a fixed number of groups. A call gets the new rows of one
+group as frames, with the group's open sessions, and gives these back changed: a
+request to the state store for each session, or rows handed over one by one, would
+take most of the time. The rows are taken in arrival order (msg_seq, pos); before a
+row is applied, every session of its aircraft whose end (last event time + gap) is at
+or before that row's watermark is closed and emitted, so a report that comes later
+never reopens it. Late rows are dropped. A report joins each open session it lies
+within the gap of, merging the sessions it bridges. Timeouts close the sessions
 of aircraft that fall silent.
 
 Spark's watermark follows ``batch_clock``, the feed clock as it stood before the
@@ -27,7 +28,7 @@ from dataclasses import dataclass, field
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from touchdown.settings import SESSION_GAP_SECONDS, WATERMARK_DELAY_SECONDS, ship_package
 from touchdown.streaming.storage import state_on_disk
@@ -40,7 +41,10 @@ BEFORE_ALL = -(1 << 62)  # the watermark of rows that have none
 PAYLOAD = ["callsign", "origin_country", "latitude", "longitude", "last_contact"]
 _PAYLOAD_TYPES = "callsign string, origin_country string, latitude double, longitude double, last_contact double"
 _GROUND = "array<struct<t_us: long, msg_seq: long, pos: int, " + _PAYLOAD_TYPES.replace(" string", ": string").replace(" double", ": double") + ">>"
-SESSION_VALUE = f"last_us long, n_reports long, air array<struct<t_us: long, msg_seq: long, pos: int>>, ground {_GROUND}"
+OPEN_SESSIONS = (
+    "sessions array<struct<icao24: string, start_us: long, last_us: long, n_reports: long, "
+    f"air: array<struct<t_us: long, msg_seq: long, pos: int>>, ground: {_GROUND}>>"
+)
 SESSION_OUTPUT = (
     "icao24 string, start_us long, last_us long, n_reports long, landed boolean, l_t_us long, l_msg_seq long, l_pos int, "
     + ", ".join(f"l_{column}" for column in _PAYLOAD_TYPES.split(", "))
@@ -77,8 +81,8 @@ class Session:
         landing = self.landing()
         return (icao24, self.start, self.last, self.n, landing is not None, *(landing or [None] * (3 + len(PAYLOAD))))
 
-    def value(self) -> tuple:
-        return (self.last, self.n, [self.air] * bool(self.air), self.ground)
+    def entry(self, icao24: str) -> tuple:
+        return (icao24, self.start, self.last, self.n, [self.air] * bool(self.air), self.ground)
 
 
 def apply_report(sessions: list[Session], report: tuple, on_ground: bool, watermark: int) -> None:
@@ -110,41 +114,34 @@ def _frames(rows: list[tuple]) -> Iterator[pd.DataFrame]:
         yield frame.astype({"l_t_us": "Int64", "l_msg_seq": "Int64", "l_pos": "Int32"})
 
 
-class SessionKeeper(StatefulProcessor):
-    """Keeps the open sessions of a group of aircraft; heartbeats have a group of their own."""
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.stored = handle.getMapState("sessions", "icao24 string, start_us long", SESSION_VALUE)
-
-    def _load(self) -> tuple[dict[tuple, tuple], dict[str, list[Session]]]:
-        """The stored entries, and the open sessions of each aircraft."""
-        stored, sessions = {}, {}
-        for (icao24, start), (last, n, air, ground) in self.stored.iterator():
-            session = Session(start, last, n, tuple(air[0]) if len(air) else None, [tuple(g) for g in ground])
-            stored[icao24, start] = session.value()
-            sessions.setdefault(icao24, []).append(session)
-        return stored, sessions
-
-    def _store(self, before: dict[tuple, tuple], sessions: dict[str, list[Session]]) -> None:
-        """Write what has changed, and set a timer for the earliest end."""
-        now = {(icao24, s.start): s.value() for icao24, opened in sessions.items() for s in opened}
-        for entry in before.keys() - now.keys():
-            self.stored.removeKey(entry)
-        for entry, value in now.items():
-            if before.get(entry) != value:
-                self.stored.updateValue(entry, value)
-        if now:
-            self.handle.registerTimer(-(-(min(value[0] for value in now.values()) + GAP_US) // 1000))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        if key[0] == HEARTBEATS:
-            for _ in rows:
-                pass
-            return
-        arrived = pd.concat(list(rows)).sort_values(["msg_seq", "pos"])
-        before, sessions = self._load()
-        ended = []
+def _load(state: GroupState) -> dict[str, list[Session]]:
+    """The open sessions of each aircraft."""
+    sessions = {}
+    for icao24, start, last, n, air, ground in state.get[0] if state.exists else []:
+        session = Session(start, last, n, tuple(air[0]) if air else None, [tuple(g) for g in ground])
+        sessions.setdefault(icao24, []).append(session)
+    return sessions
+
+
+def _store(state: GroupState, sessions: dict[str, list[Session]]) -> None:
+    """Keep the open sessions, and call again once the watermark has reached the earliest end."""
+    entries = [s.entry(icao24) for icao24, opened in sessions.items() for s in opened]
+    if entries:
+        state.update((entries,))
+        end = min(entry[2] for entry in entries) + GAP_US
+        state.setTimeoutTimestamp(-(-end // 1000) - 1)  # a call comes when the watermark is later than this
+    elif state.exists:
+        state.remove()
+
+
+def keep_sessions(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply the new rows of a group of aircraft to its open sessions; heartbeats have a group of their own."""
+    arrived = pd.concat(frames) if (frames := list(rows)) else None
+    if key[0] == HEARTBEATS:
+        return
+    sessions, ended = _load(state), []
+    if arrived is not None:
+        arrived = arrived.sort_values(["msg_seq", "pos"])
         columns = [arrived[c].tolist() for c in ("icao24", "t_us", "msg_seq", "pos", "wm_us", "on_ground", "late")]
         payload = zip(*[arrived[c].tolist() for c in PAYLOAD], strict=True)
         for icao24, t, msg_seq, pos, watermark, on_ground, late, values in zip(*columns, payload, strict=True):
@@ -154,15 +151,10 @@ class SessionKeeper(StatefulProcessor):
                 # Only a ground report can become a landing, so only its values are kept.
                 report = (t, msg_seq, pos, *map(_optional, values)) if on_ground else (t, msg_seq, pos)
                 apply_report(own, report, on_ground, watermark)
-        self._store(before, sessions)
-        yield from _frames(ended)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        before, sessions = self._load()
-        watermark = timerValues.getCurrentWatermarkInMs() * 1000
-        ended = [s.row(icao24) for icao24, opened in sessions.items() for s in close_sessions(opened, watermark)]
-        self._store(before, sessions)
-        yield from _frames(ended)
+    now = state.getCurrentWatermarkMs() * 1000
+    ended += [s.row(icao24) for icao24, opened in sessions.items() for s in close_sessions(opened, now)]
+    _store(state, sessions)
+    yield from _frames(ended)
 
 
 def closed_sessions(stamped: DataFrame) -> DataFrame:
@@ -183,6 +175,6 @@ def closed_sessions(stamped: DataFrame) -> DataFrame:
         *PAYLOAD,
         "batch_clock",
     ).withWatermark("batch_clock", f"{WATERMARK_DELAY_SECONDS} seconds")
-    return rows.groupBy("aircraft_group").transformWithStateInPandas(
-        SessionKeeper(), outputStructType=SESSION_OUTPUT, outputMode="append", timeMode="EventTime"
+    return rows.groupBy("aircraft_group").applyInPandasWithState(
+        keep_sessions, SESSION_OUTPUT, OPEN_SESSIONS, "append", GroupStateTimeout.EventTimeTimeout
     )

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, body, messages_df, report
-from touchdown.operators.decode import decode_reports, parse_envelope, reject_rows
+from touchdown.operators.decode import decode_reports, parse_envelope, reject_rows, snapshot_elements
 from touchdown.operators.sessions import with_event_time
 
 
@@ -129,3 +129,9 @@ def test_reference_single_report_case(spark):
 def test_only_valid_json_objects_are_snapshots(spark, body, malformed, time):
     row = parse_envelope(spark.createDataFrame([(body,)], "body string")).first()
     assert (row.malformed, row.snapshot_time) == (malformed, time)
+
+
+def test_each_array_of_a_message_is_taken_out_once(spark):
+    elements = snapshot_elements(messages_df(spark, [body([report()])]))
+    plan = elements._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrayType(VariantType") == 2  # the states, and the slots of each

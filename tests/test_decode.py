@@ -1,4 +1,5 @@
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import T0, body, messages_df, report
 from touchdown.operators.decode import decode_reports, parse_envelope, reject_rows, snapshot_elements
 from touchdown.operators.sessions import with_event_time
+from touchdown.streaming import annotate
 
 
 def _decode(spark, bodies):
@@ -135,3 +137,23 @@ def test_each_array_of_a_message_is_taken_out_once(spark):
     elements = snapshot_elements(messages_df(spark, [body([report()])]))
     plan = elements._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrayType(VariantType") == 2  # the states, and the slots of each
+
+
+def test_code_that_reads_the_fields_is_short_enough_to_be_compiled(spark, capsys):
+    usual = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        annotate._elements(messages_df(spark, [body([report()])])).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", usual)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; the JVM interprets longer methods
+
+
+def test_numbers_of_any_notation_are_read_exactly(spark):
+    values = ["0.1", "5", "5.0", "-72.3794", "1e22", "1e999", "1234567890.123456789012345678901", "12345678901234567890123", "null"]
+    bodies = [body([report(velocity="V")]).replace('"V"', v) for v in values]  # made-up speeds
+    rows = annotate._elements(messages_df(spark, bodies)).select("msg_seq", "reason", "velocity").collect()
+    assert sorted((r.msg_seq, r.reason, r.velocity) for r in rows) == [
+        (i, None, None if v == "null" else float(v)) for i, v in enumerate(values, 1)
+    ]

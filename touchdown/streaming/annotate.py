@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchdown.operators.decode import MALFORMED, decoded_fields, snapshot_elements
+from touchdown.operators.decode import MALFORMED, decoded_report, snapshot_elements
 from touchdown.operators.sequence import prefix_max
 from touchdown.operators.sessions import with_event_time
 from touchdown.schemas import REPORT_COLUMNS
@@ -133,12 +133,11 @@ def _elements(batch: DataFrame) -> DataFrame:
     messages that the job subscribes to and that have not expired.
     """
     messages = batch.repartition(2 * batch.sparkSession.sparkContext.defaultParallelism)
-    fields = dict(zip(REPORT_COLUMNS, decoded_fields()))
-    wanted = [c for c in STAMPED_COLUMNS if c in fields]
+    wanted = [c for c in STAMPED_COLUMNS if c in REPORT_COLUMNS]
     consumed = F.coalesce(subscribed() & alive(), F.lit(False))
-    return snapshot_elements(messages.withColumn("consumed", consumed)).select(
-        "msg_seq", "pos", "routing_key", "ingest_ts", "consumed", "snapshot_time", "reason",
-        *[F.when(F.col("reason").isNull(), fields[c]).alias(c) for c in wanted],
+    elements = snapshot_elements(messages.withColumn("consumed", consumed))
+    return elements.withColumn("report", F.when(F.col("reason").isNull(), decoded_report(wanted))).select(
+        "msg_seq", "pos", "routing_key", "ingest_ts", "consumed", "snapshot_time", "reason", *[f"report.{c}" for c in wanted]
     )
 
 

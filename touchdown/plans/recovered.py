shared_address_landings: match landings to shared sessions, not reports

Symptom: the query moved far more data between tasks than it read, and worked through all reports three times.
Evidence: on 174,000 reports it wrote 33 MB of shuffle data and read 534,557 rows. It removed copies in a shuffle of its own for each use of the reports, joined every report to its session, and ran the whole join once more to count busy addresses.
Fix: find the landings of each address and callsign first, then join only these to the sessions with several callsigns. Copies change no landing, so they are removed from the landings.
Effect: at 1 GB of input CPU 713 -> 403 s, shuffle 3.99 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.46 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 503 MB; at 6 GB of input CPU 2989 -> 1123 s, shuffle 25.36 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.74 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 638 -> 805 MB; with hot keys, at 1 GB of input CPU 744 -> 425 s, shuffle 4.12 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.46 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 369 -> 503 MB.

@@ -17,26 +17,27 @@ HOUR_US = 3_600_000_000
 def shared_address_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landings in sessions where several aircraft transmit one address, told apart by callsign.
 
-    Within such a session each callsign's reports are sessions of their own. An
-    unset address may hardly ever fall silent, so reports meet their session by
-    the hour, not by the session's key.
+    The reports of one address and callsign are sessions of their own, each within
+    one session of the address. So only their landings have to meet the address's
+    sessions. They meet by the hour, as an unset address may hardly ever fall silent.
+    Copies of a report change neither sessions nor landings, so they are dropped last.
     """
-    reports = with_event_time(distinct_reports(common.state_vectors(spark, tables_dir)))
+    reports = with_event_time(common.state_vectors(spark, tables_dir))
     named = reports.withColumn("callsign", normalized_callsign("callsign"))
     ends = {"smallest": {"lowest": F.col("callsign")}, "largest": {"highest": F.col("callsign")}}
     shared = summarise_sessions(named, events=(), **ends).where("lowest <> highest")
     hours = F.sequence(*[F.floor(F.unix_micros(c) / HOUR_US) for c in ("session_start", "last_seen")])
     shared = shared.select(F.col("icao24").alias("_address"), "session_start", "last_seen", F.explode(hours).alias("_hour"))
+    told = named.where("callsign IS NOT NULL").withColumn("_aircraft", F.concat_ws("\0", "icao24", "callsign"))
+    columns = ["icao24", "callsign", "event_time", "msg_seq", "pos", "latitude", "longitude"]
+    landings = summarise_sessions(told, columns, key="_aircraft").where("landing IS NOT NULL").select("landing.*")
     inside = (
         (F.col("icao24") == F.col("_address"))
         & (F.floor(F.unix_micros("event_time") / HOUR_US) == F.col("_hour"))
         & F.col("event_time").between(F.col("session_start"), F.col("last_seen"))
     )
-    told = named.where("callsign IS NOT NULL").join(shared, inside)
-    told = told.withColumn("_aircraft", F.concat_ws("\0", "icao24", F.unix_micros("session_start").cast("string"), "callsign"))
-    columns = ["icao24", "callsign", "session_start", "event_time", "msg_seq", "pos", "latitude", "longitude"]
-    landings = summarise_sessions(told, columns, key="_aircraft").where("landing IS NOT NULL").select("landing.*")
-    return lookup_airport(landings, common.airports(spark, tables_dir)).select(*columns, "airport_id")
+    found = lookup_airport(distinct_reports(landings).join(shared, inside), common.airports(spark, tables_dir))
+    return found.select("icao24", "callsign", "session_start", *columns[2:], "airport_id")
 
 
 def landings_inferred(spark: SparkSession, tables_dir: str, max_altitude_m: float = 1000.0, radius_km: float = 25.0) -> DataFrame:

@@ -10,6 +10,7 @@ from touchdown.sinks import days as days_table
 from touchdown.sinks.days import read_days
 from touchdown.sinks.tables import read_current, write_version
 from touchdown.sources import read_state_vectors
+from touchdown.streaming import annotate
 from touchdown.streaming import jobs as streams
 
 
@@ -196,6 +197,27 @@ def test_a_batch_that_comes_in_two_files_counts_once(spark):
     assert [(r.n_aircraft, r.n_reports) for r in spark.read.parquet(f"{out}/presence").collect()] == [(2, 3)]
 
 
+def test_a_trigger_without_reports_looks_for_copies_once(spark, monkeypatch):
+    out, reads, stamp = _scratch(), {}, annotate.stamp_archive_batch
+
+    def counted(batch, i, to):
+        reads[i] = seen = spark.sparkContext.accumulator(0)
+
+        def part(rows):
+            seen.add(1)
+            yield from rows
+
+        stamp(batch.mapInArrow(part, batch.schema), i, to)
+
+    archive_df(spark, [("aaaaaa", 0, False), ("bbbbbb", 30, False)]).write.parquet(f"{out}/feed")
+    monkeypatch.setattr(annotate, "stamp_archive_batch", counted)
+    streams.stamp_archive(spark, f"{out}/feed", f"{out}/work", max_files_per_trigger=100)
+    assert len(reads) == 2 and reads[1].value <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stamped, clocks = spark.read.parquet(f"{out}/work/stamped"), spark.read.parquet(f"{out}/work/clock")
+    assert stamped.count() == 2 and [c for c in stamped.columns if c != "batch_id"] == annotate.STAMPED_COLUMNS
+    assert [r.clock_us for r in clocks.collect()] == [(T0 + 30) * 1_000_000] * 2, "the clock stays where it was"
+
+
 def test_changes_turn_the_old_arrivals_into_the_new(spark, data_root):
     tables_dir, last_run = f"{data_root}/sf0.01", "2026-03-03 00:00:00"
     svs, airports = common.state_vectors(spark, tables_dir), common.airports(spark, tables_dir)

aircraft_presence_stream: look for copies once in triggers without reports

Symptom: the trigger that follows the last reports, which only lets old keys go, repeated the search for copies with its stored state.
Evidence: Spark doesn't recognise the kept rows of such a trigger where they are joined with themselves, so each of its parts was computed three times (12 computations of 4 parts in the new test).
Fix: find the latest clock first. Without one there is nothing to stamp, and an empty part of the table is written without a job.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2085 -> 1868 s, shuffle 5.98 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 5.30 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7190 -> 5909 s, shuffle 35.49 -> 30.81 GB, spill 0.00 -> 0.00 GB, read 44.97 -> 31.44 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2076 -> 1325 s, shuffle 5.93 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 5.26 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -219,9 +219,10 @@ def stamp_archive_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     clocks = kept.groupBy("msg_seq").agg(F.max(F.unix_micros("event_time")).alias("clock_us")).persist()
     clock_dir = f"{out_dir}/clock"
     carried = _carried_clock(spark, clock_dir, batch_id)
-    stamped = stamp(kept, clocks, carried).select(*STAMPED_COLUMNS)
-    write_batch_once(stamped.repartition("icao24"), f"{out_dir}/stamped", batch_id)
     latest = clocks.agg(F.max("clock_us")).first()[0]
+    stamped = stamp(kept, clocks, carried).select(*STAMPED_COLUMNS).repartition("icao24")
+    # A trigger without reports only lets old keys go. Known to be empty, its rows cost no job.
+    write_batch_once(stamped.limit(0) if latest is None else stamped, f"{out_dir}/stamped", batch_id)
     latest = max(x for x in (latest, carried) if x is not None) if (latest is not None or carried is not None) else None
     write_batch_once(spark.createDataFrame([(latest,)], "clock_us bigint"), clock_dir, batch_id)
     clocks.unpersist()

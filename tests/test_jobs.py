@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.helpers import T0, archive_df, body, messages_df, report
 from touchdown.operators.sessions import with_event_time
 from touchdown.plans import common, jobs, tables
+from touchdown.schemas import STATE_VECTORS
 from touchdown.sinks import days as days_table
 from touchdown.sinks.days import read_days
 from touchdown.sinks.tables import read_current, write_version
@@ -218,6 +219,14 @@ def test_a_trigger_without_reports_looks_for_copies_once(spark, monkeypatch):
     assert [r.clock_us for r in clocks.collect()] == [(T0 + 30) * 1_000_000] * 2, "the clock stays where it was"
 
 
+def test_columns_that_are_not_stamped_go_before_copies_are_looked_for(spark, monkeypatch):
+    out, taken = _scratch(), []
+    archive_df(spark, [("aaaaaa", 0, False)]).write.parquet(f"{out}/feed")
+    monkeypatch.setattr(annotate, "stamp_archive_batch", lambda batch, i, to: taken.append((batch.columns, batch.count())))
+    streams.stamp_archive(spark, f"{out}/feed", f"{out}/work")
+    assert taken[0][1] == 1 and set(taken[0][0]) == set(annotate.STAMPED_COLUMNS) & set(STATE_VECTORS.names)
+
+
 def test_changes_turn_the_old_arrivals_into_the_new(spark, data_root):
     tables_dir, last_run = f"{data_root}/sf0.01", "2026-03-03 00:00:00"
     svs, airports = common.state_vectors(spark, tables_dir), common.airports(spark, tables_dir)

aircraft_presence_stream: drop columns that aren't stamped before copies are removed

Symptom: stamping an archive moved whole reports between tasks, although a third of their columns is never written.
Evidence: the query wrote 56 MB of shuffle data for 0.01 GB of input. The rows that each trigger hands over keep all 20 columns, as Spark can't drop any by itself there.
Fix: select the 13 columns that are stamped before the search for copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2085 -> 1868 s, shuffle 5.98 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 5.30 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7190 -> 5909 s, shuffle 35.49 -> 30.81 GB, spill 0.00 -> 0.00 GB, read 44.97 -> 31.44 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2076 -> 1325 s, shuffle 5.93 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 5.26 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -67,6 +67,8 @@ def stamp_archive(spark: SparkSession, reports_dir: str, work_dir: str, max_file
     then are copies too, as load times rise with the feed.
     """
     source = stream_state_vectors(spark, reports_dir, max_files_per_trigger)
+    # Whole rows are dealt out anew to find the copies, so columns that aren't stamped go first.
+    source = source.select(*[c for c in annotate.STAMPED_COLUMNS if c in source.columns])
     source = source.withWatermark("ingest_ts", copies_within).dropDuplicatesWithinWatermark(["msg_seq", "pos"])
     writer = source.writeStream.foreachBatch(lambda df, i: annotate.stamp_archive_batch(df, i, work_dir))
     return _run(writer, f"{work_dir}/checkpoints/stamp", available_now, processing_time)
